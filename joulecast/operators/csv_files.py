@@ -24,6 +24,8 @@ TIME_COLUMNS = ("timestamp", "time", "datetime", "date", "ts", "Timestamp", "Dat
 # The types that a column can have, from the narrowest to the widest.
 COLUMN_TYPES = ("bigint", "double", "string")
 
+_PER_COLUMN = ("header", "types", "cells")
+
 
 def join_file_facts(lines: DataFrame, facts: DataFrame) -> DataFrame:
     """Attach one row of facts per file to the file's lines.
@@ -117,16 +119,17 @@ def column_types(rows: DataFrame) -> DataFrame:
 
 def clean_rows(timed_rows: DataFrame, types: DataFrame) -> DataFrame:
     """One row per file and instant with its other columns' names, types, text and numbers."""
-    time_position = F.array_position("header", F.col("time_column")) - 1
 
     def besides_time(values: str) -> Column:
-        return F.filter(values, lambda _, position: position != time_position).alias(values)
+        return F.filter(values, lambda _, index: index != F.col("time_index")).alias(values)
 
     def as_number(cell: Column, column_type: Column) -> Column:
         return F.when(column_type != "string", cell.try_cast("double"))
 
-    kept = join_file_facts(dedup_by_time(timed_rows), types).select(
-        "source_file", "ts", "time_column", *map(besides_time, ("header", "types", "cells"))
+    kept = (
+        join_file_facts(dedup_by_time(timed_rows), types)
+        .withColumn("time_index", F.array_position("header", F.col("time_column")) - 1)
+        .select("source_file", "ts", "time_column", *map(besides_time, _PER_COLUMN))
     )
     return kept.withColumn("numbers", F.zip_with("cells", "types", as_number))
 
