@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from joulecast.functions.json_values import text_value
 from joulecast.operators.nodes import enrich_with_nodes
-from joulecast.operators.rows import with_json_object
+from joulecast.operators.rows import look_up, with_json_object
 from joulecast.schemas import DEVICE_CHANGE
 
 DEVICE_FIELDS = ("state", "firmware")
@@ -43,4 +43,4 @@ def describe_senders(metrics: DataFrame, nodes: DataFrame, devices: DataFrame) -
         F.col("device_key").alias("node_id"), F.lit(True).alias("is_registered"), *DEVICE_FIELDS
     )
     placed = enrich_with_nodes(metrics, nodes, ["region", "renewable_share"])
-    return placed.join(registered, "node_id", "left").fillna(False, ["is_registered"])
+    return look_up(placed, registered, ["node_id"]).fillna(False, ["is_registered"])

@@ -9,6 +9,7 @@ from joulecast.functions import physics
 from joulecast.functions.numbers import clamp, finite, snap_to_zero
 from joulecast.functions.physics import CpuPowerModel, RadioPowerModel
 from joulecast.functions.times import utc_hour, utc_minute
+from joulecast.operators.rows import look_up
 from joulecast.schemas import LINK
 
 POWER_BIASES = ["tx_power_bias", "rx_power_bias"]
@@ -84,15 +85,12 @@ def estimate_transfer(events: DataFrame) -> DataFrame:
 
 
 def with_power_biases(df: DataFrame, profiles: DataFrame | None) -> DataFrame:
-    """Add each link's configured power biases, 1 without a profile, and ``has_profile``.
-
-    Profiles grow with the fleet, so Spark is left to broadcast them or to split a busy link.
-    """
+    """Add each link's configured power biases, 1 without a profile, and ``has_profile``."""
     defaults = {**dict.fromkeys(POWER_BIASES, 1.0), "has_profile": False}
     if profiles is None:
         return df.withColumns({name: F.lit(value) for name, value in defaults.items()})
     biases = profiles.select(*LINK, *POWER_BIASES, F.lit(True).alias("has_profile"))
-    return df.join(biases, list(LINK), "left").fillna(defaults)
+    return look_up(df, biases, LINK).fillna(defaults)
 
 
 def with_link_energy(

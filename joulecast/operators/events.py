@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joulecast.functions.numbers import finite, sum_or_zero
@@ -41,7 +41,7 @@ def type_events(events: DataFrame) -> DataFrame:
 
 def drop_incomplete(events: DataFrame) -> DataFrame:
     """Drop the events that cannot be placed on a link at a time."""
-    return events.where(_placement_fault().isNull())
+    return events.where("src_node IS NOT NULL AND dst_node IS NOT NULL AND start_ts IS NOT NULL")
 
 
 def dedup_events(
@@ -81,11 +81,6 @@ def clean_events(events: DataFrame, keys: Sequence[str] = (EVENT_ID,)) -> DataFr
     return keep_real_transfers(distinct_events(events, keys))
 
 
-def _placement_fault() -> Column:
-    no_link = F.isnull("src_node") | F.isnull("dst_node")
-    return F.when(no_link, "missing_node").when(F.isnull("start_ts"), "bad_start_time")
-
-
 def event_outcomes(events: DataFrame) -> DataFrame:
     """Every raw row, typed, with the ``outcome`` of cleaning: 'kept' or why it is dropped.
 
@@ -101,7 +96,9 @@ def event_outcomes(events: DataFrame) -> DataFrame:
         .when(F.col("duration_s") > 0, "kept")
         .otherwise("bad_duration")
     )
-    unplaced = typed.withColumn("outcome", _placement_fault()).where(F.isnotnull("outcome"))
+    no_link = F.isnull("src_node") | F.isnull("dst_node")
+    fault = F.when(no_link, "missing_node").when(F.isnull("start_ts"), "bad_start_time")
+    unplaced = typed.withColumn("outcome", fault).where(F.isnotnull("outcome"))
     duplicates = placed.exceptAll(winners).withColumn("outcome", F.lit("duplicate_id"))
     return unplaced.unionByName(duplicates).unionByName(winners.withColumn("outcome", verdict))
 

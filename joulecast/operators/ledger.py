@@ -2,7 +2,7 @@
 
 The ledger is an append-only record of which row holds each event id. A row is entered when it
 wins its id, and entered again as ``displaced`` when a better one arrives. Both entries lie in the
-row's own window, so a window can be rebuilt from its date's partition alone.
+row's own window, so a window can be rebuilt from its own entries alone.
 """
 
 from __future__ import annotations
@@ -23,39 +23,49 @@ GOLD_KEY = (*LINK_WINDOW, "date")
 
 
 def standing_events(entries: DataFrame) -> DataFrame:
-    """The rows that have been entered and not displaced. Repeated entries do not matter."""
+    """The entries of the rows that have not been displaced. Repeated entries do not matter."""
     rows = entries.groupBy(CLEAN_EVENT.names).agg(F.bool_or("displaced").alias("displaced"))
-    return rows.where(~F.col("displaced")).drop("displaced")
+    return rows.where("NOT displaced")
 
 
-def new_entries(ledger: DataFrame, delivery: DataFrame) -> DataFrame:
+def new_entries(delivery: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """The ledger entries that a delivery of raw events causes; none if it is already merged."""
     offered = distinct_events(delivery)
+    if ledger is None:
+        return offered.withColumn("displaced", F.lit(False))
+
     delivered_ids = delivery.select(F.col(EVENT_ID).alias("delivered_id")).distinct()
     is_contested = F.col(EVENT_ID).eqNullSafe(F.col("delivered_id"))
     holders = standing_events(ledger.join(delivered_ids, is_contested, "left_semi"))
-
     held = F.col("held")
-    contenders = holders.withColumn("held", F.lit(True)).unionByName(
+    contenders = holders.select(*CLEAN_EVENT.names, F.lit(True).alias("held")).unionByName(
         offered.withColumn("held", F.lit(False))
     )
+    # Both sides are already reduced to a row per id, so these groups are pairs.
     best_first = Window.partitionBy(EVENT_ID).orderBy(*ascending(*PRECEDENCE), held.desc())
     judged = contenders.withColumn("wins", F.row_number().over(best_first) == 1)
     return judged.where(F.col("wins") != held).select(*CLEAN_EVENT.names, held.alias("displaced"))
 
 
-def changed_windows(ledger: DataFrame, entries: DataFrame, window: str) -> DataFrame:
-    """The gold rows of the windows that new entries touch; ``deleted`` marks the emptied ones."""
-    key = list(GOLD_KEY)
+def changed_windows(entries: DataFrame, ledger: DataFrame, window: str) -> DataFrame:
+    """The gold changes that new entries cause.
 
-    def placed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn(WINDOW_START, F.window("start_ts", window)["start"])
+    Every window that they touch is rebuilt. One that lost an event is also marked ``deleted``, so
+    that it disappears if no rebuilt row takes its place.
+    """
+    key = list(GOLD_KEY)
 
-    touched = placed(entries).select(key).distinct()
-    earlier = placed(ledger).join(touched, key, "left_semi").drop(WINDOW_START)
-    events = keep_real_transfers(standing_events(earlier.unionByName(entries)))
-    rebuilt = touched.join(link_window_features(events, window), key, "left")
-    return rebuilt.withColumn("deleted", F.isnull("n_events"))
+    def in_windows(rows: DataFrame) -> DataFrame:
+        start = F.window("start_ts", window)["start"]
+        return keep_real_transfers(rows).withColumn(WINDOW_START, start)
+
+    news = in_windows(entries)
+    losers, winners = news.where("displaced"), news.where("NOT displaced")
+    earlier = in_windows(ledger).join(news.select(key).distinct(), key, "left_semi")
+    events = standing_events(earlier.unionByName(losers)).unionByName(winners.drop(WINDOW_START))
+    rebuilt = link_window_features(events, window).withColumn("deleted", F.lit(False))
+    vacated = losers.select(*key, F.lit(True).alias("deleted")).distinct()
+    return rebuilt.unionByName(vacated, allowMissingColumns=True)
 
 
 def row_changes(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

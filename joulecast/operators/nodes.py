@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from joulecast.functions.numbers import finite
 from joulecast.functions.places import country_code, region_code, slug, type_abbreviation
-from joulecast.operators.rows import first_per_key, running_number
+from joulecast.operators.rows import first_per_key, look_up, running_number
 
 # What is assumed about a node where the catalog says nothing.
 NODE_DEFAULTS = {
@@ -63,13 +63,9 @@ def current_nodes(catalog: DataFrame) -> DataFrame:
 def enrich_with_nodes(
     df: DataFrame, nodes: DataFrame, facts: Sequence[str] = NODE_FACTS
 ) -> DataFrame:
-    """Attach facts from ``current_nodes`` by ``node_id``; unlisted nodes get the defaults.
-
-    The catalog grows with the fleet, so there is no broadcast hint. Spark broadcasts it while its
-    measured size allows, and beyond that splits the join partitions of busy nodes.
-    """
+    """Attach facts from ``current_nodes`` by ``node_id``; unlisted nodes get the defaults."""
     known = nodes.withColumn("in_catalog", F.lit(True)).select("node_id", *facts)
-    return _with_defaults(df.drop(*facts).join(known, "node_id", "left"), facts)
+    return _with_defaults(look_up(df.drop(*facts), known, ["node_id"]), facts)
 
 
 def site_codes(catalog: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, StructType
 
 from joulecast.functions.json_values import JSON_OBJECT
 from joulecast.functions.numbers import finite
-from joulecast.session import materialize
+from joulecast.session import fits_broadcast, materialize
 
 _COPIES_PER_BLOCK = 10_000
+_SALTS = 16
 
 
 def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
@@ -50,14 +51,18 @@ def null_non_finite(df: DataFrame) -> DataFrame:
     return df.select([cleaned(named(f.name), f.dataType).alias(f.name) for f in df.schema])
 
 
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 def named(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or backticks."""
-    return F.col(f"`{name.replace('`', '``')}`")
+    return F.col(_quoted(name))
 
 
 def ascending(*names: str) -> list[Column]:
     """An order by the named columns with nulls last."""
-    return [named(name).asc_nulls_last() for name in names]
+    return [F.asc_nulls_last(_quoted(name)) for name in names]
 
 
 def smallest_row(*names: str) -> Column:
@@ -78,6 +83,20 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def look_up(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a table of one row per key to a table or stream in which a key may be hot.
+
+    The dimension is broadcast if it fits the session's limit. Otherwise the join is salted, which
+    spreads each key and also gives both sides a shuffle of their own: only then can adaptive
+    execution split what is still too large.
+    """
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), list(keys), "left")
+    salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), _SALTS))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+
 def running_number(df: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
     """Number each key's rows from 1 by a unique column, without sorting a key in one task.
 

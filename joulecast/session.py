@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import threading
@@ -28,7 +29,12 @@ _choosing_folder = threading.Lock()
 def build_session(app_name: str, delta: bool = False) -> SparkSession:
     """Start a session for a command-line job; master and sizing come from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+        map={
+            "spark.sql.session.timeZone": "UTC",
+            "spark.ui.enabled": "false",
+            # Recording the Python call site of every column triples the time to build a plan.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+        }
     )
     if delta:
         builder = builder.config(
@@ -70,9 +76,13 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """Make a new folder for a job's intermediate tables and remove it when the job ends."""
-    folder = run_folder(spark, "scratch")
+def scratch_folder(spark: SparkSession, beside: str | None = None) -> Iterator[str]:
+    """Make a new folder for a job's intermediate tables and remove it when the job ends.
+
+    It lies in the shared folder, or ``beside`` a table that its contents are to be moved into.
+    """
+    parent = posixpath.dirname(beside.rstrip("/")) if beside else shared_folder(spark)
+    folder = posixpath.join(parent, f"scratch-{uuid.uuid4().hex}")
     file_system, made_here = locate(spark, folder)
     file_system.mkdirs(made_here)
     try:
@@ -99,6 +109,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the size of ``df``, judged by its files, is within the session's broadcast limit."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once and return their results in order."""
     inherit = inheritable_thread_target(spark)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, fields, is_dataclass, replace
-from typing import Any
+from typing import Any, Literal, get_args
 
-TABLE_FORMATS = ("parquet", "delta")
+TableFormat = Literal["parquet", "delta"]
 
 
 def _require(condition: bool, message: str) -> None:
@@ -19,11 +19,12 @@ class GoldSettings:
     """Window length and layout of a gold table."""
 
     window: str = "5 minutes"
-    table_format: str = "parquet"
+    table_format: TableFormat = "parquet"
     partition_by: tuple[str, ...] = ("date",)
 
     def __post_init__(self) -> None:
-        _require(self.table_format in TABLE_FORMATS, f"The format must be in {TABLE_FORMATS}.")
+        formats = get_args(TableFormat)
+        _require(self.table_format in formats, f"The table format must be one of {formats}.")
 
 
 @dataclass(frozen=True)

@@ -33,6 +33,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def is_empty_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the folder at ``path`` holds nothing."""
+    file_system, location = locate(spark, path)
+    return len(file_system.listStatus(location)) == 0
+
+
+def move(spark: SparkSession, finished: str, destination: str) -> None:
+    """Make a finished folder visible at a path that is still free."""
+    file_system, source = locate(spark, finished)
+    _, target = locate(spark, destination)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"Could not move {finished} to {destination}.")
+
+
 def write_document(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
     """Store a small JSON document, such as parameters or feature names, in a single file."""
     file_system, location = locate(spark, path)

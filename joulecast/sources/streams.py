@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from joulecast.session import scratch_folder
-from joulecast.sources.files import locate, make_folder
+from joulecast.sources.files import exists, make_folder, move
 from joulecast.sources.json_files import STRICT_JSON
 from joulecast.sources.lines import write_files
 
@@ -43,13 +43,12 @@ def replay(
     numbered = history.withColumn("delivery", F.coalesce(delivery, F.lit(0)))
 
     make_folder(spark, landing)
-    with scratch_folder(spark) as scratch:
+    with scratch_folder(spark, beside=landing) as scratch:
         numbered.write.partitionBy("delivery").parquet(f"{scratch}/pending")
         for number in range(deliveries):
-            file_system, pending = locate(spark, f"{scratch}/pending/delivery={number}")
-            _, landed = locate(spark, f"{landing}/delivery-{number}")
-            if file_system.exists(pending) and not file_system.rename(pending, landed):
-                raise OSError(f"Could not land delivery {number} in {landing}.")
+            pending = f"{scratch}/pending/delivery={number}"
+            if exists(spark, pending):
+                move(spark, pending, f"{landing}/delivery-{number}")
             yield watch_folder(spark, landing, history.schema)
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,16 +27,19 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def _fields(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that lets the optimizer drop every join and union with them."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in _fields(schema)]
     return spark.range(0).select(columns).limit(0)
 
 
-def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A table of a few rows, such as one per tree, without starting Python workers for it."""
-    fields = StructType.fromDDL(schema)
+    fields = _fields(schema)
     records = [dict(zip(fields.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
@@ -112,7 +115,11 @@ class PartitionedTable:
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or those of some partitions; none if the table does not exist yet."""
         rows = read_or_empty(self.spark, self.path, self.schema)
-        return rows if partitions is None else rows.where(rows[self.partition].isin(*partitions))
+        return rows if partitions is None else rows.where(self.within(partitions))
+
+    def within(self, partitions: Collection) -> Column:
+        """Whether a row falls in one of the partitions."""
+        return F.col(self.partition).isin(*partitions)
 
     def partitions_of(self, rows: DataFrame) -> set:
         """The partitions that ``rows`` fall in."""
@@ -127,7 +134,7 @@ class PartitionedTable:
         rows = rows.select(self.schema.names)
         emptied = set(may_empty)
         if emptied:
-            emptied -= self.partitions_of(rows.where(rows[self.partition].isin(*emptied)))
+            emptied -= self.partitions_of(rows.where(self.within(emptied)))
         writer = _clustered(rows, [self.partition]).write.partitionBy(self.partition)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         if emptied:
@@ -136,7 +143,7 @@ class PartitionedTable:
             concurrently(self.spark, [partial(write_table, nothing, path) for path in folders])
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace rows by key, and delete those whose ``deleted`` column is true.
+        """Replace the stored rows of the changes' keys with the changes not marked ``deleted``.
 
         Applying the same changes again leaves the same rows. ``changes`` is read more than once,
         so it should be stored or cached.

@@ -42,3 +42,21 @@ def data_dir(data_root):
 def tiny_dir(data_root):
     """The smallest sample data."""
     return str(data_root / "sf0.001")
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes session settings for the rest of the test."""
+    earlier = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
