@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from datetime import UTC, datetime
 from pathlib import Path
+from pkgutil import resolve_name
 from typing import Literal
 
 import yaml
@@ -35,7 +36,7 @@ from joulecast.settings import (
 from joulecast.sources.broker import Topic
 from joulecast.sources.json_files import read_link_events, read_node_catalog
 from joulecast.sources.streams import follow_table, watch_folder
-from joulecast.sources.tables import read_table
+from joulecast.sources.tables import read_table, write_table
 from joulecast.streaming import fleet, links, messages
 from joulecast.streaming.power import answer_request_stream, ingest_power_files
 from joulecast.streaming.retraining import RetrainSettings, retrain_and_forecast
@@ -57,6 +58,19 @@ def _workflow_settings(params: str | None) -> WorkflowSettings:
     return overridden(WorkflowSettings(), values or {})
 
 
+@command
+def analyse(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
+    """Run a ready-made analysis, such as energy.link_carbon_footprint, on a data folder.
+
+    Its result is written to --output as Parquet; without that, its first rows are shown.
+    """
+    result = resolve_name(f"joulecast.queries.{name}")(spark, data)
+    if output:
+        write_table(result, output)
+    else:
+        result.show()
+
+
 @command
 def build_gold(
     spark: SparkSession,

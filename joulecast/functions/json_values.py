@@ -1,7 +1,7 @@
 """Inspecting and writing JSON that has no fixed schema.
 
-A parsed object is a ``map<string, variant>``. It tells an absent key (SQL null) from an explicit
-JSON null, and the text ``"0"`` from the number ``0``.
+Parsed values are variants. They tell an absent key (SQL null) from an explicit JSON null, and the
+text ``"0"`` from the number ``0``.
 """
 
 from pyspark.sql import Column
@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from joulecast.functions.numbers import finite
 
-JSON_OBJECT = "map<string,variant>"
-
-# The JSON values that count as "not given" when a device or metric is named.
-_EMPTY_VALUES = ("null", '""', "0", "0.0", "-0.0", "false", "[]", "{}")
+# Besides null and empty text, these values count as "not given" when something is named.
+_EMPTY_VALUES = ("0", "0.0", "-0.0", "false", "[]", "{}")
+_NEEDS_NO_ESCAPE = r'\A[^"\\\x00-\x1f]*+\z'
 
 
 def as_object(value: Column) -> Column:
     """The members of a JSON object; null for any other value."""
-    return F.try_variant_get(value, "$", JSON_OBJECT)
+    return F.try_variant_get(value, "$", "map<string,variant>")
 
 
 def as_text(value: Column) -> Column:
@@ -47,12 +46,15 @@ def number_value(value: Column) -> Column:
 
 def usable_name(value: Column) -> Column:
     """A value as text, unless it is null, zero, false or empty."""
-    return F.when(~F.to_json(value).isin(*_EMPTY_VALUES), as_text(value))
+    text = as_text(value)
+    is_text = F.schema_of_variant(value) == "STRING"
+    return F.when(F.when(is_text, text != "").otherwise(~text.isin(*_EMPTY_VALUES)), text)
 
 
 def quoted(text: Column) -> Column:
-    """Text as a JSON string."""
-    return F.to_json(text.cast("variant"))
+    """Text as a JSON string. Most needs no escapes, and so no JSON writer."""
+    plain = F.concat(F.lit('"'), text, F.lit('"'))
+    return F.when(text.rlike(_NEEDS_NO_ESCAPE), plain).otherwise(F.to_json(text.cast("variant")))
 
 
 def member(name: Column | str, json_value: Column) -> Column:
@@ -71,7 +73,7 @@ def all_members(text: Column) -> Column:
     return F.when(braced.contains('"'), braced.substr(F.lit(2), F.length(braced) - 2))
 
 
-def members_except(text: Column, parsed: Column, name: str) -> Column:
+def members_except(text: Column, name: str) -> Column:
     """The members of a JSON object other than ``name``, as an array of member texts.
 
     Numbers are taken from ``text``, because a variant would write the float 2.0 as the integer 2.
@@ -82,4 +84,5 @@ def members_except(text: Column, parsed: Column, name: str) -> Column:
         json_value = F.when(is_plain, F.to_json(value)).otherwise(spelled)
         return F.when(key != name, member(key, json_value))
 
+    parsed = as_object(F.try_parse_json(text))
     return F.map_values(F.map_zip_with(parsed, F.from_json(text, "map<string,string>"), rewrite))

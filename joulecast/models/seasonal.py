@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joulecast.functions.arrays import array_rmse
@@ -16,7 +16,9 @@ from joulecast.settings import ArimaOrder
 
 HOURS_PER_DAY = 24
 DAILY_ORDER = ArimaOrder(1, 0, 1, seasonal_p=1, seasonal_q=1, period=HOURS_PER_DAY)
-MIN_ACTIVE_HOURS = 3 * HOURS_PER_DAY
+PLAIN_ORDER = ArimaOrder(1, 0, 0)
+MIN_SEASONAL_HOURS = 2 * HOURS_PER_DAY
+MIN_PLAIN_HOURS = HOURS_PER_DAY // 2
 
 
 def _hourly_energy(windows: DataFrame) -> DataFrame:
@@ -45,39 +47,44 @@ def _hourly_energy(windows: DataFrame) -> DataFrame:
 def forecast_next_day(windows: DataFrame, order: ArimaOrder = DAILY_ORDER) -> DataFrame:
     """Each link's energy for the 24 hours after its last, never below 0.
 
-    A link needs three days of active hours to show a daily cycle; ``model`` is then 'seasonal',
-    and otherwise 'mean'. Seasonal links are also fitted without their last day, which gives
+    A link needs two days of active hours to show a daily cycle; ``model`` is then 'seasonal'.
+    With half a day it gets the 'plain' model without a cycle, and below that its 'mean'. Links
+    that are still seasonal without their last day are also fitted that way, which gives
     ``holdout_rmse`` beside the ``naive_rmse`` of repeating the day before.
     """
-    day, length = HOURS_PER_DAY, F.size("values")
-    links = _hourly_energy(windows).withColumn(
-        "values",
-        F.when(F.col("n_active_hours") >= MIN_ACTIVE_HOURS, F.col("values")).otherwise(F.array()),
-    )
-    before_last_day = F.slice("values", 1, F.greatest(length - day, F.lit(0)))
-    paths = links.withColumns(
+    day, values, active = HOURS_PER_DAY, F.col("values"), F.col("n_active_hours")
+    is_seasonal = active >= MIN_SEASONAL_HOURS
+    is_testable = active >= MIN_SEASONAL_HOURS + day
+    terms = F.when(is_seasonal, order_terms(order)).otherwise(order_terms(PLAIN_ORDER))
+
+    def next_day(is_eligible: Column, history: Column) -> Column:
+        path = forecasts(fitted(F.when(is_eligible, history).otherwise(F.array()), terms), day)
+        return F.transform(path, lambda value: at_least(value, 0.0))
+
+    paths = _hourly_energy(windows).withColumns(
         {
-            "ahead": forecasts(fitted("values", order_terms(order)), day),
-            "held_out": forecasts(fitted(before_last_day, order_terms(order)), day),
+            "ahead": next_day(active >= MIN_PLAIN_HOURS, values),
+            "held_out": next_day(is_testable, F.slice(values, 1, F.size(values) - day)),
         }
     )
-    last_day = F.slice("values", -day, day)
-    held_out = F.transform("held_out", lambda value: at_least(value, 0.0))
+    last_day, day_before = F.slice(values, -day, day), F.slice(values, -2 * day, day)
+    model = F.when(F.isnull("ahead"), "mean").when(is_seasonal, "seasonal").otherwise("plain")
+    flat = F.array_repeat(at_least(F.col("mean"), 0.0), day)
     hours = paths.select(
         *LINK,
         "last_hour_no",
-        F.when(F.isnull("ahead"), "mean").otherwise("seasonal").alias("model"),
+        model.alias("model"),
         "n_active_hours",
-        array_rmse(last_day, held_out).alias("holdout_rmse"),
-        array_rmse(last_day, F.slice("values", -2 * day, day)).alias("naive_rmse"),
-        F.posexplode(F.coalesce("ahead", F.array_repeat("mean", day))).alias("offset", "y_hat"),
-    )
+        array_rmse(last_day, "held_out").alias("holdout_rmse"),
+        F.when(is_testable, array_rmse(last_day, day_before)).alias("naive_rmse"),
+        F.coalesce("ahead", flat).alias("path"),
+    ).select("*", F.posexplode("path").alias("offset", "energy_Wh_hat"))
     step = F.col("offset") + 1
     return hours.select(
         *LINK,
         step.alias("step"),
         F.timestamp_seconds((F.col("last_hour_no") + step) * HOUR_S).alias("hour_ts"),
-        at_least(F.col("y_hat"), 0.0).alias("energy_Wh_hat"),
+        "energy_Wh_hat",
         "model",
         "n_active_hours",
         "holdout_rmse",

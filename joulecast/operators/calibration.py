@@ -32,7 +32,7 @@ def calibrate_cpu_power(readings: DataFrame, default: CpuPowerModel = CpuPowerMo
     )
     slope, default_rmse = F.regr_slope("y", "x"), rmse()
     unexplained = at_least(F.regr_syy("y", "x") - slope * F.regr_sxy("y", "x"), 0.0)
-    # The best line is no worse than the default, but for a perfect fit the subtraction leaves noise.
+    # The best line is no worse than the default, but a perfect fit leaves subtraction noise.
     own_rmse = F.least(F.sqrt(unexplained / F.count("*")), default_rmse)
     is_determined = F.count_distinct("x") >= MIN_UTILISATION_LEVELS
     return points.groupBy("node_id").agg(

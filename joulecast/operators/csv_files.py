@@ -17,6 +17,7 @@ from joulecast.operators.rows import evaluate_once, first_per_key
 
 CSV_SUFFIX = ".csv"
 LINES_PER_CHUNK = 100_000
+MAX_WIDE_COLUMNS = 2000
 
 # The names of a time column in order of preference; without any, it is the first column.
 TIME_COLUMNS = ("timestamp", "time", "datetime", "date", "ts", "Timestamp", "Date", "TIMESTAMP")
@@ -117,6 +118,28 @@ def column_types(rows: DataFrame) -> DataFrame:
     )
 
 
+def as_wide_table(rows: DataFrame, layouts: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Rows of cells as an ordinary table, with a typed column for each name in any header.
+
+    ``layouts`` holds the files' ``header`` and ``types``. A column takes the widest type that it
+    has in any file, and is null for the files that lack it.
+    """
+    width = F.array_position(F.lit(list(COLUMN_TYPES)), F.col("types")) - 1
+    names = layouts.select(F.inline(F.arrays_zip("header", "types"))).groupBy("header")
+    found = names.agg(F.max(width)).take(MAX_WIDE_COLUMNS + 1)
+    if len(found) > MAX_WIDE_COLUMNS:
+        raise ValueError(f"The files have over {MAX_WIDE_COLUMNS} columns; keep them as cells.")
+    columns, taken = [], {name.lower() for name in keep}
+    for name, widest in sorted(found):
+        # Spark does not tell column names apart by case.
+        alias = name
+        while alias.lower() in taken:
+            alias += "_"
+        taken.add(alias.lower())
+        columns.append(in_column(name).cast(COLUMN_TYPES[widest]).alias(alias))
+    return rows.select(*keep, *columns)
+
+
 def clean_rows(timed_rows: DataFrame, types: DataFrame) -> DataFrame:
     """One row per file and instant with its other columns' names, types, text and numbers."""
 

@@ -34,7 +34,7 @@ def current_devices(changes: DataFrame) -> DataFrame:
     """The devices whose last change is no deletion, with the state and firmware in its body."""
     living = latest_changes(changes).where(F.isnotnull("body"))
     details = [text_value(F.col("fields")[name]).alias(name) for name in DEVICE_FIELDS]
-    return with_json_object(living, F.col("body")).select(*living.columns, *details)
+    return with_json_object(living, F.col("body"), DEVICE_FIELDS).select(*living.columns, *details)
 
 
 def describe_senders(metrics: DataFrame, nodes: DataFrame, devices: DataFrame) -> DataFrame:

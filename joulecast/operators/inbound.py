@@ -42,6 +42,7 @@ from joulecast.operators.rows import evaluate_once, with_json_object
 from joulecast.schemas import CLEAN_MESSAGE, DEAD_LETTER, TOPIC_LEVELS
 
 INGEST_VERSION = 1
+ENVELOPE_FIELDS = ("provenance", "ts", "ingest_version")
 ALLOWED_LATENESS_S = 2 * HOUR_S
 
 
@@ -50,9 +51,9 @@ def filter_topics(messages: DataFrame, subscription: str = METRIC_SUBSCRIPTION)
     return messages.where(matches_subscription(F.col("topic"), subscription))
 
 
-def decode_payloads(messages: DataFrame) -> DataFrame:
-    """Add ``fields``, the payload's members; null unless it is a UTF-8 JSON object."""
-    return with_json_object(messages, F.try_validate_utf8(F.col("payload").cast("string")))
+def decode_payloads(messages: DataFrame, names: Sequence[str] = ENVELOPE_FIELDS) -> DataFrame:
+    """Add ``fields``, the payload's named members; null unless it is a UTF-8 JSON object."""
+    return with_json_object(messages, F.try_validate_utf8(F.col("payload").cast("string")), names)
 
 
 def enrich_envelope(decoded: DataFrame) -> DataFrame:
@@ -67,11 +68,11 @@ def enrich_envelope(decoded: DataFrame) -> DataFrame:
     own_members = (
         F.when(fields.isNull(), F.array(member("raw_payload", quoted(without_invalid_bytes(text)))))
         .when(provenance.isNull(), F.array(all_members(text)))
-        .otherwise(members_except(text, fields, "provenance"))
+        .otherwise(members_except(text, "provenance"))
     )
     own_provenance = F.when(
         as_object(provenance).isNotNull(),
-        members_except(F.get_json_object(text, "$.provenance"), as_object(provenance), "topic"),
+        members_except(F.get_json_object(text, "$.provenance"), "topic"),
     )
 
     def unless_present(name: str, number: Column) -> Column:
@@ -90,7 +91,8 @@ def bridge_messages(
     messages: DataFrame, subscription: str = METRIC_SUBSCRIPTION, keys: KeyRule = BRIDGE_KEYS
 ) -> DataFrame:
     """Decode, enrich and key the subscribed messages. No payload can make this fail."""
-    enriched = enrich_envelope(decode_payloads(filter_topics(messages, subscription)))
+    subscribed = filter_topics(messages, subscription)
+    enriched = enrich_envelope(decode_payloads(subscribed, [*ENVELOPE_FIELDS, *keys.fields]))
     key = keys.key_of_object(F.col("fields"))
     return enriched.select("message_id", key.alias("message_key"), "message_value")
 
@@ -115,7 +117,7 @@ def _with_payload_time(decoded: DataFrame) -> DataFrame:
 
 def message_times(messages: DataFrame) -> DataFrame:
     """How each JSON payload gives its time, as an instant and as canonical UTC text."""
-    objects = decode_payloads(messages).where(F.isnotnull("fields"))
+    objects = decode_payloads(messages, ["ts"]).where(F.isnotnull("fields"))
     return _with_payload_time(objects).select(
         "message_id",
         "time_kind",
@@ -128,7 +130,7 @@ def message_times(messages: DataFrame) -> DataFrame:
 def route_messages(messages: DataFrame, root: str = METRIC_ROOT) -> DataFrame:
     """Add each message's ``route``, with a ``reason`` if it is dead and its typed metric if not."""
     read = evaluate_once(
-        _with_payload_time(decode_payloads(messages)),
+        _with_payload_time(decode_payloads(messages, ["ts", "value"])),
         levels=metric_levels(F.col("topic"), root),
         value=number_value(F.col("fields")["value"]),
     )

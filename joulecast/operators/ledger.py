@@ -43,8 +43,8 @@ def new_entries(delivery: DataFrame, ledger: DataFrame | None) -> DataFrame:
     )
     # Both sides are already reduced to a row per id, so these groups are pairs.
     best_first = Window.partitionBy(EVENT_ID).orderBy(*ascending(*PRECEDENCE), held.desc())
-    judged = contenders.withColumn("wins", F.row_number().over(best_first) == 1)
-    return judged.where(F.col("wins") != held).select(*CLEAN_EVENT.names, held.alias("displaced"))
+    ranked = contenders.withColumn("wins", F.row_number().over(best_first) == 1)
+    return ranked.where(F.col("wins") != held).select(*CLEAN_EVENT.names, held.alias("displaced"))
 
 
 def changed_windows(entries: DataFrame, ledger: DataFrame, window: str) -> DataFrame:

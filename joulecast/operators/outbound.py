@@ -28,6 +28,11 @@ class KeyRule:
     metric_fields: tuple[str, ...] = ("metric_type",)
     unnamed_metric: str = "power_w"
 
+    @property
+    def fields(self) -> tuple[str, ...]:
+        """All the fields that a key can come from."""
+        return (*self.device_fields, *self.metric_fields)
+
     def key(self, usable: Callable[[str], Column]) -> Column:
         """``device:metric``, given a lookup that is null for a field without a usable value."""
         device = F.coalesce(*map(usable, self.device_fields), F.lit(self.unnamed_device))
@@ -46,7 +51,7 @@ BRIDGE_KEYS = KeyRule(metric_fields=("metric_type", "metric"), unnamed_metric="u
 def record_messages(lines: DataFrame, keys: KeyRule = BATCH_KEYS) -> DataFrame:
     """One message per non-blank JSON line; ``message_value`` is null if the line is no object."""
     line, fields = F.col("line"), F.col("fields")
-    return with_json_object(lines.where(has_content(line)), line).select(
+    return with_json_object(lines.where(has_content(line)), line, keys.fields).select(
         "source_file",
         "line_no",
         keys.key_of_object(fields).alias("message_key"),

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StructType
 
-from joulecast.functions.json_values import JSON_OBJECT
 from joulecast.functions.numbers import finite
 from joulecast.session import fits_broadcast, materialize
 
@@ -26,8 +25,8 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(values)))
 
 
-def with_json_object(df: DataFrame, text: Column, name: str = "fields") -> DataFrame:
-    """Add the members of the JSON object in ``text``; null unless it is exactly one object.
+def with_json_object(df: DataFrame, text: Column, names: Sequence[str]) -> DataFrame:
+    """Add ``fields``, the named members of a JSON object; null unless ``text`` is one object.
 
     Spark's parser ignores whatever follows the first value. So the text is parsed as the first
     element of an array whose second element, the text's hash, must follow it directly.
@@ -35,8 +34,9 @@ def with_json_object(df: DataFrame, text: Column, name: str = "fields") -> DataF
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
     is_whole = F.try_variant_get("_sealed", "$[1]", "long") == seal
-    members = F.when(is_whole, F.try_variant_get("_sealed", "$[0]", JSON_OBJECT))
-    return evaluate_once(df.withColumn("_sealed", sealed), **{name: members}).drop("_sealed")
+    wanted = ", ".join(f"{_quoted(name)}: variant" for name in dict.fromkeys(names))
+    fields = F.when(is_whole, F.try_variant_get("_sealed", "$[0]", f"struct<{wanted}>"))
+    return evaluate_once(df.withColumn("_sealed", sealed), fields=fields).drop("_sealed")
 
 
 def null_non_finite(df: DataFrame) -> DataFrame:
@@ -150,14 +150,11 @@ def repeat_rows(df: DataFrame, copies: Column, name: str) -> DataFrame:
     return blocks.withColumn(name, F.explode(numbers)).drop("_block")
 
 
-def spread(df: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> DataFrame:
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hash rows over all cores ahead of work that is much heavier than their size suggests.
 
     Adaptive execution sizes tasks by bytes and would leave such work to a few of them.
     """
     spark = df.sparkSession
-    tasks = max(
-        spark.sparkContext.defaultParallelism * tasks_per_core,
-        int(spark.conf.get("spark.sql.shuffle.partitions", "1")),
-    )
-    return df.repartition(tasks, *keys)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)

@@ -100,7 +100,7 @@ def validation_report(
     aliases: Aliases | None = None,
     schema_version: str = UNVERSIONED,
 ) -> DataFrame:
-    """One row with the overall verdict, the faulty columns by kind and all counts in ``columns``."""
+    """One row: the overall verdict, the faulty columns by kind and all counts in ``columns``."""
     renames = applicable_aliases(df.columns, aliases or {})
     table = apply_aliases(df, aliases or {})
     absent = [rule.name for rule in rules if rule.name not in table.columns]

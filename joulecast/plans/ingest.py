@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from joulecast.operators.csv_files import (
     CSV_SUFFIX,
+    as_wide_table,
     clean_rows,
     column_types,
     csv_headers,
@@ -33,11 +34,20 @@ CLEAN_ROW = record(
 )
 
 
-def read_csv_tree(spark: SparkSession, root: str, scratch: str | None = None) -> DataFrame:
+def read_csv_lines(spark: SparkSession, root: str, scratch: str | None = None) -> DataFrame:
     """The numbered lines of every CSV file at any depth under ``root``."""
     return read_lines(spark, root, f"*{CSV_SUFFIX}", scratch)
 
 
+def read_csv_tree(spark: SparkSession, root: str) -> DataFrame:
+    """All rows of all CSV files under ``root`` as one table, matched by column name and typed."""
+    lines = read_csv_lines(spark, root)
+    headers = materialize(csv_headers(lines))
+    rows = csv_rows(lines, headers)
+    layouts = headers.join(column_types(rows), "source_file")
+    return as_wide_table(rows, layouts, keep=["source_file", "line_no"])
+
+
 def write_clean_tree(rows: DataFrame, clean_root: str) -> None:
     """Replace the clean rows with one folder per source file, its parts and rows in time order."""
     writer = order_series(rows, ["source_file"], "ts").write.partitionBy("source_file")
@@ -50,7 +60,7 @@ def ingest_csv_tree(spark: SparkSession, raw_root: str, clean_root: str) -> Data
     Under ``clean_root`` go the Parquet ``rows`` and the JSON ``counts``.
     """
     with scratch_folder(spark) as scratch:
-        lines = read_csv_tree(spark, raw_root, scratch)
+        lines = read_csv_lines(spark, raw_root, scratch)
         headers = materialize(csv_headers(lines), scratch)
         rows = csv_rows(lines, headers)
         timed = normalize_time_column(rows)

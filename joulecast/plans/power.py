@@ -30,7 +30,7 @@ from joulecast.operators.power import (
 )
 from joulecast.operators.series import select_split
 from joulecast.operators.validation import ColumnRule, validation_report
-from joulecast.plans.ingest import read_csv_tree
+from joulecast.plans.ingest import read_csv_lines
 from joulecast.session import concurrently, materialize, scratch_folder
 from joulecast.settings import LstmSettings, TreeSettings
 from joulecast.sources.json_files import write_ndjson
@@ -68,7 +68,7 @@ def select_power_model(
     ``features``, ``windows``, ``models`` and ``reports``.
     """
     with scratch_folder(spark) as scratch:
-        series = power_series(read_csv_tree(spark, raw_root, scratch))
+        series = power_series(read_csv_lines(spark, raw_root, scratch))
         features = store(hourly_features(series), f"{output}/features")
     write_ndjson(validation_report(features, FEATURE_RULES), f"{output}/reports/validation")
     windows = store(hourly_windows(features, lstm.seq_len), f"{output}/windows")

@@ -20,7 +20,7 @@ from joulecast.operators.outbound import (
     metric_topics,
     record_messages,
 )
-from joulecast.plans.ingest import read_csv_tree
+from joulecast.plans.ingest import read_csv_lines
 from joulecast.schemas import NODE_METRIC
 from joulecast.session import materialize, scratch_folder
 from joulecast.sources.broker import Topic, publish_records
@@ -53,7 +53,7 @@ def publish_ndjson(spark: SparkSession, source: str, topic: Topic, report_path:
 def publish_csv(spark: SparkSession, source: str, topic: Topic) -> int:
     """Publish every data row of CSV files as a keyed JSON object; returns how many."""
     with scratch_folder(spark) as scratch:
-        lines = read_csv_tree(spark, source, scratch)
+        lines = read_csv_lines(spark, source, scratch)
         rows = csv_rows(lines, materialize(csv_headers(lines), scratch))
         types = materialize(column_types(rows), scratch)
         return _publish_counted(csv_messages(rows, types), topic)

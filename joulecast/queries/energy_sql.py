@@ -10,7 +10,8 @@ _CLAMPED = "CASE WHEN isfinite(utilisation) THEN least(greatest(utilisation, 0),
 
 CPU_POWER_ESTIMATES = f"""
 SELECT node_id, ts, {_CLAMPED} AS utilisation_clamped,
-    0.021 * utilisation_clamped + 0.45 AS est_power_w, {finite("power")} - est_power_w AS residual_w,
+    0.021 * utilisation_clamped + 0.45 AS est_power_w,
+    {finite("power")} - est_power_w AS residual_w,
     1 + 0.15 * sin(2 * pi() * (hour(ts) + minute(ts) / 60) / 24) AS cpu_factor
 FROM (SELECT * REPLACE ({utc("ts")} AS ts) FROM node_readings)
 WHERE node_id IS NOT NULL AND ts IS NOT NULL"""
@@ -39,8 +40,8 @@ FROM (
 
 _UNBIASED_ENERGY = f"""
 SELECT *, {_CONGESTION} AS congestion,
-    duration_s / 3600
-        * (1 + 0.003 * packet_loss_percent + 0.0015 * if(jitter_ms > 100, 100, jitter_ms)) AS busy_h,
+    duration_s / 3600 * (1 + 0.003 * packet_loss_percent
+        + 0.0015 * if(jitter_ms > 100, 100, jitter_ms)) AS busy_h,
     (0.70 + 0.10 * throughput_mbps) * (1 + 0.10 * congestion) * busy_h AS tx,
     (0.12 + 0.05 * throughput_mbps) * (1 + 0.08 * congestion) * busy_h AS rx,
     coalesce(tx_power_bias, 1) AS tx_bias, coalesce(rx_power_bias, 1) AS rx_bias

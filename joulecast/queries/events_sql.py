@@ -14,9 +14,9 @@ TYPED_EVENTS = f"""
 SELECT exec_unit_id, src_node, dst_node,
     {iso_time("start_time")} AS start_ts, {iso_time("end_time")} AS end_ts, start_ts::DATE AS date,
     {", ".join(f"{finite(name)} AS {name}" for name in TRANSFER_MEASURES)},
-    {", ".join(f"{finite('energy_results.' + old)} AS {new}" for old, new in ENERGY_FIELDS.items())},
+    {", ".join(f"{finite(old)} AS {new}" for old, new in ENERGY_FIELDS.items())},
     {utc("arrived_at")} AS arrived_at
-FROM link_events"""
+FROM (SELECT *, energy_results.* FROM link_events)"""
 
 
 def cleaned(typed: str = TYPED_EVENTS, key: str = "exec_unit_id") -> str:
@@ -43,7 +43,8 @@ WITH lines AS (
     FROM event_lines WHERE regexp_matches(line, '\S')),
 events AS (
     SELECT source_file,
-        unnest(CASE WHEN json_type(parsed) = 'ARRAY' THEN parsed -> '$[*]' ELSE [parsed] END) AS event
+        unnest(CASE WHEN json_type(parsed) = 'ARRAY' THEN parsed -> '$[*]' ELSE [parsed] END)
+            AS event
     FROM lines)
 SELECT source_file,
     {", ".join(f"event ->> '$.{name}' AS {name}" for name in _TEXTS)},
@@ -61,7 +62,7 @@ OUTCOMES_BY_SENDER = f"""
 WITH rows AS (
     SELECT *, src_node IS NOT NULL AND dst_node IS NOT NULL AND start_ts IS NOT NULL AS is_placed
     FROM ({TYPED_EVENTS})),
-judged AS (
+outcomes AS (
     SELECT src_node, energy_Wh, CASE
         WHEN src_node IS NULL OR dst_node IS NULL THEN 'missing_node'
         WHEN start_ts IS NULL THEN 'bad_start_time'
@@ -72,7 +73,7 @@ judged AS (
         ELSE 'kept' END AS outcome
     FROM rows)
 SELECT src_node, outcome, count(*) AS n_rows, sum(energy_Wh) AS sum_energy_Wh
-FROM judged GROUP BY ALL"""
+FROM outcomes GROUP BY ALL"""
 
 SHARED_ID_LOSSES = f"""
 SELECT own.src_node, own.dst_node, count(shared.src_node) AS n_by_id,
@@ -98,7 +99,8 @@ def _column_faults(name: str) -> str:
     outside = "false" if name in _TEXTS else f"NOT {value} {_RANGES.get(name, '>= 0')}"
     return f"""
     SELECT '{name}' AS column_name, count(*) AS n_rows, n_rows - count({value}) AS n_missing,
-        count({value}) FILTER ({mistyped}) AS n_bad_type, count(*) FILTER ({outside}) AS n_out_of_range
+        count({value}) FILTER ({mistyped}) AS n_bad_type,
+        count(*) FILTER ({outside}) AS n_out_of_range
     FROM flat"""
 
 

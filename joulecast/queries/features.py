@@ -74,8 +74,9 @@ def tree_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     features, root = causal_feature_table(spark, data_dir), run_folder(spark, "design")
     train = series.select_split(features, "train")
     vocabulary = store(node_vocabulary(train), f"{root}/vocabulary")
-    write_document(spark, f"{root}/features.json", {"target": ENERGY_TARGET, "inputs": input_names()})
-    return design_matrix(features, ENERGY_TARGET, input_names(), vocabulary)
+    inputs = input_names()
+    write_document(spark, f"{root}/features.json", {"target": ENERGY_TARGET, "inputs": inputs})
+    return design_matrix(features, ENERGY_TARGET, inputs, vocabulary)
 
 
 def sequence_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joulecast.functions.json_values import is_number
+from joulecast.functions.json_values import as_object, is_number
 from joulecast.functions.topics import RAW_BATCH_TOPIC
 from joulecast.operators import inbound
 from joulecast.operators.devices import current_devices
-from joulecast.operators.rows import with_json_object
 from joulecast.plans.publish import publish_csv, publish_metrics, publish_ndjson
 from joulecast.plans.retention import archive_messages, expire_messages
 from joulecast.queries.events import restored_files
@@ -30,10 +29,15 @@ SUBSCRIPTIONS = (
 
 
 def consumed(spark: SparkSession, topic: Topic) -> DataFrame:
-    """A topic's records as a consumer sees them: text key and value, and the value's fields."""
+    """A topic's records as a consumer sees them: text key and value, and the parsed ``body``."""
     texts = {f"message_{part}": F.col(part).cast("string") for part in ("key", "value")}
-    parsed = with_json_object(topic.read(spark.read).withColumns(texts), F.col("message_value"))
-    return parsed.withColumn("n_fields", F.size("fields"))
+    records = topic.read(spark.read).withColumns(texts)
+    return records.withColumns(
+        {
+            "body": F.parse_json("message_value"),
+            "n_fields": F.size(F.json_object_keys("message_value")),
+        }
+    )
 
 
 def _published_lines(spark: SparkSession, topic: Topic) -> DataFrame:
@@ -44,7 +48,7 @@ def _published_lines(spark: SparkSession, topic: Topic) -> DataFrame:
         "message_key",
         "message_value",
         "n_fields",
-        "fields",
+        "body",
     )
 
 
@@ -53,15 +57,15 @@ def ndjson_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "publish")
     topic = Topic(f"{root}/broker", RAW_BATCH_TOPIC)
     publish_ndjson(spark, restored_files(spark, data_dir, "record_lines"), topic, f"{root}/stopped")
-    return _published_lines(spark, topic).drop("fields")
+    return _published_lines(spark, topic).drop("body")
 
 
 def csv_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw batch topic after publishing every CSV row as a keyed JSON object."""
     topic = Topic(run_folder(spark, "broker"), RAW_BATCH_TOPIC)
     publish_csv(spark, restored_files(spark, data_dir, "csv_lines"), topic)
-    n_numbers = F.size(F.filter(F.map_values("fields"), is_number))
-    return _published_lines(spark, topic).withColumn("n_numbers", n_numbers).drop("fields")
+    n_numbers = F.size(F.filter(F.map_values(as_object(F.col("body"))), is_number))
+    return _published_lines(spark, topic).withColumn("n_numbers", n_numbers).drop("body")
 
 
 def published_metrics(spark: SparkSession, data_dir: str) -> str:

@@ -56,7 +56,7 @@ SELECT message_id, time_kind, ts, strftime(ts, '%Y-%m-%dT%H:%M:%SZ') AS ts_secon
     strftime(ts, '%Y-%m-%dT%H:%M:%S.%fZ') AS ts_micros
 FROM ({DECODED_MESSAGES}) WHERE body IS NOT NULL"""
 
-JUDGED_MESSAGES = f"""
+CHECKED_MESSAGES = f"""
 SELECT *, string_split(topic, '/') AS levels,
     CASE WHEN json_type(body, '$.value') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
         THEN {finite("(body ->> '$.value')::DOUBLE")} END AS value,
@@ -69,7 +69,7 @@ FROM ({DECODED_MESSAGES})"""
 CLEAN_MESSAGES = f"""
 SELECT message_id, topic, arrived_at, ts, value,
     {", ".join(f"levels[{at}] AS {name}" for at, name in enumerate(TOPIC_LEVELS, start=3))}
-FROM ({JUDGED_MESSAGES}) WHERE reason IS NULL"""
+FROM ({CHECKED_MESSAGES}) WHERE reason IS NULL"""
 
 DELIVERY_DELAYS = f"""
 SELECT arrived_at::DATE AS arrival_date, count(*) AS n_messages,
@@ -107,8 +107,9 @@ RETAINED_MESSAGES = f"""
 WITH stored AS (
     SELECT arrived_at, unnest(['metrics.raw.stream', route]) AS store,
         unnest([7, if(reason IS NULL, 45, 30)]) AS kept_days
-    FROM ({JUDGED_MESSAGES}))
+    FROM ({CHECKED_MESSAGES}))
 SELECT store, arrived_at::DATE AS arrival_date,
-    count(*) FILTER (arrived_at + to_days(kept_days) >= TIMESTAMP '{RETENTION_RUN:%F %T}') AS n_kept,
+    count(*) FILTER (arrived_at + to_days(kept_days) >= TIMESTAMP '{RETENTION_RUN:%F %T}')
+        AS n_kept,
     count(*) - n_kept AS n_expired
 FROM stored GROUP BY store, arrival_date"""

@@ -64,4 +64,5 @@ def json_object(text: str) -> str:
 def usable_field(document: str, name: str) -> str:
     """A top-level field as text, unless it is absent, null, zero, false or empty."""
     return f"""(CASE WHEN ({document} -> '$.{name}')::VARCHAR
-        NOT IN ('null', '""', '0', '0.0', 'false', '[]', '{{}}') THEN {document} ->> '$.{name}' END)"""
+        NOT IN ('null', '""', '0', '0.0', 'false', '[]', '{{}}')
+        THEN {document} ->> '$.{name}' END)"""

@@ -9,7 +9,6 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joulecast.functions.json_values import as_object, as_text
 from joulecast.functions.times import utc_date
 from joulecast.functions.topics import CLEAN_TOPIC, DEAD_LETTER_TOPIC, RAW_STREAM_TOPIC
 from joulecast.models.power_trees import fit_baseline
@@ -88,13 +87,15 @@ def bridge_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = Topic(f"{root}/broker", RAW_STREAM_TOPIC)
     for messages in _arriving(spark, data_dir, "broker_messages"):
         bridge_stream(messages, topic, run)
-    fields = F.col("fields")
+    envelope = [
+        F.variant_get("body", f"$.{path}", "string").alias(path.replace(".", "_"))
+        for path in ("provenance.topic", "raw_payload", "ts", "ingest_version")
+    ]
     return consumed(spark, topic).select(
         header("message_id").cast("long").alias("message_id"),
         "message_key",
         "message_value",
-        as_text(as_object(fields["provenance"])["topic"]).alias("provenance_topic"),
-        *[as_text(fields[name]).alias(name) for name in ("raw_payload", "ts", "ingest_version")],
+        *envelope,
         "n_fields",
     )
 

@@ -3,11 +3,11 @@
 from joulecast.queries.events_sql import TYPED_EVENTS
 from joulecast.queries.gold_sql import GOLD_WINDOWS
 from joulecast.queries.messages_sql import (
+    CHECKED_MESSAGES,
     CLEAN_MESSAGES,
     CURRENT_DEVICES,
     DECODED_MESSAGES,
     DEVICE_NAME,
-    JUDGED_MESSAGES,
     PUBLISHED_METRICS,
 )
 from joulecast.queries.nodes_sql import CURRENT_NODES
@@ -29,7 +29,7 @@ FROM ({DECODED_MESSAGES}) WHERE topic = 'ecc/metrics' OR topic LIKE 'ecc/metrics
 ROUTED_MESSAGES = f"""
 SELECT message_id, route, reason, source_type, site, node_id, subsystem, metric,
     clean.ts, clean.value
-FROM ({JUDGED_MESSAGES}) LEFT JOIN ({CLEAN_MESSAGES}) clean USING (message_id)"""
+FROM ({CHECKED_MESSAGES}) LEFT JOIN ({CLEAN_MESSAGES}) clean USING (message_id)"""
 
 RECONCILED_TOPICS = f"""
 WITH sent AS (

@@ -21,6 +21,21 @@ from joulecast.sources.files import locate
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+# No result depends on these settings. The last four trim the fixed cost of jobs that consist of
+# many short steps, and of tables that have many small date partitions.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+}
+_DELTA_SETTINGS = {
+    "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+    "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+}
+
 Result = TypeVar("Result")
 
 _choosing_folder = threading.Lock()
@@ -28,24 +43,8 @@ _choosing_folder = threading.Lock()
 
 def build_session(app_name: str, delta: bool = False) -> SparkSession:
     """Start a session for a command-line job; master and sizing come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={
-            "spark.sql.session.timeZone": "UTC",
-            "spark.ui.enabled": "false",
-            # Recording the Python call site of every column triples the time to build a plan.
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-        }
-    )
-    if delta:
-        builder = builder.config(
-            map={
-                "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
-                "spark.sql.catalog.spark_catalog": (
-                    "org.apache.spark.sql.delta.catalog.DeltaCatalog"
-                ),
-            }
-        )
-    return builder.getOrCreate()
+    settings = SESSION_SETTINGS | _DELTA_SETTINGS if delta else SESSION_SETTINGS
+    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -110,7 +109,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the size of ``df``, judged by its files, is within the session's broadcast limit."""
+    """Whether the size of ``df``, estimated from its files, is within the broadcast limit."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from joulecast.operators.rows import null_non_finite
-from joulecast.schemas import CATALOG_ENTRY, LINK_EVENT
+from joulecast.schemas import CATALOG_ENTRY, LINK_EVENT, record
 from joulecast.sources.files import path_below
 from joulecast.sources.lines import whole_file_name
 
@@ -21,6 +23,17 @@ _WHOLE_VALUES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# How namespace files spell the catalog's columns. They list each node once, without a number.
+CAMEL_CASE_CATALOG = {
+    "node_id": "NodeID",
+    "source_type": "SourceType",
+    "site": "Site",
+    "country": "Country",
+    "region": "Region",
+    "geo_location": "geoLocation",
+    "energy_context": "energyContext",
+}
+
 
 def read_link_events(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Transfer events from the JSON-lines files in a folder tree or matching a glob.
@@ -55,9 +68,16 @@ def store_report(report: DataFrame, path: str) -> DataFrame:
     return read_ndjson(report.sparkSession, path, report.schema)
 
 
-def read_node_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """Catalog entries from files that each hold one JSON array, indented or not."""
-    return spark.read.json(path, CATALOG_ENTRY, multiLine=True, mode="FAILFAST")
+def read_node_catalog(
+    spark: SparkSession, path: str, spelling: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Catalog entries from files that each hold one JSON array, indented or not.
+
+    ``spelling`` gives the files' own names for columns, such as ``CAMEL_CASE_CATALOG``.
+    """
+    own_names = spelling or {}
+    schema = record(**{own_names.get(f.name, f.name): f.dataType for f in CATALOG_ENTRY})
+    return spark.read.json(path, schema, multiLine=True, mode="FAILFAST").toDF(*CATALOG_ENTRY.names)
 
 
 def write_node_catalog(catalog: DataFrame, path: str, entries_per_file: int = 5000) -> None:

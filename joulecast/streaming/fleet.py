@@ -75,11 +75,16 @@ def maintain_metric_windows(
         windows = PartitionedTable(spark, windows_path, METRIC_WINDOW)
         touched = batch.select(key).distinct()
         earlier = seen.read(seen.partitions_of(batch)).join(touched, key, "left_semi")
-        statistics = [F.count("*").alias("n_values")]
-        statistics += [how("value").alias(f"{how.__name__}_value") for how in (F.avg, F.min, F.max)]
+        values = earlier.unionByName(batch).distinct()
+        recomputed = values.groupBy(key).agg(
+            F.count("*").alias("n_values"),
+            F.avg("value").alias("avg_value"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
         with scratch_folder(spark) as scratch:
-            values = earlier.unionByName(batch).distinct()
-            changes = materialize(values.groupBy(key).agg(*statistics), scratch)
-            concurrently(spark, [partial(windows.upsert, changes, key), partial(seen.append, batch)])
+            changes = materialize(recomputed, scratch)
+            writes = [partial(windows.upsert, changes, key), partial(seen.append, batch)]
+            concurrently(spark, writes)
 
     run.execute(messages.sparkSession, metric_windows=for_each_batch(readings, update))

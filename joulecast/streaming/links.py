@@ -68,7 +68,7 @@ def is_on_time(lateness_s: int) -> Column:
 def closed_windows(transfers: DataFrame, window: str, lateness_s: int) -> DataFrame:
     """Each link window of a stream's on-time transfers, once, when the watermark passes it.
 
-    Lateness is judged by each row's own arrival, so for rows in arrival order the watermark drops
+    Lateness comes from each row's own arrival, so for rows in arrival order the watermark drops
     nothing and batch boundaries do not matter. Redeliveries are removed by a first aggregation
     rather than ``dropDuplicates``, because it picks the same row every time and merges copies
     before the shuffle. Both aggregations forget a window when it closes.

@@ -63,7 +63,8 @@ def route_stream(
         write_batch(clean_messages(routed), clean_path, batch_id)
         write_batch(dead_letters(routed), dead_path, batch_id)
 
-    only_if_dead = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("topic", "payload")}
+    is_dead = F.isnotnull("reason")
+    only_if_dead = {name: F.when(is_dead, F.col(name)) for name in ("topic", "payload")}
     routed = route_messages(messages, root).withColumns(only_if_dead)
     run.execute(messages.sparkSession, route=for_each_batch(routed, land))
 

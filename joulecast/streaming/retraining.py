@@ -127,7 +127,7 @@ def _predict(rows: DataFrame, contenders: DataFrame, models: DataFrame) -> DataF
     return modelled.withColumn("y_hat", _one_step_forecast())
 
 
-def judge(trials: DataFrame, version: int, settings: RetrainSettings) -> DataFrame:
+def choose_champions(trials: DataFrame, version: int, settings: RetrainSettings) -> DataFrame:
     """Mark each target's next champion among the holder and the challengers of ``version``."""
     is_holder, error = F.col("version") < version, F.col("rmse")
     handicapped = F.when(is_holder, error * (1 - settings.min_gain)).otherwise(error)
@@ -158,7 +158,7 @@ def retrain_and_forecast(
         session = batch.sparkSession
         entrants = _champions_before(session, output, batch_id)
         entrants += [(target, name, batch_id) for target in TARGETS for name in CHALLENGERS]
-        contenders = small_table(session, entrants, "target string, model_type string, version long")
+        contenders = small_table(session, entrants, TRIAL[: len(_CONTENDER)])
         with scratch_folder(session) as scratch:
             history = materialize(_recent_history(batch, windows_path, settings), scratch)
             write_batch(_fit_challengers(history, settings), f"{output}/models", batch_id)
@@ -183,7 +183,7 @@ def retrain_and_forecast(
             tested = predictions.where(in_split("test")).groupBy(_CONTENDER)
             errors = tested.agg(F.count("*").alias("n_test"), rmse().alias("rmse"))
             trials = contenders.join(errors, _CONTENDER, "left").fillna(0, ["n_test"])
-            write_batch(judge(trials, batch_id, settings), f"{output}/trials", batch_id)
+            write_batch(choose_champions(trials, batch_id, settings), f"{output}/trials", batch_id)
 
     windows = follow_table(spark, windows_path, CLOSED_WINDOW).select(WINDOW_START)
     run.execute(spark, retrain=windows.writeStream.foreachBatch(handle))

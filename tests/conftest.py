@@ -6,19 +6,22 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from joulecast.session import SESSION_SETTINGS
+
+QUICK_START_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session in a zone that changes its clocks during the sample period."""
-    settings = {
-        "spark.ui.enabled": "false",
+    settings = SESSION_SETTINGS | {
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.extraJavaOptions": QUICK_START_JVM,
+        "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = SparkSession.builder.master("local[4,2]").config(map=settings).getOrCreate()

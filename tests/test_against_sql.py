@@ -1,5 +1,7 @@
 """Every analysis whose result SQL can state, against that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from joulecast.queries import (
@@ -100,10 +102,20 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir):
+    """The selected analyses, run a few at a time: small jobs spend most of their time waiting."""
+    selected = [item for item in request.session.items if "runs" in item.fixturenames]
+    analyses = [item.callspec.params["case"][0] for item in selected]
+    pool = ThreadPoolExecutor(3)
+    yield {analysis: pool.submit(analysis, spark, data_dir) for analysis in analyses}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("case", CASES, ids=lambda case: case[0].__name__)
-def test_result_matches_sql(spark, data_dir, case):
+def test_result_matches_sql(runs, data_dir, case):
     analysis, sql, *unstated = case
-    assert_matches_sql(analysis(spark, data_dir), sql, data_dir, unstated)
+    assert_matches_sql(runs[analysis].result(), sql, data_dir, unstated)
 
 
 def paired_groups(result, sql, data_dir, keys):
@@ -117,7 +129,8 @@ def paired_groups(result, sql, data_dir, keys):
 
 
 def test_link_quantiles_are_observed_values_near_their_rank(spark, data_dir):
-    result, keys = energy.link_quality_quantiles(spark, data_dir), ["src_node", "dst_node", "measure"]
+    result = energy.link_quality_quantiles(spark, data_dir)
+    keys = ["src_node", "dst_node", "measure"]
     for row, exact in paired_groups(result, energy_sql.LINK_QUALITY_VALUES, data_dir, keys):
         for name, share in {"p50": 0.5, "p95": 0.95, "p99": 0.99}.items():
             assert_near_rank(row[name], share, exact["sorted_values"])

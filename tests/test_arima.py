@@ -128,13 +128,14 @@ def test_seasonal_model_continues_a_daily_cycle_and_short_links_get_their_mean(s
     rows = [("a", "b", at(60 * hour), 1, energy, 1.0) for hour, energy in enumerate(noisy)]
     rows += [("c", "d", at(0), 1, 6.0, 1.0), ("c", "d", at(125), 1, 3.0, 1.0)]
     rows += [("e", "f", at(0), 1, None, 1.0)]
+    rows += [("g", "h", at(60 * hour), 1, 2.0, 1.0) for hour in range(12)]
     result = records(forecast_next_day(small_table(spark, rows, LINK_SERIES)).orderBy("step"))
     seasonal = [row for row in result if row["src_node"] == "a"]
     assert [row["energy_Wh_hat"] for row in seasonal] == pytest.approx(cycle[-24:], abs=1)
     assert seasonal[0]["hour_ts"] == at(60 * 24 * 14)
     assert seasonal[0]["holdout_rmse"] < seasonal[0]["naive_rmse"]
     others = [(row["model"], row["energy_Wh_hat"]) for row in result if row["src_node"] != "a"]
-    assert others == [("mean", 3.0)] * 24
+    assert sorted(others) == [("mean", 3.0)] * 24 + [("plain", 2.0)] * 24
 
 
 def test_sample_links_are_fitted_wherever_a_line_can_be(spark, data_dir):

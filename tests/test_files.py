@@ -2,19 +2,22 @@
 
 import json
 import math
+import random
 from datetime import UTC, datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyarrow import parquet
 from pyspark.errors import PythonException
 
 from joulecast.operators.power import hourly_features, power_file_reports, power_series
-from joulecast.plans.ingest import ingest_csv_tree, read_clean_file, read_clean_tree
+from joulecast.plans.ingest import ingest_csv_tree, read_clean_file, read_clean_tree, read_csv_tree
 from joulecast.plans.publish import publish_csv, publish_metrics, publish_ndjson
 from joulecast.queries.messages import consumed
 from joulecast.schemas import CATALOG_ENTRY, NODE_METRIC
 from joulecast.sources.broker import Topic, header
 from joulecast.sources.json_files import (
+    CAMEL_CASE_CATALOG,
     read_ndjson,
     read_node_catalog,
     write_ndjson,
@@ -89,8 +92,27 @@ def test_each_csv_file_keeps_its_own_header_types_and_time(spark, tmp_path):
     ]
     typed = read_clean_file(spark, clean, "deep/er/two.csv")
     assert records(typed) == [{"sampled": at(0), "power": 5, "target": None, "n": 1, "n.1": "x"}]
-    in_file_order = records(read_clean_file(spark, clean, "hall a/one.csv").coalesce(1))
-    assert sorted(row["pwr"] for row in in_file_order) == [1.0, 2.5]
+
+
+def test_a_tree_reads_as_one_table_by_column_name(spark, tmp_path):
+    files = {"a.csv": ["w,Time,n", "1,x,7"], "b/c.csv": ["time,w", "y,2.5"]}
+    wide = read_csv_tree(spark, write_tree(tmp_path, files))
+    assert wide.dtypes[2:] == [
+        ("Time", "string"),
+        ("n", "bigint"),
+        ("time_", "string"),
+        ("w", "double"),
+    ]
+    assert tuples(wide) == [("a.csv", 2, "x", 7, None, 1.0), ("b/c.csv", 2, None, None, "y", 2.5)]
+
+
+def test_a_clean_file_is_stored_in_time_order(spark, tmp_path):
+    minutes = random.Random(0).sample(range(500), 500)
+    raw = write_tree(tmp_path / "raw", {"x.csv": ["time", *[str(at(m)) for m in minutes]]})
+    ingest_csv_tree(spark, raw, str(tmp_path / "clean"))
+    parts = sorted((tmp_path / "clean" / "rows" / "source_file=x.csv").glob("part-*"))
+    stored = [ts for part in parts for ts in parquet.ParquetFile(part).read()["ts"].to_pylist()]
+    assert stored == [at(minute) for minute in range(500)]
 
 
 def test_power_column_is_chosen_once_per_file(spark):
@@ -190,3 +212,11 @@ def test_catalog_files_are_indented_arrays_of_bounded_size(spark, tmp_path):
     assert sorted(len(json.loads(text)) for text in texts) == [1, 2, 2]
     assert all(text.startswith("[\n  {\n") for text in texts)
     assert tuples(read_node_catalog(spark, str(tmp_path))) == tuples(catalog)
+
+
+def test_catalog_files_may_spell_their_fields_otherwise(spark, tmp_path):
+    node = {"NodeID": "n", "Site": "s", "SiteCode": "x", "energyContext": {"renewableShare": 0.5}}
+    (tmp_path / "nodes.json").write_text(json.dumps([node], indent=2))
+    catalog = read_node_catalog(spark, str(tmp_path), CAMEL_CASE_CATALOG)
+    assert catalog.schema == CATALOG_ENTRY
+    assert tuples(catalog, "node_id", "site", "energy_context.renewableShare") == [("n", "s", 0.5)]

@@ -113,9 +113,8 @@ def test_only_plain_decimals_are_numbers(spark):
 
 
 def test_decimals_become_json_without_losing_digits(spark):
-    spellings = ["".join(parts) for parts in product(
-        ["", "+", "-"], ["0", "00", "007", "10", "5.", ".5", "00.50", "9" * 30], ["", "e-3"]
-    )]
+    digits = ["0", "00", "007", "10", "5.", ".5", "00.50", "9" * 30]
+    spellings = ["".join(parts) for parts in product(["", "+", "-"], digits, ["", "e-3"])]
     respelled = evaluate(spark, text.decimal_as_json, spellings)
     parsed = [json.loads(number, parse_float=Decimal) for number in respelled]
     assert parsed == [Decimal(spelling) for spelling in spellings]

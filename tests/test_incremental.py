@@ -4,6 +4,7 @@ import random
 from datetime import UTC, timedelta
 
 import pytest
+from pyspark import TaskContext
 
 from joulecast.operators.events import clean_events
 from joulecast.operators.features import causal_features
@@ -12,7 +13,7 @@ from joulecast.plans import gold as gold_jobs
 from joulecast.plans.features import refresh_causal_features
 from joulecast.plans.gold import build_gold, merge_delivery, read_gold
 from joulecast.plans.retention import archive_messages, expire_messages, message_store
-from joulecast.schemas import DEVICE_MESSAGE
+from joulecast.schemas import DEVICE_MESSAGE, LANDED_LINK_EVENT
 from joulecast.sources.tables import small_table
 from tests.building import START, at, event, events, stored_files
 from tests.comparing import assert_rows, tuples
@@ -76,6 +77,26 @@ def test_a_merge_that_stops_before_its_ledger_entry_can_be_rerun(spark, merge, m
         assert_rows(merge(*delivery), rebuilt(spark, seen))
 
 
+def test_a_merge_survives_tasks_that_die_halfway(spark, merge, tmp_path):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a made-up lost executor")
+
+    first, second = [event("x", 7), event("y", 8)], [event("x", 1), event("z", DAY)]
+    merge(*first)
+    flaky = events(spark, *second).mapInArrow(die_on_first_attempt, LANDED_LINK_EVENT)
+    merge_delivery(flaky, str(tmp_path / "gold"), str(tmp_path / "ledger"))
+    assert_rows(merge(), rebuilt(spark, first + second))
+
+
+def test_lost_gold_is_rebuilt_from_its_ledger(spark, merge, tmp_path):
+    merge(event("x", 7), event("y", DAY))
+    merged = merge(event("x", 1))
+    merge_delivery(events(spark), str(tmp_path / "again"), str(tmp_path / "ledger"))
+    assert_rows(tuples(read_gold(spark, str(tmp_path / "again")).drop("ingested_at_ts")), merged)
+
+
 def test_gold_without_a_ledger_is_not_merged_into(spark, merge, tmp_path):
     build_gold(events(spark, event("x")), str(tmp_path / "gold"))
     with pytest.raises(FileNotFoundError, match="no ledger"):

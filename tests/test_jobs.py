@@ -28,6 +28,10 @@ PARAMETERS = {
 }
 
 
+def root_mean_square(errors):
+    return np.sqrt(np.mean(np.square(errors)))
+
+
 @pytest.fixture
 def run(spark, tmp_path):
     """Run a command line in which ``@name`` stands for a path in the test's folder."""
@@ -68,7 +72,7 @@ def test_unknown_parameters_are_refused():
 def test_stages_from_gold_to_summary(spark, run, event_files, tmp_path):
     run("build-gold --events @events/*.json --output @gold --partition-by date src_node")
     run("build-features --gold-table @gold --output @features --max-lag 2 --train 0.5 --val 0.25")
-    run("train-arima --feature-table @features --models @models --report @reports/arima --p 2 --q 0")
+    run("train-arima --feature-table @features --models @arima --report @reports/arima --p 2 --q 0")
     run("summarize --reports @reports --output @summary")
     assert read_gold(spark, str(tmp_path / "gold")).count() == 242
     summary = records(read_ndjson(spark, str(tmp_path / "summary")))
@@ -76,6 +80,11 @@ def test_stages_from_gold_to_summary(spark, run, event_files, tmp_path):
     assert all(row["smape"] < 0.05 for row in summary)
 
 
+def test_an_analysis_runs_by_name(spark, run, tiny_dir, tmp_path):
+    run(f"analyse --name nodes.tick_summary --data {tiny_dir} --output @ticks")
+    assert spark.read.parquet(str(tmp_path / "ticks")).count() > 0
+
+
 def test_a_summary_of_no_reports_is_empty(spark, tmp_path):
     assert summarize(spark, {"arima": str(tmp_path / "absent")}, str(tmp_path / "out")).count() == 0
 
@@ -108,7 +117,7 @@ def test_workflow_resumes_and_redoes_only_what_changed(spark, event_files, tmp_p
     assert all(row["rmse"] < row["mean_rmse"] / 2 for row in trees)
 
 
-def test_link_champion_beats_the_last_value_and_points_to_its_model(spark, run, event_files, tmp_path):
+def test_link_champion_is_the_best_stored_model(spark, run, event_files, tmp_path):
     run("merge-gold --events @events --output @gold --ledger @ledger")
     run("refresh-features --gold-table @gold --output @features --max-lag 3 --rolling 3")
     run("select-link-champion --feature-table @features --output @out --params @params")
@@ -120,18 +129,18 @@ def test_link_champion_beats_the_last_value_and_points_to_its_model(spark, run,
         shared = {(r["src_node"], r["window_start_ts"]) for r in own if r["model"] == "lstm"}
         own = [row for row in own if (row["src_node"], row["window_start_ts"]) in shared]
         errors = {
-            model: np.sqrt(np.mean([(r["y"] - r["y_hat"]) ** 2 for r in own if r["model"] == model]))
+            model: root_mean_square([r["y"] - r["y_hat"] for r in own if r["model"] == model])
             for model in ("arima", "trees", "lstm")
         }
         assert champion["model_type"] == min(errors, key=errors.get)
         assert champion["n_shared"] == len(shared) == 2 * (25 - 4)
         assert champion["rmse"] == pytest.approx(min(errors.values()))
-        assert champion["rmse"] < np.sqrt(np.mean([(r["y"] - r["last_value"]) ** 2 for r in own]))
+        assert champion["rmse"] < root_mean_square([r["y"] - r["last_value"] for r in own])
         assert stored_files(tmp_path / champion["model_path"])
 
 
 def test_power_champion_answers_requests_from_its_record_alone(spark, run, tmp_path):
-    exports = {"a.csv": power_export(200), "b/c.csv": power_export(200, 2, "pwr"), "d.csv": ["time"]}
+    exports = {"a.csv": power_export(200), "b.csv": power_export(200, 2, "pwr"), "c.csv": ["time"]}
     settings = overridden(WorkflowSettings(), PARAMETERS)
     raw, output = write_tree(tmp_path / "raw", exports), str(tmp_path / "out")
     small = [settings.trees, settings.lstm, settings.trees]
@@ -147,7 +156,8 @@ def test_power_champion_answers_requests_from_its_record_alone(spark, run, tmp_p
     table(spark, SCORING_REQUEST, rows).write.parquet(str(tmp_path / "requests"))
     champion = read_champion(spark, f"{output}/models/champion", POWER_TARGET)
     assert champion.model_type == winner["model"]
-    for family, errors in (("trees", [None, "missing_features"]), ("lstm", ["missing_window", None])):
+    expected = {"trees": [None, "missing_features"], "lstm": ["missing_window", None]}
+    for family, errors in expected.items():
         record = Champion(POWER_TARGET, family, f"{output}/models/{family}")
         (tmp_path / "champion").write_text(json.dumps(record._asdict()))
         run("score-requests --requests @requests --champion @champion --output @answers")

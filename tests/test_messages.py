@@ -73,7 +73,11 @@ def test_the_first_fault_names_the_reason(spark):
         '{"value":1,"ts":1735689660000.0}': "bad_time",
         '{"value":1,"ts":1735689660}': "bad_time",
     }
-    clean = ['{"value":0}', '{"value":2.3e-7,"ts":1735689660000}', '{"value":-1.5,"ts":"2025-01-02"}']
+    clean = [
+        '{"value":0}',
+        '{"value":2.3e-7,"ts":1735689660000}',
+        '{"value":-1.5,"ts":"2025-01-02"}',
+    ]
     routed = route_messages(messages(spark, [*cases, *clean]))
     assert [row[1:] for row in tuples(routed, "message_id", "reason", "ts", "value", "site")] == [
         *[(reason, None, None, None) for reason in cases.values()],

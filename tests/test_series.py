@@ -82,7 +82,8 @@ def test_scalers_come_from_train_rows_and_never_divide_by_zero(spark):
 
 @pytest.fixture
 def gold(spark):
-    return link_window_features(clean_events(events(spark, *[event(str(n), 5 * n) for n in range(3)])))
+    one_per_window = events(spark, *[event(str(n), 5 * n) for n in range(3)])
+    return link_window_features(clean_events(one_per_window))
 
 
 def test_kpi_matches_multiply_rows_before_the_split(spark, gold):
@@ -157,6 +158,7 @@ def test_models_are_compared_only_where_all_predict(spark):
 
 
 def test_missing_errors_never_win_and_ties_go_by_name(spark):
-    rows = [("t", "a", None), ("t", "b", math.nan), ("t", "d", 1.0), ("t", "c", 1.0), ("u", "a", None)]
+    rows = [("t", "a", None), ("t", "b", math.nan), ("t", "d", 1.0), ("t", "c", 1.0)]
+    rows.append(("u", "a", None))
     marked = mark_champion(small_table(spark, rows, "target string, model string, rmse double"))
     assert [row["model"] for row in records(marked.where(F.col("is_champion")))] == ["c"]

@@ -1,6 +1,7 @@
 """Streams with late rows, unusual batch boundaries, restarts and replayed batches."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from joulecast.functions.errors import rmse
 from joulecast.operators.power import POWER_SERIES
@@ -15,7 +16,7 @@ from joulecast.streaming.retraining import (
     LIVE_FORECAST,
     TRIAL,
     RetrainSettings,
-    judge,
+    choose_champions,
     retrain_and_forecast,
 )
 from joulecast.streaming.running import StreamRun
@@ -66,6 +67,22 @@ def test_replay_lands_every_row_once_and_in_order(spark, rig):
     assert 0 < len(landed[0]) < len(landed[1]) < len(landed[2]) == 100
 
 
+def test_a_continuous_run_ends_all_its_streams_when_one_fails(spark, rig):
+    def land_more_then_fail(_, batch_id):
+        if batch_id:
+            raise RuntimeError("the sink is full")
+        rig.land(spark.range(1))
+
+    stream = rig.land(spark.range(1))
+    with pytest.raises(StreamingQueryException, match="the sink is full"):
+        StreamRun(rig.path("checkpoints"), every="100 milliseconds").execute(
+            spark,
+            healthy=stream.writeStream.format("noop"),
+            failing=stream.writeStream.foreachBatch(land_more_then_fail),
+        )
+    assert not spark.streams.active
+
+
 def test_a_replayed_batch_is_routed_once(spark, rig):
     # The second payload is made-up damaged bytes.
     stream = rig.land(messages(spark, [reading(0, 1), b"\xff"]))
@@ -179,8 +196,8 @@ def test_a_champion_only_yields_to_a_clear_and_well_tested_gain(spark):
     rows = []
     for target, n_test, error in (("clear", 50, 0.9), ("slight", 50, 0.999), ("untested", 5, 0.1)):
         rows += [(target, "holder", 1, n_test, 1.0), (target, "challenger", 4, n_test, error)]
-    judged = judge(small_table(spark, rows, TRIAL), 4, RetrainSettings())
-    assert tuples(judged.where("is_champion"), "target", "model_type") == [
+    decided = choose_champions(small_table(spark, rows, TRIAL), 4, RetrainSettings())
+    assert tuples(decided.where("is_champion"), "target", "model_type") == [
         ("clear", "challenger"),
         ("slight", "holder"),
         ("untested", "holder"),

@@ -60,7 +60,8 @@ def test_only_train_rows_shape_the_trees_whatever_their_partitioning(features, e
     again = LinkEnsemble.fit(
         features.withColumn(ENERGY, spoiled).repartition(7), ENERGY, input_names(), SMALL
     )
-    assert_rows(tuples(again.predictions(features)), tuples(ensembles[ENERGY].predictions(features)))
+    expected = tuples(ensembles[ENERGY].predictions(features))
+    assert_rows(tuples(again.predictions(features)), expected)
 
 
 def test_too_few_rows_give_no_ensemble_and_no_forecasts(spark, tmp_path):
@@ -126,7 +127,8 @@ def test_node_utilisation_is_forecast_from_earlier_known_windows(spark, tmp_path
     metrics = small_table(spark, rows, LINK_SERIES).withColumnsRenamed(
         {"src_node": "node_id", ENERGY: "utilisation"}
     )
-    forecasts = tuples(forecast_utilisation(metrics, str(tmp_path), SMALL), "last_value", "y", "y_hat")
+    predicted = forecast_utilisation(metrics, str(tmp_path), SMALL)
+    forecasts = tuples(predicted, "last_value", "y", "y_hat")
     assert len(forecasts) == 16
     assert {row[:2] for row in forecasts} == {(10, 50), (50, 90), (90, 10)}
     assert all(abs(y - y_hat) < 10 for _, y, y_hat in forecasts)
