@@ -11,6 +11,7 @@ from joulecast.operators.series import select_split
 from joulecast.settings import TreeSettings
 
 BASELINE_TREES = TreeSettings(n_trees=24, max_depth=4, learning_rate=0.15)
+HOUR_PREDICTION = "source_file string, hour_ts timestamp, n_imputed int, y double, y_hat double"
 
 _REQUEST_NAMES = {column: POWER_COLUMNS[column].name for column in LOAD_COLUMNS}
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from joulecast.functions.errors import ERROR_MEASURES
 from joulecast.schemas import TEXT, record
+from joulecast.sources.files import exists
 from joulecast.sources.json_files import read_ndjson, write_ndjson
 
 
@@ -34,8 +35,8 @@ def register_champions(comparison: DataFrame, path: str, model_path: Column) ->
 
 def read_champion(spark: SparkSession, path: str, target: str) -> Champion:
     """The champion that is registered for a target."""
-    records = read_ndjson(spark, path, record(**dict.fromkeys(Champion._fields, TEXT)))
-    found = records.where(F.col("target") == target).first()
-    if found is None:
-        raise LookupError(f"No champion for {target!r} is registered at {path}.")
-    return Champion(*found)
+    if exists(spark, path):
+        records = read_ndjson(spark, path, record(**dict.fromkeys(Champion._fields, TEXT)))
+        if found := records.where(F.col("target") == target).first():
+            return Champion(*found)
+    raise LookupError(f"No champion for {target!r} is registered at {path}.")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from joulecast.models.power_lstm import SequenceModel, fit_sequence_model
 from joulecast.models.power_trees import (
+    HOUR_PREDICTION,
     REQUEST_FEATURES,
     fit_baseline,
     fit_power_trees,
@@ -30,7 +31,7 @@ from joulecast.queries.events import restored_files
 from joulecast.session import materialize, run_folder
 from joulecast.settings import LstmSettings, TreeSettings
 from joulecast.sources.json_files import store_report
-from joulecast.sources.tables import load, store
+from joulecast.sources.tables import empty_table, load, store
 
 
 def csv_tree_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +88,8 @@ def reloaded(spark: SparkSession, model: TabularModel) -> TabularModel:
 def power_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored baseline's prediction of every test hour: the score that others must beat."""
     features = power_lag_features(spark, data_dir)
+    if features.isEmpty():
+        return empty_table(spark, HOUR_PREDICTION)
     return predict_test_hours(reloaded(spark, fit_baseline(features)), features)
 
 

@@ -73,7 +73,8 @@ WITH required AS (
         unnest({_LOAD_NAMES} || [coalesce(power_column, 'target')]) AS own_name
     FROM ({CSV_HEADERS})),
 checked AS (
-    SELECT source_file, power_column, place, name, NOT list_contains(header, own_name) AS is_absent,
+    SELECT source_file, power_column, place, name,
+        list_contains(header, own_name) IS NOT TRUE AS is_absent,
         bool_or(NOT {is_decimal(cell("own_name"))}) AS is_mistyped,
         min({_number("own_name")}) < 0
             OR (name = 'cpu_usage_percent' AND max({_number("own_name")}) > 100) AS is_outside

@@ -14,7 +14,6 @@ from joulecast.functions.topics import CLEAN_TOPIC, DEAD_LETTER_TOPIC, RAW_STREA
 from joulecast.models.power_trees import fit_baseline
 from joulecast.operators.inbound import reconcile_topics
 from joulecast.operators.power import POWER_SERIES
-from joulecast.plans.gold import read_gold
 from joulecast.queries.gold import GOLD_TOTALS
 from joulecast.queries.messages import consumed, device_table_compaction, published_metrics
 from joulecast.queries.nodes import fleet
@@ -24,6 +23,7 @@ from joulecast.schemas import (
     DEAD_LETTER,
     DEVICE_CHANGE,
     DEVICE_MESSAGE,
+    GOLD,
     TOPIC_LEVELS,
 )
 from joulecast.session import materialize, run_folder
@@ -178,7 +178,7 @@ def stream_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     root, run = _new_run(spark)
     for events in _arriving(spark, data_dir, "link_events", deliveries=3):
         maintain_gold(events, f"{root}/gold", f"{root}/ledger", run)
-    return read_gold(spark, f"{root}/gold").select(*GOLD_TOTALS, "avg_throughput_mbps")
+    return read_or_empty(spark, f"{root}/gold", GOLD).select(*GOLD_TOTALS, "avg_throughput_mbps")
 
 
 def stream_retrain_champion(spark: SparkSession, data_dir: str) -> DataFrame:

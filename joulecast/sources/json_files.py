@@ -39,8 +39,8 @@ def read_link_events(spark: SparkSession, path: str, root: str | None = None) ->
     """Transfer events from the JSON-lines files in a folder tree or matching a glob.
 
     A mistyped field reads as null and a broken line as a row of nulls, so neither stops a job.
-    A line with an array of events gives a row for each. With ``root``, a first column
-    ``source_file`` holds each file's path relative to it.
+    A line with an array of events gives a row for each, and text after a line's first value is
+    ignored. With ``root``, a first column ``source_file`` holds each file's path relative to it.
     """
     events = spark.read.json(path, LINK_EVENT, recursiveFileLookup=True, **STRICT_JSON)
     if root is None:

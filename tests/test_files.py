@@ -8,7 +8,6 @@ from datetime import UTC, datetime
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyarrow import parquet
-from pyspark.errors import PythonException
 
 from joulecast.operators.power import hourly_features, power_file_reports, power_series
 from joulecast.plans.ingest import ingest_csv_tree, read_clean_file, read_clean_tree, read_csv_tree
@@ -54,7 +53,8 @@ def test_lines_survive_small_splits_and_continuation_files(spark, tmp_path, conf
     }
     given = lines(spark, files)
     write_files(given, str(tmp_path), lines_per_piece=400)
-    assert len(list((tmp_path / "a b").iterdir())) == 3
+    assert len(list(tmp_path.rglob("*long*"))) == 3
+    assert (tmp_path / "short.txt").read_text() == "\n padded \n\n"
     configure({"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 0})
     assert tuples(read_lines(spark, str(tmp_path))) == tuples(given)
 
@@ -65,10 +65,12 @@ def test_a_single_file_with_windows_line_ends(spark, tmp_path):
     assert tuples(read) == [("x.txt", 1, "a"), ("x.txt", 2, ""), ("x.txt", 3, "b")]
 
 
-def test_files_cannot_be_written_outside_their_root(spark, tmp_path):
-    with pytest.raises((PythonException, Py4JJavaError), match="relative path"):
-        write_files(lines(spark, {"../escaped.txt": ["x"]}), str(tmp_path / "root"))
-    assert not (tmp_path / "escaped.txt").exists()
+def test_awkward_names_stay_inside_their_root_and_read_back(spark, tmp_path):
+    names = ["../up", f"{tmp_path}/absolute", "_old/.x", "12:00 +1%", "a.gz", "a.from-line-7"]
+    given = lines(spark, dict.fromkeys(names, ["x"]))
+    write_files(given, str(tmp_path / "root"))
+    assert [path.name for path in tmp_path.iterdir()] == ["root"]
+    assert tuples(read_lines(spark, str(tmp_path / "root"))) == tuples(given)
 
 
 def test_each_csv_file_keeps_its_own_header_types_and_time(spark, tmp_path):
