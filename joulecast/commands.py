@@ -91,6 +91,12 @@ def merge_gold(
     gold.merge_delivery(read_link_events(spark, events), output, ledger, window)
 
 
+@command
+def compact_ledger(spark: SparkSession, ledger: str, output: str) -> None:
+    """Rewrite a gold table's ledger to a new path with few files and no displaced rows."""
+    gold.compact_ledger(spark, ledger, output)
+
+
 @command
 def roll_up_days(spark: SparkSession, gold_table: str, output: str) -> None:
     """Roll a gold table up to daily energy, volume and efficiency per link."""
@@ -190,9 +196,11 @@ def ingest_csv(spark: SparkSession, raw: str, clean: str) -> None:
 def publish_ndjson(
     spark: SparkSession, source: str, broker: str, report: str, topic: str = RAW_BATCH_TOPIC
 ) -> None:
-    """Publish JSON-lines records to kafka://host:port or to a folder."""
-    count = publish.publish_ndjson(spark, source, Topic(broker, topic), report)
-    print(f"{count} records went to {topic}. Files that stopped early are listed in {report}.")
+    """Publish JSON-lines records to kafka://host:port or to a folder.
+
+    The report lists the files that a bad line stopped.
+    """
+    publish.publish_ndjson(spark, source, Topic(broker, topic), report)
 
 
 @command
@@ -200,7 +208,7 @@ def publish_csv(
     spark: SparkSession, source: str, broker: str, topic: str = RAW_BATCH_TOPIC
 ) -> None:
     """Publish the rows of CSV files to kafka://host:port or to a folder."""
-    print(f"{publish.publish_csv(spark, source, Topic(broker, topic))} records went to {topic}.")
+    publish.publish_csv(spark, source, Topic(broker, topic))
 
 
 @command

@@ -3,12 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_RANK_ACCURACY = 4000
 _HLL_PRECISION = 14
 
 
 def percentiles(value: Column | str, **shares: float) -> list[Column]:
-    """One named aggregate per share, each an observed value within 0.01% of the exact rank."""
-    found = F.percentile_approx(value, list(shares.values()))
+    """One named aggregate per share, each an observed value within 0.025% of the exact rank."""
+    found = F.percentile_approx(value, list(shares.values()), _RANK_ACCURACY)
     return [found[index].alias(name) for index, name in enumerate(shares)]
 
 

@@ -21,7 +21,7 @@ VECTOR = "input_vector"
 
 # Every tree level is one pass over the rows. Tasks should be large enough to be worth starting
 # that often, and small enough to keep their binned rows in memory.
-_MIN_CELLS_PER_TASK = 2_000_000
+_MIN_CELLS_PER_TASK = 4_000_000
 _MAX_CELLS_PER_TASK = 64_000_000
 
 
@@ -55,7 +55,8 @@ def fit_boosted_trees(
     """Fit the stages that build ``VECTOR``, then an ensemble that predicts ``y_hat`` from it.
 
     MLlib samples rows by their place in a partition, so they are laid out by ``row_key`` and
-    checkpointed: a retried task then draws the same sample.
+    checkpointed: a retried task then draws the same sample. It samples columns per split, and
+    starts from one tree at full weight.
     """
     prepared = Pipeline(stages=list(preparation)).fit(train)
     vectors = prepared.transform(train)

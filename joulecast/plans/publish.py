@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,12 +29,15 @@ from joulecast.sources.json_files import read_ndjson, write_ndjson
 from joulecast.sources.lines import read_lines
 from joulecast.sources.tables import write_table
 
+log = logging.getLogger(__name__)
+
 ORIGIN_HEADERS = ("source_file", "line_no")
 
 
 def _publish_counted(messages: DataFrame, topic: Topic) -> int:
     sent = Observation()
     publish_records(messages.observe(sent, F.count("*").alias("records")), topic, ORIGIN_HEADERS)
+    log.info("Published %d records to %s.", sent.get["records"], topic.name)
     return sent.get["records"]
 
 

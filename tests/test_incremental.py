@@ -11,7 +11,7 @@ from joulecast.operators.features import causal_features
 from joulecast.operators.windows import link_series, link_window_features
 from joulecast.plans import gold as gold_jobs
 from joulecast.plans.features import refresh_causal_features
-from joulecast.plans.gold import build_gold, merge_delivery, read_gold
+from joulecast.plans.gold import build_gold, compact_ledger, merge_delivery, read_gold
 from joulecast.plans.retention import archive_messages, expire_messages, message_store
 from joulecast.schemas import DEVICE_MESSAGE, LANDED_LINK_EVENT
 from joulecast.sources.tables import small_table
@@ -90,10 +90,12 @@ def test_a_merge_survives_tasks_that_die_halfway(spark, merge, tmp_path):
     assert_rows(merge(), rebuilt(spark, first + second))
 
 
-def test_lost_gold_is_rebuilt_from_its_ledger(spark, merge, tmp_path):
+def test_lost_gold_is_rebuilt_from_its_compacted_ledger(spark, merge, tmp_path):
     merge(event("x", 7), event("y", DAY))
     merged = merge(event("x", 1))
-    merge_delivery(events(spark), str(tmp_path / "again"), str(tmp_path / "ledger"))
+    compact_ledger(spark, str(tmp_path / "ledger"), str(tmp_path / "compact"))
+    assert spark.read.parquet(str(tmp_path / "compact" / "*")).count() == 2
+    merge_delivery(events(spark, event("x", 7)), str(tmp_path / "again"), str(tmp_path / "compact"))
     assert_rows(tuples(read_gold(spark, str(tmp_path / "again")).drop("ingested_at_ts")), merged)
 
 
