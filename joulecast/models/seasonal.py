@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from joulecast.functions.arrays import array_rmse
 from joulecast.functions.numbers import at_least
 from joulecast.functions.times import HOUR_S, period_number
-from joulecast.models.arima import fitted, forecasts, order_terms
+from joulecast.models.arima import by_step, fitted, forecasts, order_terms
 from joulecast.operators.rows import repeat_rows, spread
 from joulecast.operators.series import timeline, values_in_order
 from joulecast.schemas import ENERGY_TARGET, LINK, WINDOW_START
@@ -70,7 +70,7 @@ def forecast_next_day(windows: DataFrame, order: ArimaOrder = DAILY_ORDER) -> Da
     last_day, day_before = F.slice(values, -day, day), F.slice(values, -2 * day, day)
     model = F.when(F.isnull("ahead"), "mean").when(is_seasonal, "seasonal").otherwise("plain")
     flat = F.array_repeat(at_least(F.col("mean"), 0.0), day)
-    hours = paths.select(
+    links = paths.select(
         *LINK,
         "last_hour_no",
         model.alias("model"),
@@ -78,13 +78,12 @@ def forecast_next_day(windows: DataFrame, order: ArimaOrder = DAILY_ORDER) -> Da
         array_rmse(last_day, "held_out").alias("holdout_rmse"),
         F.when(is_testable, array_rmse(last_day, day_before)).alias("naive_rmse"),
         F.coalesce("ahead", flat).alias("path"),
-    ).select("*", F.posexplode("path").alias("offset", "energy_Wh_hat"))
-    step = F.col("offset") + 1
-    return hours.select(
+    )
+    return by_step(links).select(
         *LINK,
-        step.alias("step"),
-        F.timestamp_seconds((F.col("last_hour_no") + step) * HOUR_S).alias("hour_ts"),
-        "energy_Wh_hat",
+        "step",
+        F.timestamp_seconds((F.col("last_hour_no") + F.col("step")) * HOUR_S).alias("hour_ts"),
+        F.col("y_hat").alias("energy_Wh_hat"),
         "model",
         "n_active_hours",
         "holdout_rmse",

@@ -23,6 +23,7 @@ from joulecast.operators.nodes import NODE_DEFAULTS, enrich_with_nodes
 from joulecast.operators.rows import evaluate_once, null_non_finite, previous_value, smallest_row
 from joulecast.operators.windows import WINDOW_S
 from joulecast.schemas import METRIC_SERIES, STANDARD_METRICS, WINDOW_START
+from joulecast.session import materialize
 
 # What a metric record means where it leaves a field out.
 RECORD_DEFAULTS = {"unit": "", "quality": "measured"}
@@ -127,7 +128,7 @@ def tick_summary(records: DataFrame, keys: Sequence[str] = ("source_type",)) ->
 
     There are few keys and any number of instants, so ticks are sorted an hour at a time.
     """
-    ticks = (
+    ticks = materialize(
         _timed(records)
         .groupBy(*keys, F.col("ts").alias("tick_ts"))
         .agg(F.count("*").alias("n_records"))

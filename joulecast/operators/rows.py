@@ -123,7 +123,7 @@ def previous_value(
     """Add the value of the unique column ``order`` that precedes each row's within its key.
 
     ``bucket`` must rise with ``order``. Each bucket is sorted on its own, and only the buckets'
-    last values meet per key.
+    last values meet per key. ``df`` is read twice.
     """
     rows = df.withColumns({"_key": F.struct(*keys), "_bucket": bucket})
     of_earlier_bucket = F.lag("_last").over(Window.partitionBy("_key").orderBy("_bucket"))

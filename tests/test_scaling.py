@@ -8,16 +8,19 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from joulecast.models.arima import forecast_ahead
+from joulecast.models.seasonal import forecast_next_day
 from joulecast.operators import csv_files
 from joulecast.operators.inbound import clean_messages, route_messages
 from joulecast.operators.nodes import current_nodes, enrich_with_nodes
 from joulecast.operators.rows import previous_value, repeat_rows, running_number
+from joulecast.operators.series import known_values
 from joulecast.queries import energy, events, features
 from joulecast.schemas import CATALOG_ENTRY
 from joulecast.session import materialize, scratch_folder, shared_folder
 from joulecast.sources.files import exists
 from joulecast.sources.tables import load
-from tests.building import table
+from tests.building import split_series, table
 from tests.comparing import tuples
 
 LIKE_A_CLUSTER = {
@@ -66,6 +69,13 @@ def test_a_payload_is_parsed_once_however_it_is_filtered(spark, tiny_dir):
     assert plan.count("parseJson") == 1 and "Exchange" not in plan
 
 
+def test_each_series_is_fitted_once(spark):
+    windows = split_series(spark, {"ab": [1, 2, 3]})
+    assert plan_of(forecast_ahead(known_values(windows), 12)).count("_fit_batch(") == 1
+    with_and_without_last_day = 2
+    assert plan_of(forecast_next_day(windows)).count("_fit_batch(") == with_and_without_last_day
+
+
 def test_a_hot_key_is_numbered_and_lagged_in_pieces(spark, configure):
     configure(LIKE_A_CLUSTER)
     rows, in_order = with_hot_key(spark), Window.partitionBy("key").orderBy("id")
