@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from joulecast.models.power_lstm import SequenceModel, fit_sequence_model
 from joulecast.models.power_trees import (
+    BASELINE_TREES,
     HOUR_PREDICTION,
     REQUEST_FEATURES,
     fit_baseline,
@@ -85,12 +86,14 @@ def reloaded(spark: SparkSession, model: TabularModel) -> TabularModel:
     return TabularModel.load(path)
 
 
-def power_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def power_baseline_forecast(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = BASELINE_TREES
+) -> DataFrame:
     """The stored baseline's prediction of every test hour: the score that others must beat."""
     features = power_lag_features(spark, data_dir)
     if features.isEmpty():
         return empty_table(spark, HOUR_PREDICTION)
-    return predict_test_hours(reloaded(spark, fit_baseline(features)), features)
+    return predict_test_hours(reloaded(spark, fit_baseline(features, settings)), features)
 
 
 def score_tabular_requests(

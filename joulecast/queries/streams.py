@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from joulecast.functions.times import utc_date
 from joulecast.functions.topics import CLEAN_TOPIC, DEAD_LETTER_TOPIC, RAW_STREAM_TOPIC
-from joulecast.models.power_trees import fit_baseline
+from joulecast.models.power_trees import BASELINE_TREES, fit_baseline
 from joulecast.operators.inbound import reconcile_topics
 from joulecast.operators.power import POWER_SERIES
 from joulecast.queries.gold import GOLD_TOTALS
@@ -27,6 +27,7 @@ from joulecast.schemas import (
     TOPIC_LEVELS,
 )
 from joulecast.session import materialize, run_folder
+from joulecast.settings import TreeSettings
 from joulecast.sources.broker import Topic, header
 from joulecast.sources.streams import follow_table, replay, replay_files, watch_folder
 from joulecast.sources.tables import load, read_or_empty, read_table
@@ -210,10 +211,12 @@ def stream_power_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_requests(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = BASELINE_TREES
+) -> DataFrame:
     """Every streamed request answered by the stored baseline model of host power."""
     root, run = _new_run(spark)
-    model = reloaded(spark, fit_baseline(power_lag_features(spark, data_dir)))
+    model = reloaded(spark, fit_baseline(power_lag_features(spark, data_dir), settings))
     for requests in _arriving(spark, data_dir, "scoring_requests"):
         answer_request_stream(requests, model, f"{root}/answers", run)
     return read_or_empty(spark, f"{root}/answers", ANSWER)

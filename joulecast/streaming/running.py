@@ -11,26 +11,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from joulecast.session import materialize, scratch_folder
+from joulecast.sources.files import as_uri
 from joulecast.sources.tables import PartitionedTable
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_S = 1
+_RENAMING_CHECKPOINTS = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 
 
 @contextmanager
-def _one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
-    """Use a partition per core for streams started here, unless the session chooses a number.
-
-    Adaptive execution cannot merge state partitions, so each one costs a commit per batch.
-    """
-    is_unset = spark.conf.get(_SHUFFLE_PARTITIONS, None) is None
-    if is_unset:
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+def _stream_defaults(spark: SparkSession, checkpoints: str) -> Iterator[None]:
+    """Settings for the streams started inside, where the session has not chosen its own."""
+    # Adaptive execution cannot merge state partitions, and each costs a commit per batch.
+    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if as_uri(spark, checkpoints).startswith("file:"):
+        # On a mounted folder the default manager starts several processes for every rename.
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _RENAMING_CHECKPOINTS
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        if is_unset:
-            spark.conf.unset(_SHUFFLE_PARTITIONS)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 @dataclass(frozen=True)
@@ -49,7 +54,7 @@ class StreamRun:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         started = []
         try:
-            with _one_state_store_per_core(spark):
+            with _stream_defaults(spark, self.checkpoints):
                 for name, writer in writers.items():
                     located = writer.option("checkpointLocation", f"{self.checkpoints}/{name}")
                     started.append(located.trigger(**trigger).start())

@@ -1,6 +1,7 @@
 """The Spark session and the sample data that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,8 +9,6 @@ from pyspark.sql import SparkSession
 
 from joulecast.session import SESSION_SETTINGS
 
-QUICK_START_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 pytest.register_assert_rewrite("tests.comparing")
 
 
@@ -19,12 +18,12 @@ def spark(tmp_path_factory):
     settings = SESSION_SETTINGS | {
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": QUICK_START_JVM,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = SparkSession.builder.master("local[4,2]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[6,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -63,3 +62,22 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="module")
+def started(request, start):
+    """The analyses that a module's selected tests need, begun by its ``start`` fixture.
+
+    They run a few at a time, because small Spark jobs spend most of their time waiting.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    analyses = [mark.kwargs["of"] for item in tests for mark in item.iter_markers("result")]
+    pool = ThreadPoolExecutor(4)
+    yield {analysis: pool.submit(start, analysis) for analysis in dict.fromkeys(analyses)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, started):
+    """What the analysis in the test's mark ``result(of=...)`` returned."""
+    return started[request.node.get_closest_marker("result").kwargs["of"]].result()

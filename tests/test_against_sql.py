@@ -1,7 +1,5 @@
 """Every analysis whose result SQL can state, against that SQL in DuckDB."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from joulecast.queries import (
@@ -103,19 +101,19 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, data_dir):
-    """The selected analyses, run a few at a time: small jobs spend most of their time waiting."""
-    selected = [item for item in request.session.items if "runs" in item.fixturenames]
-    analyses = [item.callspec.params["case"][0] for item in selected]
-    pool = ThreadPoolExecutor(3)
-    yield {analysis: pool.submit(analysis, spark, data_dir) for analysis in analyses}
-    pool.shutdown(cancel_futures=True)
+def start(spark, data_dir):
+    return lambda analysis: analysis(spark, data_dir)
 
 
-@pytest.mark.parametrize("case", CASES, ids=lambda case: case[0].__name__)
-def test_result_matches_sql(runs, data_dir, case):
-    analysis, sql, *unstated = case
-    assert_matches_sql(runs[analysis].result(), sql, data_dir, unstated)
+@pytest.mark.parametrize(
+    "sql, unstated",
+    [
+        pytest.param(sql, unstated, id=analysis.__name__, marks=pytest.mark.result(of=analysis))
+        for analysis, sql, *unstated in CASES
+    ],
+)
+def test_result_matches_sql(result, data_dir, sql, unstated):
+    assert_matches_sql(result, sql, data_dir, unstated)
 
 
 def paired_groups(result, sql, data_dir, keys):
