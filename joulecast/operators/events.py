@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from joulecast.functions.numbers import finite, sum_or_zero
@@ -13,6 +13,8 @@ from joulecast.operators.rows import ascending, evaluate_once, first_per_key
 from joulecast.schemas import CLEAN_EVENT, ENERGY_FIELDS, LINK, TRANSFER_MEASURES
 
 EVENT_ID = "exec_unit_id"
+KEPT = "kept"
+_FINAL_HEAT = -1
 
 # Of the rows that share an id, the earliest start wins, and all other values decide ties.
 PRECEDENCE = ("start_ts", *LINK, "end_ts", *TRANSFER_MEASURES, *ENERGY_FIELDS.values())
@@ -44,11 +46,9 @@ def drop_incomplete(events: DataFrame) -> DataFrame:
     return events.where("src_node IS NOT NULL AND dst_node IS NOT NULL AND start_ts IS NOT NULL")
 
 
-def dedup_events(
-    events: DataFrame, keys: Sequence[str] = (EVENT_ID,), then_by: Sequence[str] = ()
-) -> DataFrame:
+def dedup_events(events: DataFrame, keys: Sequence[str] = (EVENT_ID,)) -> DataFrame:
     """Keep one event per key, the same one whatever the input order. Null ids count as one id."""
-    order = [name for name in (*PRECEDENCE, *then_by) if name not in keys]
+    order = [name for name in PRECEDENCE if name not in keys]
     return first_per_key(events, keys, ascending(*order))
 
 
@@ -84,23 +84,22 @@ def clean_events(events: DataFrame, keys: Sequence[str] = (EVENT_ID,)) -> DataFr
 def event_outcomes(events: DataFrame) -> DataFrame:
     """Every raw row, typed, with the ``outcome`` of cleaning: 'kept' or why it is dropped.
 
-    Duplicates are found by subtracting the winners from all rows. That groups by whole rows, so
-    the losers of a much-used id never meet in one task.
+    An id's rows first compete within their input partition. Only the winners of these heats then
+    meet, so the losers of a much-used id are never brought together.
     """
-    typed = type_events(events)
-    placed = drop_incomplete(typed)
-    other_columns = [name for name in typed.columns if name not in CLEAN_EVENT.names]
-    winners = dedup_events(placed, then_by=other_columns)
-    verdict = (
-        F.when(F.col("src_node") == F.col("dst_node"), "self_link")
-        .when(F.col("duration_s") > 0, "kept")
-        .otherwise("bad_duration")
-    )
     no_link = F.isnull("src_node") | F.isnull("dst_node")
     fault = F.when(no_link, "missing_node").when(F.isnull("start_ts"), "bad_start_time")
-    unplaced = typed.withColumn("outcome", fault).where(F.isnotnull("outcome"))
-    duplicates = placed.exceptAll(winners).withColumn("outcome", F.lit("duplicate_id"))
-    return unplaced.unionByName(duplicates).unionByName(winners.withColumn("outcome", verdict))
+    in_heat = Window.partitionBy(EVENT_ID, "fault", "heat").orderBy(*ascending(*PRECEDENCE))
+    wins = F.row_number().over(in_heat) == 1
+    outcome = (
+        F.when(~wins | (F.col("heat") != _FINAL_HEAT), "duplicate_id")
+        .when(F.col("src_node") == F.col("dst_node"), "self_link")
+        .when(F.col("duration_s") > 0, KEPT)
+        .otherwise("bad_duration")
+    )
+    heats = type_events(events).withColumns({"fault": fault, "heat": F.spark_partition_id()})
+    final = heats.withColumn("heat", F.when(wins, _FINAL_HEAT).otherwise(F.col("heat")))
+    return final.withColumn("outcome", F.coalesce("fault", outcome)).drop("fault", "heat")
 
 
 def outcomes_by_sender(outcomes: DataFrame) -> DataFrame:
@@ -115,15 +114,18 @@ def shared_id_losses(events: DataFrame) -> DataFrame:
     per_link = distinct_events(events, keys=(EVENT_ID, *LINK))
     claim = F.struct(EVENT_ID, *LINK).alias("claim")
     upheld = dedup_events(per_link).select(claim, F.lit(True).alias("owns_id"))
-    transfers = keep_real_transfers(per_link).select(claim, *LINK, "energy_Wh")
-    lost = F.isnull("owns_id")
+    # Unlike a filter, a condition in the aggregates lets both sides of the join share one scan.
+    is_real = (F.col("src_node") != F.col("dst_node")) & (F.col("duration_s") > 0)
+    is_lost = is_real & F.isnull("owns_id")
     return (
-        transfers.join(upheld, "claim", "left")
+        per_link.select("*", claim)
+        .join(upheld, "claim", "left")
         .groupBy(*LINK)
         .agg(
-            F.count("owns_id").alias("n_by_id"),
-            F.count("*").alias("n_by_id_and_link"),
-            F.count_if(lost).alias("n_lost"),
-            sum_or_zero(F.when(lost, F.col("energy_Wh"))).alias("lost_energy_Wh"),
+            F.count_if(is_real & F.col("owns_id")).alias("n_by_id"),
+            F.count_if(is_real).alias("n_by_id_and_link"),
+            F.count_if(is_lost).alias("n_lost"),
+            sum_or_zero(F.when(is_lost, F.col("energy_Wh"))).alias("lost_energy_Wh"),
         )
+        .where(F.col("n_by_id_and_link") > 0)
     )

@@ -151,6 +151,12 @@ def route_messages(messages: DataFrame, root: str = METRIC_ROOT) -> DataFrame:
     )
 
 
+def without_clean_bytes(routed: DataFrame) -> DataFrame:
+    """Routed messages made small for storing: only dead letters keep their topic and payload."""
+    is_dead = F.isnotnull("reason")
+    return routed.withColumns({name: F.when(is_dead, F.col(name)) for name in ("topic", "payload")})
+
+
 def clean_messages(routed: DataFrame) -> DataFrame:
     """The typed metrics among routed messages."""
     return routed.where(F.isnull("reason")).select(CLEAN_MESSAGE.names)

@@ -91,7 +91,7 @@ def assign_node_ids(catalog: DataFrame) -> DataFrame:
     assigned_id = F.format_string(
         "%s-%s%02d", "site_code", type_abbreviation(F.col("source_type")), "type_no"
     )
-    numbered = running_number(entries, ["source_type"], "entry_no", "type_no")
+    numbered = running_number(entries, ["source_type"], ["entry_no"], "type_no")
     assigned = numbered.withColumn("assigned_id", assigned_id).drop("site_code")
     clashes = assigned.groupBy("assigned_id").agg((F.count("*") > 1).alias("is_clash"))
     return assigned.join(clashes, "assigned_id").select(*assigned.columns, "is_clash")

@@ -97,23 +97,28 @@ def look_up(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> Data
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
-def running_number(df: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
-    """Number each key's rows from 1 by a unique column, without sorting a key in one task.
+def running_number(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Number each key's rows from 1, nulls last, without sorting a key in one task.
 
     The rows are cut into ranges, numbered within them, and shifted by the sizes of the earlier
-    ranges. The cut is stored because range bounds come from a sample.
+    ranges. Even equal rows can be cut apart, by the partition that they come from. The cut is
+    stored because range bounds come from a sample.
     """
-    cut = df.repartitionByRange(*keys, order).withColumn("_range", F.spark_partition_id())
-    ranges = materialize(cut).withColumn("_key", F.struct(*keys))
-    up_to_here = F.sum("count").over(Window.partitionBy("_key").orderBy("_range"))
+    in_order = ascending(*keys, *order, "_origin")
+    cut = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*in_order)
+    ranges = materialize(cut.withColumn("_range", F.spark_partition_id()))
+    ranges = ranges.withColumn("_key", F.struct(*keys))
+    up_to_here = F.sum("_size").over(Window.partitionBy("_key").orderBy("_range"))
     shifts = (
         ranges.groupBy("_key", "_range")
-        .count()
-        .select("_key", "_range", (up_to_here - F.col("count")).alias("_shift"))
+        .agg(F.count("*").alias("_size"))
+        .select("_key", "_range", (up_to_here - F.col("_size")).alias("_shift"))
     )
-    within = F.row_number().over(Window.partitionBy("_key", "_range").orderBy(order))
+    within = F.row_number().over(Window.partitionBy("_key", "_range").orderBy(*in_order))
     return ranges.join(shifts, ["_key", "_range"]).select(
-        *df.columns, (F.col("_shift") + within).alias(name)
+        *map(named, df.columns), (F.col("_shift") + within).alias(name)
     )
 
 

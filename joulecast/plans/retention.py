@@ -12,9 +12,14 @@ from pyspark.sql.types import DateType
 
 from joulecast.functions.times import utc_date
 from joulecast.functions.topics import CLEAN_TOPIC, DEAD_LETTER_TOPIC, RAW_STREAM_TOPIC
-from joulecast.operators.inbound import clean_messages, dead_letters, route_messages
+from joulecast.operators.inbound import (
+    clean_messages,
+    dead_letters,
+    route_messages,
+    without_clean_bytes,
+)
 from joulecast.schemas import CLEAN_MESSAGE, DEAD_LETTER, DEVICE_MESSAGE, extended
-from joulecast.session import concurrently, materialize
+from joulecast.session import concurrently, materialize, scratch_folder
 from joulecast.sources.tables import PartitionedTable
 
 # How many days each store keeps a message after its arrival.
@@ -35,18 +40,20 @@ def message_store(spark: SparkSession, root: str, name: str) -> PartitionedTable
 
 def archive_messages(messages: DataFrame, root: str) -> None:
     """Add every message to the raw store, and to either the clean or the dead-letter store."""
-    spark, routed = messages.sparkSession, route_messages(messages)
-    contents = {
-        RAW_STREAM_TOPIC: messages,
-        CLEAN_TOPIC: clean_messages(routed),
-        DEAD_LETTER_TOPIC: dead_letters(routed),
-    }
-
-    def fill(name: str) -> None:
-        dated = contents[name].withColumn("arrival_date", utc_date("arrived_at"))
+    spark = messages.sparkSession
+
+    def fill(name: str, rows: DataFrame) -> None:
+        dated = rows.withColumn("arrival_date", utc_date("arrived_at"))
         message_store(spark, root, name).append(dated)
 
-    concurrently(spark, [partial(fill, name) for name in contents])
+    with scratch_folder(spark) as scratch:
+        routed = materialize(without_clean_bytes(route_messages(messages)), scratch)
+        contents = {
+            RAW_STREAM_TOPIC: messages,
+            CLEAN_TOPIC: clean_messages(routed),
+            DEAD_LETTER_TOPIC: dead_letters(routed),
+        }
+        concurrently(spark, [partial(fill, name, rows) for name, rows in contents.items()])
 
 
 def _expire(table: PartitionedTable, limit: datetime) -> DataFrame:

@@ -13,6 +13,8 @@ from joulecast.sources.files import exists, make_folder, move
 from joulecast.sources.json_files import STRICT_JSON
 from joulecast.sources.lines import write_files
 
+_MIN_ROWS_PER_FILE = 8000
+
 
 def watch_folder(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
@@ -38,13 +40,15 @@ def replay(
     spark = history.sparkSession
     position = F.col(order_by).cast("long")
     shares = [number / deliveries for number in range(1, deliveries + 1)]
-    ends = history.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
-    delivery = sum(((position > end).cast("int") for end in ends[:-1]), F.lit(0))
+    ends, n_rows = history.agg(F.percentile_approx(position, shares, 100), F.count("*")).first()
+    delivery = sum(((position > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
     numbered = history.withColumn("delivery", F.coalesce(delivery, F.lit(0)))
+    rows_per_core = n_rows // (deliveries * spark.sparkContext.defaultParallelism)
+    writer = numbered.write.option("maxRecordsPerFile", max(rows_per_core, _MIN_ROWS_PER_FILE))
 
     make_folder(spark, landing)
     with scratch_folder(spark, beside=landing) as scratch:
-        numbered.write.partitionBy("delivery").parquet(f"{scratch}/pending")
+        writer.partitionBy("delivery").parquet(f"{scratch}/pending")
         for number in range(deliveries):
             pending = f"{scratch}/pending/delivery={number}"
             if exists(spark, pending):

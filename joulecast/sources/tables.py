@@ -87,9 +87,9 @@ def write_table(
     writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).save(path)
 
 
-def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(df: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table with ``df`` and return what is now stored."""
-    write_table(df, path, partition_by)
+    write_table(df, path)
     return read_table(df.sparkSession, path, df.schema)
 
 

@@ -13,6 +13,7 @@ from joulecast.operators.inbound import (
     clean_messages,
     dead_letters,
     route_messages,
+    without_clean_bytes,
 )
 from joulecast.schemas import COUNT, INSTANT, NUMBER, TEXT, record
 from joulecast.sources.broker import Topic, header
@@ -63,9 +64,7 @@ def route_stream(
         write_batch(clean_messages(routed), clean_path, batch_id)
         write_batch(dead_letters(routed), dead_path, batch_id)
 
-    is_dead = F.isnotnull("reason")
-    only_if_dead = {name: F.when(is_dead, F.col(name)) for name in ("topic", "payload")}
-    routed = route_messages(messages, root).withColumns(only_if_dead)
+    routed = without_clean_bytes(route_messages(messages, root))
     run.execute(messages.sparkSession, route=for_each_batch(routed, land))
 
 

@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 
 from joulecast.models.arima import forecast_ahead
 from joulecast.models.seasonal import forecast_next_day
-from joulecast.operators import csv_files
+from joulecast.operators import csv_files, kpis
+from joulecast.operators.events import event_outcomes
 from joulecast.operators.inbound import clean_messages, route_messages
 from joulecast.operators.nodes import current_nodes, enrich_with_nodes
 from joulecast.operators.rows import previous_value, repeat_rows, running_number
 from joulecast.operators.series import known_values
 from joulecast.queries import energy, events, features
-from joulecast.schemas import CATALOG_ENTRY
+from joulecast.schemas import CATALOG_ENTRY, LANDED_LINK_EVENT
 from joulecast.session import materialize, scratch_folder, shared_folder
 from joulecast.sources.files import exists
 from joulecast.sources.tables import load
-from tests.building import split_series, table
+from tests.building import event, split_series, table
 from tests.comparing import tuples
 
 LIKE_A_CLUSTER = {
@@ -58,6 +59,11 @@ def test_series_operators_share_one_shuffle_after_the_aggregation(spark, tiny_di
         assert plan_of(analysis(spark, tiny_dir)).count("Exchange") == 3
 
 
+def test_both_deduplications_share_one_scan(spark, tiny_dir, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    assert plan_of(events.shared_id_loss_report(spark, tiny_dir)).count("FileScan") == 1
+
+
 def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
     plan = plan_of(energy.estimate_network_energy(spark, tiny_dir), "formatted")
     assert "EqualTo(subsystem,wifi)" in plan and "labels" not in plan
@@ -79,13 +85,31 @@ def test_each_series_is_fitted_once(spark):
 def test_a_hot_key_is_numbered_and_lagged_in_pieces(spark, configure):
     configure(LIKE_A_CLUSTER)
     rows, in_order = with_hot_key(spark), Window.partitionBy("key").orderBy("id")
-    numbered = running_number(rows, ["key"], "id", "n")
+    numbered = running_number(rows, ["key"], ["id"], "n")
     lagged = previous_value(rows, ["key"], "id", F.floor(F.col("id") / 100), "n")
     assert tuples(numbered) == tuples(rows.withColumn("n", F.row_number().over(in_order)))
     assert tuples(lagged) == tuples(rows.withColumn("n", F.lag("id").over(in_order)))
     assert largest_share(numbered) < 0.3 and largest_share(lagged) < 0.3
 
 
+def test_copies_of_one_event_are_not_brought_together(spark, configure):
+    configure(LIKE_A_CLUSTER)
+    one = table(spark, LANDED_LINK_EVENT, [event("x")])
+    outcomes = event_outcomes(repeat_rows(one, F.lit(3000), "copy").drop("copy").repartition(40))
+    assert tuples(outcomes.groupBy("outcome").count()) == [("duplicate_id", 2999), ("kept", 1)]
+    assert largest_share(outcomes.where("outcome != 'kept'")) < 0.3
+
+
+def test_copies_of_one_kpi_row_are_joined_in_chunks(spark, configure, monkeypatch):
+    configure(LIKE_A_CLUSTER)
+    monkeypatch.setattr(kpis, "MATCHES_PER_CHUNK", 50)
+    windows = split_series(spark, {"ab": [1]})
+    copies = repeat_rows(windows, F.lit(3000), "copy").select(kpis.SITE_WINDOW).repartition(40)
+    joined = kpis.join_kpis(kpis.count_kpi_matches(windows, copies), copies)
+    assert tuples(joined, "match_no") == [(number,) for number in range(3000)]
+    assert largest_share(joined) < 0.3
+
+
 def test_a_huge_file_is_joined_in_chunks(spark, configure, monkeypatch):
     configure(LIKE_A_CLUSTER)
     monkeypatch.setattr(csv_files, "LINES_PER_CHUNK", 50)
