@@ -44,7 +44,10 @@ def suits_lstm(train_windows: Column, test_windows: Column, seq_len: int) -> Col
 
 
 def eligible_series(stacked: DataFrame, seq_len: int = LstmSettings.seq_len) -> DataFrame:
-    """Per link and target, its values in each split and the model families that can take it."""
+    """Per link and target, its values in each split and the model families that can take it.
+
+    Trees learn from all links at once, so ``trees_ok`` holds for a target as a whole.
+    """
     n_train, n_test = F.col("n_train"), F.col("n_test")
     windows = [F.count_if(in_split(split)) for split in ("train", "test")]
     counts = materialize(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from joulecast.operators.rows import named
+from joulecast.operators.rows import escaped
 from joulecast.session import checkpointed
 from joulecast.settings import TreeSettings
 
@@ -32,10 +32,8 @@ def select_features(rows: DataFrame, target: str) -> list[str]:
 
 
 def fill_missing(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """The inputs as doubles, with 0 for null."""
-    return rows.withColumns(
-        {name: F.coalesce(named(name).cast("double"), F.lit(0.0)) for name in inputs}
-    )
+    """Set missing inputs to 0."""
+    return rows.fillna(dict.fromkeys(map(escaped, inputs), 0)) if inputs else rows
 
 
 def _task_count(train: DataFrame, width: int) -> int:
@@ -107,7 +105,7 @@ class TabularModel:
         """Train with missing inputs as 0 or, with ``impute``, as their median in ``train``."""
         inputs = list(inputs)
         if impute:
-            counts = train.agg(*[F.count(named(name)) for name in inputs]).first()
+            counts = train.agg(*[F.count(escaped(name)) for name in inputs]).first()
             zeroed = [name for name, count in zip(inputs, counts) if not count]
             assembled = [f"{name}_imputed" for name in inputs]
             stages = [Imputer(strategy="median", inputCols=inputs, outputCols=assembled)]

@@ -34,7 +34,7 @@ def with_json_object(df: DataFrame, text: Column, names: Sequence[str]) -> DataF
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
     is_whole = F.try_variant_get("_sealed", "$[1]", "long") == seal
-    wanted = ", ".join(f"{_quoted(name)}: variant" for name in dict.fromkeys(names))
+    wanted = ", ".join(f"{escaped(name)}: variant" for name in dict.fromkeys(names))
     fields = F.when(is_whole, F.try_variant_get("_sealed", "$[0]", f"struct<{wanted}>"))
     return evaluate_once(df.withColumn("_sealed", sealed), fields=fields).drop("_sealed")
 
@@ -51,18 +51,19 @@ def null_non_finite(df: DataFrame) -> DataFrame:
     return df.select([cleaned(named(f.name), f.dataType).alias(f.name) for f in df.schema])
 
 
-def _quoted(name: str) -> str:
+def escaped(name: str) -> str:
+    """A column name in backticks, so that Spark does not read its dots as nesting."""
     return f"`{name.replace('`', '``')}`"
 
 
 def named(name: str) -> Column:
-    """The column of exactly this name, even if the name holds dots or backticks."""
-    return F.col(_quoted(name))
+    """The column of exactly this name."""
+    return F.col(escaped(name))
 
 
 def ascending(*names: str) -> list[Column]:
     """An order by the named columns with nulls last."""
-    return [F.asc_nulls_last(_quoted(name)) for name in names]
+    return [F.asc_nulls_last(escaped(name)) for name in names]
 
 
 def smallest_row(*names: str) -> Column:
