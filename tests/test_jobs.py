@@ -15,10 +15,10 @@ from joulecast.plans import workflow
 from joulecast.plans.gold import read_gold
 from joulecast.plans.power import POWER_TARGET, select_power_model
 from joulecast.plans.training import summarize
-from joulecast.schemas import NODE_METRIC, SCORING_REQUEST
+from joulecast.schemas import DEVICE_CHANGE, NODE_METRIC, SCORING_REQUEST
 from joulecast.settings import ArimaOrder, WorkflowSettings, overridden
 from joulecast.sources.json_files import read_ndjson, write_ndjson
-from tests.building import event, events, power_export, stored_files, table, write_tree
+from tests.building import event, events, messages, power_export, stored_files, table, write_tree
 from tests.comparing import records, tuples
 
 PARAMETERS = {
@@ -185,3 +185,22 @@ def test_metrics_travel_from_files_to_the_clean_table(spark, run, tmp_path):
     run("stream-routes --broker @broker --clean @clean --dead-letters @dead --checkpoints @state")
     assert tuples(spark.read.parquet(str(tmp_path / "clean")), "value") == [(0.1 + 0.2,)]
     assert tuples(spark.read.parquet(str(tmp_path / "dead")), "reason") == [("bad_value",)]
+
+
+def test_fleet_jobs_share_one_inbox(spark, run, tmp_path):
+    def stored(name, *columns):
+        return tuples(spark.read.parquet(str(tmp_path / name)), *columns)
+
+    messages(spark, ['{"value":2}']).write.parquet(str(tmp_path / "inbox"))
+    change = {"device_key": "n1", "change_offset": 1, "body": '{"state":"on"}'}
+    table(spark, DEVICE_CHANGE, [change]).write.parquet(str(tmp_path / "changes"))
+    write_tree(tmp_path, {"nodes.json": ['[{"entry_no": 1, "node_id": "n1", "region": "north"}]']})
+    common = "--inbox @inbox --checkpoints @state"
+    run("stream-devices --changes @changes --output @devices --checkpoints @state --buckets 2")
+    run(f"stream-enriched {common} --catalog @nodes.json --devices @devices --output @enriched")
+    run(f"stream-latest-values {common} --output @latest")
+    run("archive-messages --source @inbox --stores @stores")
+    run("expire-messages --stores @stores --as-of 2025-01-20")
+    assert stored("enriched", "value", "region", "state") == [(2.0, "north", "on")]
+    assert stored("latest", "value") == stored("stores/metrics.clean", "value") == [(2.0,)]
+    assert not stored("stores/metrics.raw.stream")
