@@ -79,8 +79,9 @@ class BenchmarkNgrams:
         for width in self._widths:
             firsts, slots = self._hashes.find(hasher.windows(width))
             owners = words.owners(firsts)
-            hits = np.column_stack([owners, firsts, slots])
-            for owner, first, slot in hits[firsts + width <= words.word_bounds[owners + 1]].tolist():
+            in_one_text = firsts + width <= words.word_bounds[owners + 1]
+            hits = np.column_stack([owners, firsts, slots])[in_one_text]
+            for owner, first, slot in hits.tolist():
                 spelled = words.spelled(first, width)
                 if (window := b" ".join(spelled)) not in verified:
                     verified[window] = self._items_with(slot, spelled)

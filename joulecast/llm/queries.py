@@ -5,16 +5,26 @@ Large outputs are reported by their sizes and digests, so that two runs are chea
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joulecast.llm import tables
 from joulecast.llm.boilerplate import remove_boilerplate
+from joulecast.llm.bpe import decode_documents, encode_documents
 from joulecast.llm.decontamination import Benchmark
+from joulecast.llm.language_id import fit_language_identifier, identify_language
 from joulecast.llm.repeats import remove_repeats
 from joulecast.llm.simhash import near_duplicate_groups
 from joulecast.llm.tables import load
+from joulecast.llm.text_arrays import bounds_of, byte_strings
+from joulecast.llm.token_store import read_token_store, write_token_store
 from joulecast.llm.top_k import quantize, top_k
+from joulecast.llm.toxicity import fit_toxicity_model, score_toxicity
+from joulecast.llm.word_encoding import LibraryEncoder, Vocabulary
+from joulecast.session import run_folder
+
+END_OF_DOCUMENT_ID = 2
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +35,41 @@ def _total_length(spans: str, start: str, end: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span[end] - span[start])
 
 
+def _little_endian(token_ids: pa.Array) -> pa.Array:
+    data = token_ids.flatten().to_numpy().astype("<u4").view("u1")
+    return byte_strings(data, 4 * bounds_of(token_ids.value_lengths().to_numpy())).cast(pa.binary())
+
+
+def _id_bytes() -> Column:
+    return F.arrow_udf(_little_endian, "binary")("token_ids")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's closest language, from models that never saw the held-out quarter."""
+    docs, held_out = load(spark, data_dir, "documents"), tables.in_fold(*tables.LANGUAGE_TEST_FOLD)
+    identifier = fit_language_identifier(docs.where(~held_out))
+    return identify_language(docs.select("doc_id", "text"), identifier).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("closest_language").alias("lang_pred"),
+        F.col("confidence").alias("score"),
+        (F.col("language") != F.col("closest_language")).alias("rejected"),
+        "cross_entropy",
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending sentences; the held-out fifth's labels are unused."""
+    model = fit_toxicity_model(tables.toxicity_examples(spark, data_dir))
+    return score_toxicity(_texts(spark, data_dir), model).select(
+        "doc_id",
+        tables.in_fold(*tables.TOXICITY_TEST_FOLD).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= model.threshold).cast("int").alias("predicted"),
+        "offending_sentences",
+    )
+
+
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every later occurrence of a 100-byte string is cut."""
     n_removed = _total_length("repeats", "start", "end")
@@ -69,3 +114,27 @@ def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load(spark, data_dir, "documents").select("doc_id", "text", "source")
     cleaned = remove_boilerplate(docs, tables.BOILERPLATE_SITES)
     return cleaned.select("doc_id", "n_lines", "n_lines_removed", "text")
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token count, and digests of its ids and of the text that they decode to."""
+    tokenizer = tables.tokenizer_file()
+    encoded = encode_documents(_texts(spark, data_dir), tokenizer)
+    return decode_documents(encoded, tokenizer).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(_id_bytes(), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to a new token store, and check each one as it is read back."""
+    path, encoder = run_folder(spark, "tokens"), LibraryEncoder(Vocabulary(tables.tokenizer_file()))
+    write_token_store(_texts(spark, data_dir), path, encoder, END_OF_DOCUMENT_ID)
+    return read_token_store(spark, path).select(
+        "doc_id",
+        "start",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.crc32(_id_bytes()).alias("ids_crc32"),
+    )

@@ -14,6 +14,9 @@ SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 BENCHMARK_WINDOW_WORDS = 10
 BOILERPLATE_SITES = 10
+# The folds, each with the number of folds, that the classifiers never learn from.
+LANGUAGE_TEST_FOLD = (2, 4)
+TOXICITY_TEST_FOLD = (0, 5)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,3 +40,10 @@ def in_fold(fold: int, n_folds: int) -> Column:
     """Whether a document is in one of ``n_folds`` stable folds, by the CRC-32 of its id."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     return (checksum % n_folds).eqNullSafe(fold)
+
+
+def toxicity_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(``text``, ``toxic``) of the labelled documents outside the test fold."""
+    labels = load(spark, data_dir, "labels").select("doc_id", "toxic")
+    texts = load(spark, data_dir, "documents").select("doc_id", "text")
+    return texts.join(labels.where(~in_fold(*TOXICITY_TEST_FOLD)), "doc_id").drop("doc_id")

@@ -49,7 +49,7 @@ def components(nodes, are_linked):
         smallest.setdefault(first, first)
         while pending:
             node = pending.pop()
-            reached = [other for other in nodes if other not in smallest and are_linked(node, other)]
+            reached = [other for other in set(nodes) - set(smallest) if are_linked(node, other)]
             smallest.update(dict.fromkeys(reached, first))
             pending += reached
     return smallest
