@@ -1,11 +1,18 @@
 """Statistics of the short arrays that hold a series' recent values. Nulls are skipped."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from joulecast.functions.numbers import ratio
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, computing the value once however often the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def array_sum(values: Column) -> Column:
     """The sum of an array's values, 0 without any."""
     return F.aggregate(F.array_compact(values), F.lit(0.0), lambda total, value: total + value)

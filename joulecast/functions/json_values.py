@@ -7,11 +7,14 @@ text ``"0"`` from the number ``0``.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from joulecast.functions.arrays import let
 from joulecast.functions.numbers import finite
 
 # Besides null and empty text, these values count as "not given" when something is named.
 _EMPTY_VALUES = ("0", "0.0", "-0.0", "false", "[]", "{}")
 _NEEDS_NO_ESCAPE = r'\A[^"\\\x00-\x1f]*+\z'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_TOKEN = rf'{_STRING}|[\[\]{{}},]|[^"\[\]{{}},]++'
 
 
 def as_object(value: Column) -> Column:
@@ -73,16 +76,48 @@ def all_members(text: Column) -> Column:
     return F.when(braced.contains('"'), braced.substr(F.lit(2), F.length(braced) - 2))
 
 
-def members_except(text: Column, name: str) -> Column:
-    """The members of a JSON object other than ``name``, as an array of member texts.
+def split_members(text: Column) -> Column:
+    """The text of each member of a JSON object, or of an array of objects, as it is written.
 
-    Numbers are taken from ``text``, because a variant would write the float 2.0 as the integer 2.
+    Parsing and writing it again would turn 2.0 into 2 and cut long decimals short.
     """
 
-    def rewrite(key: Column, value: Column, spelled: Column) -> Column:
-        is_plain = F.schema_of_variant(value).isin("STRING", "VOID")
-        json_value = F.when(is_plain, F.to_json(value)).otherwise(spelled)
-        return F.when(key != name, member(key, json_value))
+    def scan(state: Column, token: Column) -> Column:
+        depth, seen, commas = state["depth"], state["seen"] + 1, state["commas"]
+        nesting = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        noted = F.when((token == ",") & (depth == 0), F.array_append(commas, seen))
+        return F.struct(
+            (depth + nesting).alias("depth"),
+            seen.alias("seen"),
+            noted.otherwise(commas).alias("commas"),
+        )
+
+    def members(tokens: Column) -> Column:
+        def between(commas: Column) -> Column:
+            def ending_at(comma: Column, n: Column) -> Column:
+                return F.array_join(F.slice(tokens, commas[n] + 1, comma - commas[n] - 1), "")
+
+            return F.transform(F.slice(commas, 2, F.size(commas)), ending_at)
+
+        zero = F.lit(0)
+        start = F.struct(zero.alias("depth"), zero.alias("seen"), F.array(zero).alias("commas"))
+        return F.aggregate(tokens, start, scan, lambda state: between(state["commas"]))
+
+    closed = F.concat(all_members(text), F.lit(","))
+    return let(F.regexp_extract_all(closed, F.lit(_TOKEN), 0), members)
+
+
+def _has_name(member_text: Column, name: Column | str) -> Column:
+    return F.json_object_keys(object_text(member_text))[0] == name
+
+
+def members_except(text: Column, name: str) -> Column:
+    """The texts of the members of a JSON object other than ``name``."""
+    return F.filter(split_members(text), lambda own: ~_has_name(own, name))
+
 
-    parsed = as_object(F.try_parse_json(text))
-    return F.map_values(F.map_zip_with(parsed, F.from_json(text, "map<string,string>"), rewrite))
+def value_text(text: Column, name: Column | str) -> Column:
+    """The text of the last value that a JSON object gives ``name``."""
+    named = F.filter(split_members(text), lambda own: _has_name(own, name))
+    last = F.btrim(F.try_element_at(named, F.lit(-1)), F.lit(" \t\r\n"))
+    return F.regexp_replace(last, rf"\A{_STRING}\s*:\s*", "")

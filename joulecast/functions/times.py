@@ -1,5 +1,7 @@
 """Reading, writing and bucketing instants. Nothing here depends on the session's time zone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,9 +30,16 @@ def parse_epoch_millis(text: Column) -> Column:
     return F.when(text.rlike(_EPOCH_MILLIS), F.timestamp_millis(text.try_cast("long")))
 
 
-def parse_timestamp(text: Column) -> Column:
-    """Read either an ISO time or epoch milliseconds."""
-    return F.coalesce(parse_iso_time(text), parse_epoch_millis(text))
+def parse_formatted(text: Column, pattern: str) -> Column:
+    """The instant that text names in a Spark datetime pattern, reading no zone as UTC."""
+    in_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    return F.coalesce(in_utc, F.try_to_timestamp(text, F.lit(pattern)))
+
+
+def parse_timestamp(text: Column, patterns: Sequence[str] = ()) -> Column:
+    """Read an ISO time, epoch milliseconds or the first of the ``patterns`` that fits."""
+    others = [parse_formatted(text, pattern) for pattern in patterns]
+    return F.coalesce(parse_iso_time(text), parse_epoch_millis(text), *others)
 
 
 def format_timestamp(ts: Column | str, micros: bool = False) -> Column:

@@ -17,6 +17,7 @@ from joulecast.functions.json_values import (
     number_value,
     object_text,
     quoted,
+    value_text,
 )
 from joulecast.functions.quantiles import estimated_distinct, percentiles
 from joulecast.functions.text import without_invalid_bytes
@@ -38,7 +39,7 @@ from joulecast.functions.topics import (
     metric_topic,
 )
 from joulecast.operators.outbound import BRIDGE_KEYS, KeyRule
-from joulecast.operators.rows import evaluate_once, with_json_object
+from joulecast.operators.rows import evaluate_once, per_key_and_total, with_json_object
 from joulecast.schemas import CLEAN_MESSAGE, DEAD_LETTER, TOPIC_LEVELS
 
 INGEST_VERSION = 1
@@ -60,8 +61,8 @@ def enrich_envelope(decoded: DataFrame) -> DataFrame:
     """Add ``message_value``: the payload with its provenance, a time and an ingest version.
 
     A payload that is no object is wrapped as ``raw_payload``. The topic is always recorded; time
-    and version are added only if their keys are absent. The device's own text is kept as it came
-    unless it has a provenance of its own to merge with.
+    and version are added only if their keys are absent. Every value of the device keeps its own
+    text.
     """
     text, fields = F.col("payload").cast("string"), F.col("fields")
     provenance = fields["provenance"]
@@ -72,7 +73,7 @@ def enrich_envelope(decoded: DataFrame) -> DataFrame:
     )
     own_provenance = F.when(
         as_object(provenance).isNotNull(),
-        members_except(F.get_json_object(text, "$.provenance"), "topic"),
+        members_except(value_text(text, "provenance"), "topic"),
     )
 
     def unless_present(name: str, number: Column) -> Column:
@@ -181,8 +182,10 @@ def delivery_health(clean: DataFrame, lateness_s: int = ALLOWED_LATENESS_S) -> D
     arrivals = clean.withColumns(
         {"arrival_date": utc_date("arrived_at"), "delay_s": seconds_between("ts", "arrived_at")}
     )
-    return arrivals.rollup("arrival_date").agg(
-        F.count("*").alias("n_messages"),
+    return per_key_and_total(
+        arrivals,
+        "arrival_date",
+        F.count("node_id").alias("n_messages"),
         F.count_if(F.col("delay_s") > lateness_s).alias("n_late"),
         estimated_distinct("node_id").alias("approx_nodes"),
         estimated_distinct(metric_topic()).alias("approx_topics"),

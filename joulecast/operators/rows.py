@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StructType
 
@@ -25,12 +25,19 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(values)))
 
 
+def let_last_key_win(spark: SparkSession) -> None:
+    """Have the session read a JSON object that repeats a key, which it would otherwise refuse."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def with_json_object(df: DataFrame, text: Column, names: Sequence[str]) -> DataFrame:
     """Add ``fields``, the named members of a JSON object; null unless ``text`` is one object.
 
     Spark's parser ignores whatever follows the first value. So the text is parsed as the first
-    element of an array whose second element, the text's hash, must follow it directly.
+    element of an array whose second element, the text's hash, must follow it directly. Of a
+    repeated key, the last value counts.
     """
+    let_last_key_win(df.sparkSession)
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
     is_whole = F.try_variant_get("_sealed", "$[1]", "long") == seal
@@ -84,6 +91,23 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def per_key_and_total(df: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregate per non-null key, and overall under a null key even if there are no rows.
+
+    A row of nulls makes sure of that total, so the aggregates must skip nulls.
+    """
+    blank = df.sparkSession.range(1, numPartitions=1).select(F.lit(None).alias(key))
+    groups = df.unionByName(blank, allowMissingColumns=True).rollup(key)
+    totals = groups.agg(*aggregates, (F.grouping(key) == 1).alias("_is_total"))
+    return totals.where(F.col("_is_total") | F.isnotnull(key)).drop("_is_total")
+
+
+def is_among(name: str, numbers: Iterable[int]) -> Column:
+    """Whether an integer column has one of the values, in a form that Parquet can skip pages by."""
+    listed = ", ".join(f"{number:d}" for number in numbers)
+    return F.expr(f"{escaped(name)} IN ({listed})") if listed else F.lit(False)
+
+
 def look_up(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a table of one row per key to a table or stream in which a key may be hot.
 
@@ -99,7 +123,7 @@ def look_up(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> Data
 
 
 def running_number(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, scratch: str | None = None
 ) -> DataFrame:
     """Number each key's rows from 1, nulls last, without sorting a key in one task.
 
@@ -109,7 +133,7 @@ def running_number(
     """
     in_order = ascending(*keys, *order, "_origin")
     cut = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*in_order)
-    ranges = materialize(cut.withColumn("_range", F.spark_partition_id()))
+    ranges = materialize(cut.withColumn("_range", F.spark_partition_id()), scratch)
     ranges = ranges.withColumn("_key", F.struct(*keys))
     up_to_here = F.sum("_size").over(Window.partitionBy("_key").orderBy("_range"))
     shifts = (

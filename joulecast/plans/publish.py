@@ -48,7 +48,7 @@ def publish_ndjson(spark: SparkSession, source: str, topic: Topic, report_path:
     their first bad line.
     """
     with scratch_folder(spark) as scratch:
-        messages = record_messages(read_lines(spark, source, scratch=scratch))
+        messages = materialize(record_messages(read_lines(spark, source, scratch=scratch)), scratch)
         files = materialize(first_bad_lines(messages), scratch)
         write_ndjson(files.where(F.isnotnull("first_bad_line_no")), report_path)
         return _publish_counted(before_first_bad_line(messages, files), topic)

@@ -9,6 +9,7 @@ from joulecast.functions.json_values import as_object, is_number
 from joulecast.functions.topics import RAW_BATCH_TOPIC
 from joulecast.operators import inbound
 from joulecast.operators.devices import current_devices
+from joulecast.operators.rows import let_last_key_win
 from joulecast.plans.publish import publish_csv, publish_metrics, publish_ndjson
 from joulecast.plans.retention import archive_messages, expire_messages
 from joulecast.queries.events import restored_files
@@ -30,12 +31,13 @@ SUBSCRIPTIONS = (
 
 def consumed(spark: SparkSession, topic: Topic) -> DataFrame:
     """A topic's records as a consumer sees them: text key and value, and the parsed ``body``."""
+    let_last_key_win(spark)
     texts = {f"message_{part}": F.col(part).cast("string") for part in ("key", "value")}
     records = topic.read(spark.read).withColumns(texts)
     return records.withColumns(
         {
             "body": F.parse_json("message_value"),
-            "n_fields": F.size(F.json_object_keys("message_value")),
+            "n_fields": F.size(F.array_distinct(F.json_object_keys("message_value"))),
         }
     )
 

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import ArrayType, StructType
 
+from joulecast.functions.arrays import let
+from joulecast.functions.json_values import split_members, value_text
 from joulecast.operators.rows import null_non_finite
-from joulecast.schemas import CATALOG_ENTRY, LINK_EVENT, record
+from joulecast.schemas import CATALOG_ENTRY, COUNT, LINK_EVENT, TEXT, extended, record
 from joulecast.sources.files import path_below
 from joulecast.sources.lines import whole_file_name
 
 # Spark accepts single quotes and NaN unless told otherwise; neither is JSON.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MAYBE_RESPELLED = r'\n(?:["\[{]|-?\d++\.)'
 
 # Spark would otherwise write instants in the session's zone, cut off at milliseconds.
 _WHOLE_VALUES = {
@@ -35,18 +39,73 @@ CAMEL_CASE_CATALOG = {
 }
 
 
+def _with_own_texts(rows: Column, listed: Column, schema: StructType) -> Column:
+    """Give back their spelling to the decimals and containers that stand in text fields."""
+    names = [field.name for field in schema if field.dataType == TEXT]
+
+    def restored(row: Column, source: Column) -> Column:
+        def replaced(texts: Column) -> Column:
+            changed = row
+            for position, name in enumerate(names):
+                is_plain = row[name].isNull() | texts[position].startswith('"')
+                own = F.when(is_plain, row[name]).otherwise(texts[position])
+                changed = changed.withField(name, own)
+            return changed
+
+        return let(F.transform(F.lit(names), lambda name: value_text(source, name)), replaced)
+
+    if not names:
+        return rows
+    texts = F.concat_ws("\n", F.lit(""), *[rows[name] for name in names])
+    exact = F.zip_with(rows, split_members(listed), restored)
+    return F.when(texts.rlike(_MAYBE_RESPELLED), exact).otherwise(rows)
+
+
+def json_line_rows(line: Column, schema: StructType) -> Column:
+    """The array of rows in a line: its object, or the elements of its array of objects.
+
+    A mistyped field is null, a blank line has no row, and any other line has one row of nulls.
+    Spark's parser ignores whatever follows a first value, so the line is parsed inside an array in
+    which a seal, the line's hash, must follow it directly.
+    """
+    seal, is_array = F.xxhash64(line), line.rlike(r"\A\s*\[")
+    listed = F.when(is_array, line).otherwise(F.concat(F.lit("["), line, F.lit("]")))
+    sealed = F.concat(F.lit('{"lists":['), listed, F.lit(',[{"_seal":'), seal, F.lit("}]]}"))
+    lists = ArrayType(ArrayType(extended(schema, _seal=COUNT)))
+    options, broken = STRICT_JSON | {"columnNameOfCorruptRecord": "fault"}, F.array(F.lit(None))
+
+    def rows_of(parsed: Column) -> Column:
+        rows, closing = F.get(parsed["lists"], 0), F.get(parsed["lists"], 1)
+        is_whole = (
+            (F.get(closing, 0)["_seal"] == seal)
+            & ((F.size(rows) <= 1) | is_array)
+            & F.forall(rows, F.isnotnull)
+            # The parser also carries on after broken syntax, so a faulty line is checked again.
+            & (parsed["fault"].isNull() | F.json_object_keys(sealed).isNotNull())
+        )
+        return F.coalesce(F.when(is_whole, _with_own_texts(rows, listed, schema)), broken)
+
+    return let(F.from_json(sealed, record(lists=lists, fault=TEXT), options), rows_of)
+
+
+def scan_json_lines(
+    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType, *file_facts: Column
+) -> DataFrame:
+    """The ``json_line_rows`` of all files under ``path``, after any columns about their file."""
+    lines = reader.text(path, lineSep="\n", recursiveFileLookup=True)
+    return lines.select(*file_facts, F.inline(json_line_rows(F.col("value"), schema))).drop("_seal")
+
+
 def read_link_events(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Transfer events from the JSON-lines files in a folder tree or matching a glob.
 
-    A mistyped field reads as null and a broken line as a row of nulls, so neither stops a job.
-    A line with an array of events gives a row for each, and text after a line's first value is
-    ignored. With ``root``, a first column ``source_file`` holds each file's path relative to it.
+    Neither a mistyped field nor a broken line stops a job; see ``json_line_rows``. With ``root``,
+    a first column ``source_file`` holds each file's path relative to it.
     """
-    events = spark.read.json(path, LINK_EVENT, recursiveFileLookup=True, **STRICT_JSON)
     if root is None:
-        return events
+        return scan_json_lines(spark.read, path, LINK_EVENT)
     source_file = whole_file_name(path_below(spark, root, F.col("_metadata.file_path")))
-    return events.select(source_file.alias("source_file"), *LINK_EVENT.names)
+    return scan_json_lines(spark.read, path, LINK_EVENT, source_file.alias("source_file"))
 
 
 def read_ndjson(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

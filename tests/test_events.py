@@ -1,5 +1,6 @@
 """Cleaning transfer events and aggregating them to gold."""
 
+import json
 import math
 from datetime import UTC, date
 
@@ -155,6 +156,29 @@ def test_bad_lines_and_fields_read_as_nulls(spark, tmp_path):
     )
 
 
+def test_a_line_counts_only_if_it_is_one_whole_json_value(spark, tmp_path):
+    # Made-up lines, most of them damaged on purpose.
+    one = '{"exec_unit_id":"x"}'
+    text = [f"{one} junk", one * 2, f"{one},{one}", f"[{one}],[{one}]", f"[{one}]]", f"{one}}}"]
+    text += [f"[{one},1]", f"[{one},null]", "null", "[]", f"{one}],[{one}", f"{one},"]
+    text += ['{"exec_unit_id":"x","energy_results":{"MB":NaN}}', '{"exec_unit_id":"x","a":[1,]}']
+    text += ['{"jitter_ms":1,\r"exec_unit_id":"cr"}\r', '{"exec_unit_id":1,"exec_unit_id":"last"}']
+
+    def expected(line):
+        try:
+            value = json.loads(line, parse_constant=int)
+        except ValueError:
+            return [None]
+        objects = value if isinstance(value, list) else [value]
+        if not all(isinstance(element, dict) for element in objects):
+            return [None]
+        return [element["exec_unit_id"] for element in objects]
+
+    root = write_tree(tmp_path, {f"{n:02}": [line] for n, line in enumerate(text)})
+    read = tuples(read_link_events(spark, root, root), "source_file", "exec_unit_id")
+    assert read == [(f"{n:02}", name) for n, line in enumerate(text) for name in expected(line)]
+
+
 def test_validation_report_of_a_table_with_aliases(spark):
     rows = [("1", "2025-01-01", 50.0), ("12 W", "soon", 101.0), (None, None, math.nan)]
     exports = small_table(spark, rows, "pwr string, time string, `cpu.load` double")

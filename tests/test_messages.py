@@ -4,7 +4,12 @@ import json
 import math
 
 from joulecast.operators.devices import current_devices
-from joulecast.operators.inbound import bridge_messages, route_messages
+from joulecast.operators.inbound import (
+    bridge_messages,
+    clean_messages,
+    delivery_health,
+    route_messages,
+)
 from joulecast.operators.metrics import to_long_metrics
 from joulecast.operators.nodes import assign_node_ids, current_nodes
 from joulecast.schemas import CATALOG_ENTRY, DEVICE_CHANGE, NODE_READING
@@ -21,6 +26,9 @@ ODD_PAYLOADS = [
     '{"provenance":null}',
     '{"provenance":{}}',
     '{"device_id":{"rack":1},"big":123456789012345678901234567890123456789012345}',
+    '{"device_id":"old","device_id":"new","value":1,"nested":{"k":1,"k":2}}',
+    '{"provenance":{"a":1},"provenance":{"b":2,"b":3,"topic":1,"t\\u006fpic":2},"s":"],{\\\\"}',
+    '{"provenance":{"d":0.10000000000000000000001},"v":12345678901234567890.123456789,"e":[1e400]}',
     *[" { }\n", "not json", "[1]", "17.25", "null", '"{}"', "", '{"a":1} trailing', '{"a":1},2'],
     *['{"a":1}]', '{"a":', "{'a':1}", b"a\xffb", b'\xff\xfe{"a":1}', b'{"a":"\xc3"}'],
 ]
@@ -57,6 +65,17 @@ def test_bridge_preserves_every_value_and_its_json_type(spark, data_dir):
     assert not bridged
 
 
+def test_numbers_keep_their_own_text_beside_a_provenance(spark):
+    [(value,)] = tuples(bridge_messages(messages(spark, ODD_PAYLOADS[9:10])), "message_value")
+    for number in ("0.10000000000000000000001", "12345678901234567890.123456789", "[1e400]"):
+        assert number in value
+
+
+def test_no_messages_still_give_their_total(spark):
+    health = delivery_health(clean_messages(route_messages(messages(spark, []))))
+    assert tuples(health, "arrival_date", "n_messages", "n_late") == [(None, 0, 0)]
+
+
 def test_the_first_fault_names_the_reason(spark):
     cases = {
         ("ecc/metrics/IoT//n/cpu/power", "junk"): "bad_topic",
@@ -74,7 +93,7 @@ def test_the_first_fault_names_the_reason(spark):
         '{"value":1,"ts":1735689660}': "bad_time",
     }
     clean = [
-        '{"value":0}',
+        '{"value":"unset","value":0}',
         '{"value":2.3e-7,"ts":1735689660000}',
         '{"value":-1.5,"ts":"2025-01-02"}',
     ]
