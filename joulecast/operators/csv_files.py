@@ -5,7 +5,7 @@ All files are handled in one plan: a row is an array of ``cells`` beside its fil
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from joulecast.functions.numbers import sum_or_zero
 from joulecast.functions.text import csv_cells, has_content, is_decimal, is_whole_number
 from joulecast.functions.times import parse_timestamp
-from joulecast.operators.rows import evaluate_once, first_per_key
+from joulecast.operators.rows import evaluate_once, first_per_key, per_key_and_total
 
 CSV_SUFFIX = ".csv"
 LINES_PER_CHUNK = 100_000
-MAX_WIDE_COLUMNS = 2000
 
 # The names of a time column in order of preference; without any, it is the first column.
 TIME_COLUMNS = ("timestamp", "time", "datetime", "date", "ts", "Timestamp", "Date", "TIMESTAMP")
@@ -25,8 +24,6 @@ TIME_COLUMNS = ("timestamp", "time", "datetime", "date", "ts", "Timestamp", "Dat
 # The types that a column can have, from the narrowest to the widest.
 COLUMN_TYPES = ("bigint", "double", "string")
 
-_PER_COLUMN = ("header", "types", "cells")
-
 
 def join_file_facts(lines: DataFrame, facts: DataFrame) -> DataFrame:
     """Attach one row of facts per file to the file's lines.
@@ -91,10 +88,10 @@ def csv_rows(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     return evaluate_once(data, cells=F.slice(padded, 1, width)).drop("line", "header_line_no")
 
 
-def normalize_time_column(rows: DataFrame) -> DataFrame:
-    """Add ``ts`` from each file's time column, null where it is no ISO time or epoch millis."""
+def normalize_time_column(rows: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
+    """Add ``ts`` from each file's time column: an ISO time, epoch millis or one of the formats."""
     texts = rows.withColumn("_time", in_column(F.col("time_column")))
-    return evaluate_once(texts, ts=parse_timestamp(F.col("_time"))).drop("_time")
+    return evaluate_once(texts, ts=parse_timestamp(F.col("_time"), time_formats)).drop("_time")
 
 
 def dedup_by_time(timed_rows: DataFrame) -> DataFrame:
@@ -118,6 +115,17 @@ def column_types(rows: DataFrame) -> DataFrame:
     )
 
 
+def distinct_names(names: Iterable[str], taken: Iterable[str]) -> list[str]:
+    """Column names that differ in more than case, as Spark needs, by trailing underscores."""
+    distinct, seen = [], {name.lower() for name in taken}
+    for name in names:
+        while name.lower() in seen:
+            name += "_"
+        seen.add(name.lower())
+        distinct.append(name)
+    return distinct
+
+
 def as_wide_table(rows: DataFrame, layouts: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Rows of cells as an ordinary table, with a typed column for each name in any header.
 
@@ -126,51 +134,26 @@ def as_wide_table(rows: DataFrame, layouts: DataFrame, keep: Sequence[str]) -> D
     """
     width = F.array_position(F.lit(list(COLUMN_TYPES)), F.col("types")) - 1
     names = layouts.select(F.inline(F.arrays_zip("header", "types"))).groupBy("header")
-    found = names.agg(F.max(width)).take(MAX_WIDE_COLUMNS + 1)
-    if len(found) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"The files have over {MAX_WIDE_COLUMNS} columns; keep them as cells.")
-    columns, taken = [], {name.lower() for name in keep}
-    for name, widest in sorted(found):
-        # Spark does not tell column names apart by case.
-        alias = name
-        while alias.lower() in taken:
-            alias += "_"
-        taken.add(alias.lower())
-        columns.append(in_column(name).cast(COLUMN_TYPES[widest]).alias(alias))
+    widest = dict(sorted(names.agg(F.max(width)).collect()))
+    columns = [
+        in_column(name).cast(COLUMN_TYPES[widest[name]]).alias(alias)
+        for name, alias in zip(widest, distinct_names(widest, keep))
+    ]
     return rows.select(*keep, *columns)
 
 
-def clean_rows(timed_rows: DataFrame, types: DataFrame) -> DataFrame:
-    """One row per file and instant with its other columns' names, types, text and numbers."""
-
-    def besides_time(values: str) -> Column:
-        return F.filter(values, lambda _, index: index != F.col("time_index")).alias(values)
-
-    def as_number(cell: Column, column_type: Column) -> Column:
-        return F.when(column_type != "string", cell.try_cast("double"))
-
-    kept = (
-        join_file_facts(dedup_by_time(timed_rows), types)
-        .withColumn("time_index", F.array_position("header", F.col("time_column")) - 1)
-        .select("source_file", "ts", "time_column", *map(besides_time, _PER_COLUMN))
-    )
-    return kept.withColumn("numbers", F.zip_with("cells", "types", as_number))
-
-
 def ingest_counts(timed_rows: DataFrame, headers: DataFrame) -> DataFrame:
     """Rows read, dropped and kept per file, and in total under a null ``source_file``."""
     rows, is_timed = F.col("count"), F.isnotnull("ts")
     instants = timed_rows.groupBy("source_file", "ts").count()
     every_file = headers.select("source_file")
-    return (
-        instants.unionByName(every_file, allowMissingColumns=True)
-        .rollup("source_file")
-        .agg(
-            sum_or_zero(rows).alias("n_rows"),
-            sum_or_zero(F.when(~is_timed, rows)).alias("n_bad_time"),
-            sum_or_zero(F.when(is_timed, rows - 1)).alias("n_repeated_time"),
-            F.count("ts").alias("n_kept"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-        )
+    return per_key_and_total(
+        instants.unionByName(every_file, allowMissingColumns=True),
+        "source_file",
+        sum_or_zero(rows).alias("n_rows"),
+        sum_or_zero(F.when(~is_timed, rows)).alias("n_bad_time"),
+        sum_or_zero(F.when(is_timed, rows - 1)).alias("n_repeated_time"),
+        F.count("ts").alias("n_kept"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
     )

@@ -2,36 +2,44 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import parquet
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from joulecast.operators.csv_files import (
     CSV_SUFFIX,
     as_wide_table,
-    clean_rows,
     column_types,
     csv_headers,
     csv_rows,
+    dedup_by_time,
+    distinct_names,
     ingest_counts,
+    join_file_facts,
     normalize_time_column,
 )
 from joulecast.operators.series import order_series
-from joulecast.schemas import INSTANT, NUMBER, TEXT, record
+from joulecast.schemas import INSTANT, TEXT, record
 from joulecast.session import concurrently, materialize, scratch_folder
+from joulecast.sources.files import as_uri, batches_by_key, exists, whole_file
 from joulecast.sources.json_files import store_report
-from joulecast.sources.lines import read_lines
-from joulecast.sources.tables import read_table
-
-CLEAN_ROW = record(
-    source_file=TEXT,
-    ts=INSTANT,
-    time_column=TEXT,
-    **dict.fromkeys(("header", "types", "cells"), ArrayType(TEXT)),
-    numbers=ArrayType(NUMBER),
-)
+from joulecast.sources.lines import read_lines, storable_path
+from joulecast.sources.tables import empty_table, write_table
+
+# Beside its own columns, every stored row has this one, by which a whole tree reads as one table.
+ORIGIN_COLUMN = "_origin"
+ORIGIN = record(source_file=TEXT, ts=INSTANT, time_column=TEXT, cells=ArrayType(TEXT))
+
+_NUMBER_TYPES = {"bigint": pa.int64(), "double": pa.float64()}
 
 
 def read_csv_lines(spark: SparkSession, root: str, scratch: str | None = None) -> DataFrame:
@@ -48,44 +56,86 @@ def read_csv_tree(spark: SparkSession, root: str) -> DataFrame:
     return as_wide_table(rows, layouts, keep=["source_file", "line_no"])
 
 
-def write_clean_tree(rows: DataFrame, clean_root: str) -> None:
-    """Replace the clean rows with one folder per source file, its parts and rows in time order."""
-    writer = order_series(rows, ["source_file"], "ts").write.partitionBy("source_file")
-    writer.option("partitionOverwriteMode", "static").parquet(f"{clean_root}/rows", "overwrite")
+def _typed_columns(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows of one file under its own column names and types."""
+    layout = rows[:1].to_pylist()[0]
+    width, time_position = len(layout["header"]), layout["header"].index(layout["time_column"])
+    columns = []
+    for position, kind in enumerate(layout["types"]):
+        cells = pc.list_element(rows["cells"], position)
+        if position == time_position:
+            cells = rows["ts"].cast(pa.timestamp("us", "UTC"))
+        elif kind in _NUMBER_TYPES:
+            cells = pc.ascii_ltrim(cells, "+").cast(_NUMBER_TYPES[kind])
+        columns.append(cells)
 
+    others = rows["cells"].flatten().filter(np.arange(len(rows) * width) % width != time_position)
+    texts = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * (width - 1), others)
+    origin = pa.StructArray.from_arrays([*rows.select(ORIGIN.names[:-1]), texts], ORIGIN.names)
+    names = distinct_names(layout["header"], taken=[ORIGIN_COLUMN])
+    return pa.record_batch([*columns, origin], [*names, ORIGIN_COLUMN])
 
-def ingest_csv_tree(spark: SparkSession, raw_root: str, clean_root: str) -> DataFrame:
+
+def write_clean_tree(rows: DataFrame, layouts: DataFrame, rows_root: str) -> None:
+    """Replace a tree with a Parquet folder at each file's own path, in time order.
+
+    Spark's writer gives all files one schema, so the tasks of a single job write these. A long
+    file is split over consecutive parts, and a retried task only writes its own part again.
+    """
+    spark = rows.sparkSession
+    write_table(empty_table(spark, ORIGIN), rows_root, ["source_file"])
+    root_uri = as_uri(spark, rows_root)
+
+    def write_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = f"part-{TaskContext.get().partitionId():07d}.parquet"
+        for name, of_file in batches_by_key(batches, "source_file"):
+            typed = map(_typed_columns, of_file)
+            first = next(typed)
+            with (
+                whole_file(root_uri, f"{storable_path(name)}/{part}") as stream,
+                parquet.ParquetWriter(stream, first.schema) as writer,
+            ):
+                for batch in chain([first], typed):
+                    writer.write_batch(batch)
+        yield from ()
+
+    in_order = order_series(join_file_facts(rows, layouts), ["source_file"], "ts")
+    in_order.mapInArrow(write_parts, "done int").write.format("noop").mode("append").save()
+
+
+def ingest_csv_tree(
+    spark: SparkSession, raw_root: str, clean_root: str, time_formats: Sequence[str] = ()
+) -> DataFrame:
     """Type, time-index and deduplicate every CSV file; returns the row counts per file.
 
-    Under ``clean_root`` go the Parquet ``rows`` and the JSON ``counts``.
+    Under ``clean_root`` go the Parquet ``rows`` and the JSON ``counts``. Each line is split once.
+    ``time_formats`` are Spark datetime patterns to try on times that are neither ISO nor epoch.
     """
     with scratch_folder(spark) as scratch:
         lines = read_csv_lines(spark, raw_root, scratch)
         headers = materialize(csv_headers(lines), scratch)
-        rows = csv_rows(lines, headers)
-        timed = normalize_time_column(rows)
+        timed = normalize_time_column(csv_rows(lines, headers), time_formats)
+        rows = materialize(timed.select("source_file", "line_no", "ts", "cells"), scratch)
 
         def convert() -> None:
-            types = materialize(column_types(rows), scratch)
-            write_clean_tree(clean_rows(timed, types), clean_root)
+            layouts = headers.drop("last_line_no").join(column_types(rows), "source_file")
+            layouts = materialize(layouts.drop("header_line_no"), scratch)
+            write_clean_tree(dedup_by_time(rows), layouts, f"{clean_root}/rows")
 
-        count = partial(store_report, ingest_counts(timed, headers), f"{clean_root}/counts")
+        count = partial(store_report, ingest_counts(rows, headers), f"{clean_root}/counts")
         return concurrently(spark, [count, convert])[0]
 
 
 def read_clean_tree(spark: SparkSession, clean_root: str) -> DataFrame:
-    """The clean rows of all files."""
-    return read_table(spark, f"{clean_root}/rows", CLEAN_ROW)
+    """The clean rows of all files, each with the text of its ``cells`` besides the time."""
+    reader = spark.read.schema(record(**{ORIGIN_COLUMN: ORIGIN}))
+    stored = reader.parquet(f"{clean_root}/rows", recursiveFileLookup=True)
+    return stored.select(f"{ORIGIN_COLUMN}.*")
 
 
 def read_clean_file(spark: SparkSession, clean_root: str, source_file: str) -> DataFrame:
-    """One ingested file as an ordinary table with its own column names and types."""
-    rows = read_clean_tree(spark, clean_root).where(F.col("source_file") == source_file)
-    layout = rows.select("time_column", "header", "types").first()
-    if layout is None:
+    """One ingested file with its own column names and types, as any Parquet reader sees it."""
+    folder = f"{clean_root}/rows/{storable_path(source_file)}"
+    if not exists(spark, folder):
         raise FileNotFoundError(f"No rows of {source_file} are stored under {clean_root}.")
-    columns = [
-        F.col("cells")[position].cast(column_type).alias(name)
-        for position, (name, column_type) in enumerate(zip(layout.header, layout.types))
-    ]
-    return rows.select(F.col("ts").alias(layout.time_column), *columns)
+    return spark.read.parquet(re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", folder)).drop(ORIGIN_COLUMN)

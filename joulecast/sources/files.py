@@ -3,8 +3,16 @@
 from __future__ import annotations
 
 import json
+import posixpath
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import groupby, pairwise
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,12 +41,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def is_empty_folder(spark: SparkSession, path: str) -> bool:
-    """Whether the folder at ``path`` holds nothing."""
-    file_system, location = locate(spark, path)
-    return len(file_system.listStatus(location)) == 0
-
-
 def move(spark: SparkSession, finished: str, destination: str) -> None:
     """Make a finished folder visible at a path that is still free."""
     file_system, source = locate(spark, finished)
@@ -74,3 +76,40 @@ def path_below(spark: SparkSession, root: str, file_uri: Column) -> Column:
     depth = locate(spark, root)[1].depth()
     path = F.regexp_replace(file_uri, rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    file_system, location = locate(spark, path)
+    listing = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(status.getPath().getName() for status in listing)
+
+
+def in_task(root_uri: str, name: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system and path by which a Python task reaches a file under an ``as_uri`` folder."""
+    file_system, root = arrow_fs.FileSystem.from_uri(root_uri.replace("s3a://", "s3://", 1))
+    return file_system, posixpath.join(root, name)
+
+
+@contextmanager
+def whole_file(root_uri: str, name: str) -> Iterator[pa.NativeFile]:
+    """Let a task write a file under a hidden name first, so that its death leaves no half file."""
+    file_system, path = in_task(root_uri, name)
+    draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}")
+    file_system.create_dir(posixpath.dirname(path))
+    with file_system.open_output_stream(draft) as stream:
+        yield stream
+    file_system.move(draft, path)
+
+
+def batches_by_key(
+    batches: Iterable[pa.RecordBatch], column: str
+) -> Iterator[tuple[Any, Iterator[pa.RecordBatch]]]:
+    """Each value of a column that a partition is sorted by, with its rows as they stream in."""
+
+    def slices() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch[column]).run_ends.to_pylist()
+            yield from (batch[start:end] for start, end in pairwise([0, *ends]))
+
+    return groupby(slices(), lambda rows: rows[column][0].as_py())

@@ -86,14 +86,35 @@ def test_each_csv_file_keeps_its_own_header_types_and_time(spark, tmp_path):
         ("header-only.csv", 0, 0, 0, 0),
         ("three.csv", 1, 0, 0, 1),
     ]
-    assert tuples(read_clean_tree(spark, clean), "source_file", "ts", "cells", "numbers") == [
-        ("deep/er/two.csv", at(0), ["5", None, "1", "x"], [5.0, None, 1.0, None]),
-        ("hall a/one.csv", at(0), ["1", "  "], [1.0, None]),
-        ("hall a/one.csv", at(1), ["2.5", 'a, "b"'], [2.5, None]),
-        ("three.csv", at(0), ["x", "101", "12 W"], [None, 101.0, None]),
+    assert tuples(read_clean_tree(spark, clean), "source_file", "ts", "cells") == [
+        ("deep/er/two.csv", at(0), ["5", None, "1", "x"]),
+        ("hall a/one.csv", at(0), ["1", "  "]),
+        ("hall a/one.csv", at(1), ["2.5", 'a, "b"']),
+        ("three.csv", at(0), ["x", "101", "12 W"]),
     ]
     typed = read_clean_file(spark, clean, "deep/er/two.csv")
     assert records(typed) == [{"sampled": at(0), "power": 5, "target": None, "n": 1, "n.1": "x"}]
+    assert tuples(read_clean_file(spark, clean, "three.csv")) == [("x", at(0), 101, "12 W")]
+    plain = parquet.read_table(f"{clean}/rows/hall a/one.csv", columns=["pwr", "ts", "note"])
+    assert list(map(str, plain.schema.types)) == ["double", "timestamp[us, tz=UTC]", "string"]
+    assert tuples(plain) == [(1.0, at(0), "  "), (2.5, at(1), 'a, "b"')]
+
+
+def test_long_paths_odd_numbers_and_other_time_formats_are_ingested(spark, tmp_path):
+    name = "/".join(["a-[long]-folder-name-of-thirty"] * 10) + "/x=1.csv"
+    rows = ["2025/01/01,+5,1e999,a", "2025-01-01 00:05,007,+.5,b", "1 Jan 2025 01:09 +01,-0,5.,c"]
+    raw, clean = write_tree(tmp_path / "raw", {name: ["time,n,N,_origin", *rows]}), tmp_path / "out"
+    formats = ["yyyy/MM/dd", "yyyy-MM-dd HH:mm", "d MMM yyyy HH:mm X"]
+    ingest_csv_tree(spark, raw, str(clean), formats)
+    typed = read_clean_file(spark, str(clean), name)
+    assert typed.columns == ["time", "n", "N_", "_origin_"]
+    assert tuples(typed) == [(at(0), 5, math.inf, "a"), (at(5), 7, 0.5, "b"), (at(9), 0, 5.0, "c")]
+
+
+def test_a_tree_without_csv_files_gives_its_total(spark, tmp_path):
+    raw, clean = write_tree(tmp_path / "raw", {"notes.txt": ["x"]}), str(tmp_path / "clean")
+    assert tuples(ingest_csv_tree(spark, raw, clean)) == [(None, 0, 0, 0, 0, None, None)]
+    assert read_clean_tree(spark, clean).count() == 0
 
 
 def test_a_tree_reads_as_one_table_by_column_name(spark, tmp_path):
@@ -112,8 +133,8 @@ def test_a_clean_file_is_stored_in_time_order(spark, tmp_path):
     minutes = random.Random(0).sample(range(500), 500)
     raw = write_tree(tmp_path / "raw", {"x.csv": ["time", *[str(at(m)) for m in minutes]]})
     ingest_csv_tree(spark, raw, str(tmp_path / "clean"))
-    parts = sorted((tmp_path / "clean" / "rows" / "source_file=x.csv").glob("part-*"))
-    stored = [ts for part in parts for ts in parquet.ParquetFile(part).read()["ts"].to_pylist()]
+    parts = sorted((tmp_path / "clean" / "rows" / "x.csv").glob("part-*"))
+    stored = [row["time"] for part in parts for row in records(parquet.read_table(part))]
     assert stored == [at(minute) for minute in range(500)]
 
 
@@ -170,6 +191,15 @@ def test_a_bad_json_line_stops_only_its_own_file(spark, tmp_path):
     assert stopped == [("b.ndjson", 2)]
 
 
+def test_a_repeated_key_does_not_stop_a_file(spark, tmp_path):
+    text = ['{"device_id":"a","device_id":"b"}', '{"n":{"k":1,"k":2}}', "{}"]
+    topic, source = Topic(str(tmp_path / "broker"), "raw"), write_tree(tmp_path / "in", {"x": text})
+    publish_ndjson(spark, source, topic, str(tmp_path / "report"))
+    keys = ["b:power_w", "unknown-device:power_w", "unknown-device:power_w"]
+    assert published(spark, topic) == list(zip(keys, map(json.loads, text)))
+    assert tuples(consumed(spark, topic), "n_fields") == [(0,), (1,), (1,)]
+
+
 def test_csv_columns_are_published_as_numbers_only_if_all_their_cells_are(spark, tmp_path):
     text = ["device_id,NodeID,w,mixed", '0,"n ""1""",+.5,1', "007,,,x", "0,0"]
     topic = Topic(str(tmp_path / "broker"), "raw")
