@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from joulecast.operators.events import EVENT_ID, PRECEDENCE, distinct_events, keep_real_transfers
+from joulecast.operators.events import EVENT_ID, PRECEDENCE, keep_real_transfers
 from joulecast.operators.rows import ascending
 from joulecast.operators.windows import link_window_features
 from joulecast.schemas import CLEAN_EVENT, LINK_WINDOW, WINDOW_START, extended
@@ -28,15 +28,15 @@ def standing_events(entries: DataFrame) -> DataFrame:
     return rows.where("NOT displaced")
 
 
-def new_entries(delivery: DataFrame, ledger: DataFrame | None) -> DataFrame:
-    """The ledger entries that a delivery of raw events causes; none if it is already merged."""
-    offered = distinct_events(delivery)
-    if ledger is None:
-        return offered.withColumn("displaced", F.lit(False))
+def with_ids_of(rows: DataFrame, events: DataFrame) -> DataFrame:
+    """The rows whose id, null included, occurs among ``events``."""
+    wanted = events.select(F.col(EVENT_ID).alias("wanted_id"))
+    return rows.join(wanted, F.col(EVENT_ID).eqNullSafe(F.col("wanted_id")), "left_semi")
 
-    delivered_ids = delivery.select(F.col(EVENT_ID).alias("delivered_id")).distinct()
-    is_contested = F.col(EVENT_ID).eqNullSafe(F.col("delivered_id"))
-    holders = standing_events(ledger.join(delivered_ids, is_contested, "left_semi"))
+
+def new_entries(offered: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The entries that a delivery's ``distinct_events`` cause; none if it is already merged."""
+    holders = standing_events(with_ids_of(ledger, offered))
     held = F.col("held")
     contenders = holders.select(*CLEAN_EVENT.names, F.lit(True).alias("held")).unionByName(
         offered.withColumn("held", F.lit(False))

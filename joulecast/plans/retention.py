@@ -66,7 +66,7 @@ def _expire(table: PartitionedTable, limit: datetime) -> DataFrame:
     )
     dates = table.partitions_of(before.where("has_expired"))
     if dates:
-        partly_expired = table.within(dates & {limit.date()})
+        partly_expired = table.within(dates & {limit.date().isoformat()})
         table.overwrite_partitions(stored.where(partly_expired & ~is_expired), may_empty=dates)
     after = table.read().groupBy("arrival_date").agg(F.count("*").alias("n_kept"))
     counts = before.join(after, "arrival_date", "left").fillna(0, ["n_kept"])

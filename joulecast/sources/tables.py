@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,8 @@ from joulecast.schemas import TABLES
 from joulecast.session import concurrently
 from joulecast.sources.files import exists
 
+_PAGE_ROWS = 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a telemetry data folder keeps one of its tables."""
@@ -57,12 +59,10 @@ def read_table(
     """
     if not exists(spark, path):
         raise FileNotFoundError(f"There is no {table_format} table at {path}.")
-    reader = spark.read.format(table_format)
     if schema is None:
-        return reader.load(path)
-    if table_format != "delta":
-        reader = reader.schema(schema)
-    return reader.load(path).select(schema.names)
+        return spark.read.load(path, table_format)
+    reader = spark.read if table_format == "delta" else spark.read.schema(schema)
+    return reader.load(path, table_format).select(schema.names)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -70,9 +70,16 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return read_table(spark, path, schema) if exists(spark, path) else empty_table(spark, schema)
 
 
-def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows together for few files; Spark splits any that is too large."""
-    return df.hint("rebalance", *partition_by) if partition_by else df
+def _writer(df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]) -> DataFrameWriter:
+    """Bring each partition's rows together for few files; Spark splits any that is too large.
+
+    Files are sorted by ``sort_by`` in small pages, so that a filter on it skips most of them.
+    """
+    clustered = df.hint("rebalance", *partition_by) if partition_by else df
+    if not sort_by:
+        return clustered.write.partitionBy(*partition_by)
+    writer = clustered.sortWithinPartitions(*partition_by, *sort_by).write
+    return writer.option("parquet.page.row.count.limit", _PAGE_ROWS).partitionBy(*partition_by)
 
 
 def write_table(
@@ -81,10 +88,11 @@ def write_table(
     partition_by: Sequence[str] = (),
     mode: str = "overwrite",
     table_format: str = "parquet",
+    sort_by: Sequence[str] = (),
 ) -> None:
     """Replace a table's contents or append to them."""
-    writer = _clustered(df, partition_by).write.format(table_format).mode(mode)
-    writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by).save(path)
+    writer = _writer(df, partition_by, sort_by).option("partitionOverwriteMode", "static")
+    writer.save(path, table_format, mode)
 
 
 def store(df: DataFrame, path: str) -> DataFrame:
@@ -102,40 +110,45 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 class PartitionedTable:
     """A Parquet table that is changed a few partitions at a time, by one writer at a time.
 
-    The partition column must have few values, such as dates or a fixed number of buckets. Spark
-    swaps new files in only after all tasks have succeeded, so a lost executor leaves the table
-    as it was.
+    The partition column must have few values, such as dates. They are handled as text, since a
+    sender's clock can name days that Python has no date for. Spark swaps new files in only after
+    all tasks have succeeded, so a lost executor leaves the table as it was.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition: str = "date"
+    sort_by: Sequence[str] = ()
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
+    def _name(self) -> Column:
+        return F.col(self.partition).cast("string")
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions; none if the table does not exist yet."""
         rows = read_or_empty(self.spark, self.path, self.schema)
         return rows if partitions is None else rows.where(self.within(partitions))
 
-    def within(self, partitions: Collection) -> Column:
+    def within(self, partitions: Collection[str]) -> Column:
         """Whether a row falls in one of the partitions."""
-        return F.col(self.partition).isin(*partitions)
+        return self._name().isin(*partitions)
 
-    def partitions_of(self, rows: DataFrame) -> set:
+    def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall in."""
-        return set(rows.agg(F.collect_set(self.partition)).first()[0])
+        return set(rows.agg(F.collect_set(self._name())).first()[0])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving all stored files as they are."""
-        write_table(rows.select(self.schema.names), self.path, [self.partition], mode="append")
+        rows = rows.select(self.schema.names)
+        write_table(rows, self.path, [self.partition], mode="append", sort_by=self.sort_by)
 
-    def overwrite_partitions(self, rows: DataFrame, may_empty: Collection = ()) -> None:
+    def overwrite_partitions(self, rows: DataFrame, may_empty: Collection[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the others of ``may_empty``."""
         rows = rows.select(self.schema.names)
         emptied = set(may_empty)
         if emptied:
             emptied -= self.partitions_of(rows.where(self.within(emptied)))
-        writer = _clustered(rows, [self.partition]).write.partitionBy(self.partition)
+        writer = _writer(rows, [self.partition], self.sort_by)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         if emptied:
             nothing = empty_table(self.spark, self.schema).drop(self.partition)
@@ -150,7 +163,7 @@ class PartitionedTable:
         """
         deleted = F.col("deleted") if "deleted" in changes.columns else F.lit(False)
         touched, shrinking = changes.agg(
-            F.collect_set(self.partition), F.collect_set(F.when(deleted, F.col(self.partition)))
+            F.collect_set(self._name()), F.collect_set(F.when(deleted, self._name()))
         ).first()
         if touched:
             untouched = self.read(touched).join(changes, list(keys), "left_anti")

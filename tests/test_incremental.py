@@ -5,15 +5,18 @@ from datetime import UTC, timedelta
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
+from joulecast.functions.times import format_timestamp
 from joulecast.operators.events import clean_events
 from joulecast.operators.features import causal_features
+from joulecast.operators.rows import repeat_rows
 from joulecast.operators.windows import link_series, link_window_features
-from joulecast.plans import gold as gold_jobs
 from joulecast.plans.features import refresh_causal_features
 from joulecast.plans.gold import build_gold, compact_ledger, merge_delivery, read_gold
 from joulecast.plans.retention import archive_messages, expire_messages, message_store
 from joulecast.schemas import DEVICE_MESSAGE, LANDED_LINK_EVENT
+from joulecast.sources import ledger
 from joulecast.sources.tables import small_table
 from tests.building import START, at, event, events, stored_files
 from tests.comparing import assert_rows, tuples
@@ -71,7 +74,7 @@ def test_a_merge_that_stops_before_its_ledger_entry_can_be_rerun(spark, merge, m
     seen = []
     for delivery in ([event("x", 7), event("y", 8)], [event("x", 1), event("z", 9)]):
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(gold_jobs, "move", stop)
+            patch.setattr(ledger, "move", stop)
             merge(*delivery)
         seen += delivery
         assert_rows(merge(*delivery), rebuilt(spark, seen))
@@ -94,7 +97,7 @@ def test_lost_gold_is_rebuilt_from_its_compacted_ledger(spark, merge, tmp_path):
     merge(event("x", 7), event("y", DAY))
     merged = merge(event("x", 1))
     compact_ledger(spark, str(tmp_path / "ledger"), str(tmp_path / "compact"))
-    assert spark.read.parquet(str(tmp_path / "compact" / "*")).count() == 2
+    assert ledger.Ledger(spark, str(tmp_path / "compact")).entries().count() == 2
     merge_delivery(events(spark, event("x", 7)), str(tmp_path / "again"), str(tmp_path / "compact"))
     assert_rows(tuples(read_gold(spark, str(tmp_path / "again")).drop("ingested_at_ts")), merged)
 
@@ -123,6 +126,54 @@ def test_refreshed_features_equal_a_rebuild_and_a_second_refresh_writes_nothing(
     assert stored_files(path / "date=2025-01-10") == quiet_files
 
 
+def test_unset_clocks_merge_and_refresh_like_any_other(spark, merge, tmp_path):
+    early, late = "0001-01-01T00:00:00+01:00", "9999-12-31T23:30:00-01:00"
+    deliveries = [[event("x"), event("y", late)], [event("x", early), event("z", late)]]
+    deliveries.append([event("y", early), event("z", 5)])
+    gold, shown = str(tmp_path / "gold"), [F.unix_seconds("window_start_ts"), "sum_energy_Wh"]
+    for delivery in deliveries:
+        changed = merge_delivery(events(spark, *delivery), gold, str(tmp_path / "ledger"))
+        features = refresh_causal_features(spark, gold, str(tmp_path / "features"), links=changed)
+    wanted = tuples(link_series(clean_events(events(spark, *sum(deliveries, [])))).select(shown))
+    assert tuples(read_gold(spark, gold).select(shown)) == tuples(features.select(shown)) == wanted
+    assert len(wanted) == 2
+
+
+def rows_scanned(spark, job) -> int:
+    """How many rows the tasks of a job read from files."""
+    context, group = spark.sparkContext, f"scan-{id(job)}"
+    context.setJobGroup(group, "")
+    job()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for info in jobs for stage in info.stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def test_one_event_reads_little_of_the_ledger_and_the_features(spark, tmp_path):
+    n_events, number = 40_000, F.col("number")
+    start = F.timestamp_seconds(1735689600 + number * 60)
+    history = repeat_rows(events(spark, event("x")), F.lit(n_events), "number").withColumns(
+        {
+            "exec_unit_id": number.cast("string"),
+            "src_node": F.format_string("n%03d-%d", F.floor(number / 2000), number % 5),
+            "start_time": format_timestamp(start),
+        }
+    )
+    gold, entered, features = (str(tmp_path / name) for name in ("gold", "ledger", "features"))
+
+    def take_in(delivery):
+        changed = merge_delivery(delivery, gold, entered)
+        return refresh_causal_features(spark, gold, features, links=changed)
+
+    take_in(history)
+    correction = events(spark, event("20000", 19_990, ("n009-0", "b")))
+    assert rows_scanned(spark, lambda: take_in(correction)) < n_events / 2
+    assert spark.read.parquet(features).count() == n_events - 1
+
+
 def test_retention_keeps_the_limit_itself_and_repeats_without_effect(spark, tmp_path):
     topic, limit = "ecc/metrics/IoT/s/n/cpu/power", at(3 * DAY + 720)
     arrivals = [START, limit - timedelta(microseconds=1), limit, at(5 * DAY)]
