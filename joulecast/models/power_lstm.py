@@ -27,8 +27,7 @@ from joulecast.session import checkpointed
 from joulecast.settings import LstmSettings
 from joulecast.sources.tables import read_table, write_table
 
-# Averaging only pays once every shard takes a fair number of steps between two averages.
-MIN_BATCHES_PER_SHARD = 16
+_ROWS_SHUFFLED_TOGETHER = 8192
 
 _STORED = record(
     hidden_size=IntegerType(),
@@ -92,7 +91,29 @@ def _scaler(train: DataFrame) -> tuple[list[float], list[float]]:
     labels = train.select(F.size(F.col("window_values")[0]), "label")
     per_position = steps.union(labels).groupBy("pos")
     rows = sorted(per_position.agg(F.avg("col"), usable_deviation(F.stddev_samp("col"))).collect())
-    return [mean for _, mean, _ in rows], [deviation for _, _, deviation in rows]
+    # Rounding hides the order in which the partitions were added up.
+    _, means, deviations = ([float(f"{value:.9g}") for value in column] for column in zip(*rows))
+    return means, deviations
+
+
+def shard_count(n_rows: int, batch_size: int) -> int:
+    """Both the shards and the steps that each takes between two averages grow with the data.
+
+    The shards shape the model, so the cluster's size must play no role.
+    """
+    return max(2, math.ceil(math.sqrt(n_rows / batch_size) / 2))
+
+
+def _in_equal_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same blocks of rows, however the session sizes its Arrow batches."""
+    pending = None
+    for batch in batches:
+        pending = pd.concat([pending, batch])
+        while len(pending) > _ROWS_SHUFFLED_TOGETHER:
+            yield pending.iloc[:_ROWS_SHUFFLED_TOGETHER]
+            pending = pending.iloc[_ROWS_SHUFFLED_TOGETHER:]
+    if pending is not None:
+        yield pending
 
 
 def _mixed_epoch(
@@ -103,8 +124,8 @@ def _mixed_epoch(
     def train_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         random = np.random.default_rng([settings.seed, epoch, TaskContext.get().partitionId()])
         network, optimiser, n_rows = model.network(), replace(start), 0
-        for rows in batches:
-            labels = as_single((rows["label"].to_numpy() - model.means[-1]) / model.deviations[-1])
+        for rows in _in_equal_blocks(batches):
+            labels = (rows["label"].to_numpy() - model.means[-1]) / model.deviations[-1]
             windows = model.standardised(rows["flat_window"])
             network.train_epoch(windows, labels, optimiser, settings, random)
             n_rows += len(rows)
@@ -120,7 +141,6 @@ def _mixed_epoch(
 
 def fit_sequence_model(train: DataFrame, settings: LstmSettings = LstmSettings()) -> SequenceModel:
     """Train on rows of ``window_values`` and ``label``, standardised by their own statistics."""
-    spark = train.sparkSession
     n_rows = train.count()
     if not n_rows:
         raise ValueError("There is no window to train the sequence model on.")
@@ -129,14 +149,15 @@ def fit_sequence_model(train: DataFrame, settings: LstmSettings = LstmSettings()
     weights = network.randomized(np.random.default_rng(settings.seed)).weights.tobytes()
     model = SequenceModel(settings.hidden_size, settings.n_layers, means, deviations, weights)
 
-    wanted = math.ceil(n_rows / (MIN_BATCHES_PER_SHARD * settings.batch_size))
-    shuffled = F.xxhash64("flat_window", "label")
-    shards = checkpointed(
+    # In single precision, a mean is the same whatever order its terms were added in.
+    shuffled = F.xxhash64(F.col("flat_window").cast("array<float>"), F.col("label").cast("float"))
+    optimiser = Adam()
+    laid_out = (
         train.select(F.flatten("window_values").alias("flat_window"), "label")
-        .repartition(max(2, min(wanted, spark.sparkContext.defaultParallelism)), shuffled)
+        .repartition(shard_count(n_rows, settings.batch_size), shuffled)
         .sortWithinPartitions(shuffled)
     )
-    optimiser = Adam()
-    for epoch in range(settings.epochs):
-        model, optimiser = _mixed_epoch(shards, model, optimiser, settings, epoch)
+    with checkpointed(laid_out) as shards:
+        for epoch in range(settings.epochs):
+            model, optimiser = _mixed_epoch(shards, model, optimiser, settings, epoch)
     return model

@@ -36,9 +36,14 @@ def fit_power_trees(features: DataFrame, settings: TreeSettings = TreeSettings()
     return _fit(features, settings, impute=False)
 
 
-def predict_test_hours(model: TabularModel, features: DataFrame) -> DataFrame:
-    """Each test hour's prediction beside its power, with the number of inputs that it lacked."""
-    test = select_split(features, "test").withColumnsRenamed({**_REQUEST_NAMES, "target": "y"})
+def predict_hours(model: TabularModel, features: DataFrame) -> DataFrame:
+    """Each hour's prediction beside its power, with its split and how many inputs it lacked."""
+    hours = features.withColumnsRenamed({**_REQUEST_NAMES, "target": "y"})
     n_missing = sum(F.isnull(name).cast("int") for name in REQUEST_FEATURES)
-    predicted = model.predict(test.withColumn("n_imputed", n_missing))
-    return predicted.select(*HOST_HOUR, "n_imputed", "y", "y_hat")
+    predicted = model.predict(hours.withColumn("n_imputed", n_missing))
+    return predicted.select(*HOST_HOUR, "split", "n_imputed", "y", "y_hat")
+
+
+def predict_test_hours(model: TabularModel, features: DataFrame) -> DataFrame:
+    """The ``predict_hours`` of the test split."""
+    return predict_hours(model, select_split(features, "test")).drop("split")

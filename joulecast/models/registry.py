@@ -33,10 +33,17 @@ def register_champions(comparison: DataFrame, path: str, model_path: Column) ->
     write_ndjson(champions, path)
 
 
+def read_champions(spark: SparkSession, path: str) -> list[Champion]:
+    """The registered champions, one per target."""
+    if not exists(spark, path):
+        raise LookupError(f"No champion is registered at {path}.")
+    records = read_ndjson(spark, path, record(**dict.fromkeys(Champion._fields, TEXT)))
+    return [Champion(*found) for found in records.dropDuplicates(["target"]).collect()]
+
+
 def read_champion(spark: SparkSession, path: str, target: str) -> Champion:
     """The champion that is registered for a target."""
-    if exists(spark, path):
-        records = read_ndjson(spark, path, record(**dict.fromkeys(Champion._fields, TEXT)))
-        if found := records.where(F.col("target") == target).first():
-            return Champion(*found)
+    for champion in read_champions(spark, path):
+        if champion.target == target:
+            return champion
     raise LookupError(f"No champion for {target!r} is registered at {path}.")

@@ -11,10 +11,41 @@ from joulecast.functions.numbers import finite
 from joulecast.models.power_lstm import SequenceModel
 from joulecast.models.registry import Champion
 from joulecast.models.trees import TabularModel
+from joulecast.operators.validation import Aliases
 
 TABULAR_TYPES = ("baseline", "trees")
 SEQUENCE_TYPE = "lstm"
 
+# The other names that monitoring agents give a request's features, in order of preference.
+REQUEST_ALIASES = {
+    "cpu_usage_percent": ("cpu_util", "cpu", "cpu_usage"),
+    "memory_used_bytes": ("mem_util", "mem", "memory_usage"),
+}
+
+
+def resolve_aliases(requests: DataFrame, aliases: Aliases) -> DataFrame:
+    """Give aliased request features their canonical names, and list the ``applied_aliases``.
+
+    A canonical name that is present wins, even with a null value; otherwise its first present
+    alias stands in. Names match exactly.
+    """
+    keys = F.map_keys("features")
+
+    def stand_in(name: str) -> Column:
+        present = F.array_intersect(F.lit([name, *aliases[name]]), keys)
+        return F.nullif(F.get(present, 0), F.lit(name))
+
+    def renamed(key: Column, _: Column) -> Column:
+        return F.coalesce(*[F.when(key == stand_in(name), name) for name in aliases], key)
+
+    applied = F.array_compact(F.array(*map(stand_in, aliases)).cast("array<string>"))
+    return requests.withColumns(
+        {
+            "features": F.transform_keys("features", renamed),
+            "applied_aliases": F.when(F.isnotnull("features"), applied),
+        }
+    )
+
 
 def _requested(name: str) -> Column:
     """A request's value for a feature: 0 if the name is absent, null if its value is unusable."""

@@ -12,22 +12,25 @@ from joulecast.models.arima import by_step, fitted, forecasts, order_terms
 from joulecast.operators.rows import repeat_rows, spread
 from joulecast.operators.series import timeline, values_in_order
 from joulecast.schemas import ENERGY_TARGET, LINK, WINDOW_START
+from joulecast.session import materialize
 from joulecast.settings import ArimaOrder
 
 HOURS_PER_DAY = 24
 DAILY_ORDER = ArimaOrder(1, 0, 1, seasonal_p=1, seasonal_q=1, period=HOURS_PER_DAY)
-PLAIN_ORDER = ArimaOrder(1, 0, 0)
-MIN_SEASONAL_HOURS = 2 * HOURS_PER_DAY
-MIN_PLAIN_HOURS = HOURS_PER_DAY // 2
 
 
 def _hourly_energy(windows: DataFrame) -> DataFrame:
-    """Each link's energy for every hour from its first to its last; silent hours are 0."""
+    """Each link's energy for every hour from its first to its last; silent hours are 0.
+
+    Whole days of a silence are left out. They say nothing about the daily cycle, the hours keep
+    their place in it, and a stray date cannot stretch a series over decades.
+    """
+    gap = F.lead("hour_no").over(timeline(LINK, ["hour_no"])) - F.col("hour_no")
     hours = (
         spread(windows.where(F.isnotnull(ENERGY_TARGET)), LINK)
         .groupBy(*LINK, period_number(WINDOW_START, HOUR_S).alias("hour_no"))
         .agg(F.sum(ENERGY_TARGET).alias("y"))
-        .withColumn("span", F.lead("hour_no").over(timeline(LINK, ["hour_no"])) - F.col("hour_no"))
+        .withColumn("span", (gap - 1) % HOURS_PER_DAY + 1)
     )
     is_active = F.col("offset") == 0
     grid = repeat_rows(hours, F.col("span"), "offset").withColumns(
@@ -38,53 +41,57 @@ def _hourly_energy(windows: DataFrame) -> DataFrame:
     )
     return grid.groupBy(*LINK).agg(
         values_in_order(ts="hour_no").alias("values"),
-        F.avg("y").alias("mean"),
         F.count_if(is_active).alias("n_active_hours"),
         F.max("hour_no").alias("last_hour_no"),
     )
 
 
-def forecast_next_day(windows: DataFrame, order: ArimaOrder = DAILY_ORDER) -> DataFrame:
+def fleet_terms(series: DataFrame, order: ArimaOrder) -> list[float]:
+    """The links' partial autocorrelations, averaged by the active hours behind each."""
+    neutral = [0.0] * (order.p + order.seasonal_p + order.q + order.seasonal_q)
+    partials = fitted("values", order_terms(order), neutral)["partials"]
+    terms = series.select("n_active_hours", F.posexplode_outer(partials).alias("term", "value"))
+    mean = F.sum(F.col("value") * F.col("n_active_hours")) / F.sum("n_active_hours")
+    means = dict(terms.groupBy("term").agg(mean).collect())
+    return [means.get(term, value) for term, value in enumerate(neutral)]
+
+
+def forecast_next_day(
+    windows: DataFrame, order: ArimaOrder = DAILY_ORDER, scratch: str | None = None
+) -> DataFrame:
     """Each link's energy for the 24 hours after its last, never below 0.
 
-    A link needs two days of active hours to show a daily cycle; ``model`` is then 'seasonal'.
-    With half a day it gets the 'plain' model without a cycle, and below that its 'mean'. Links
-    that are still seasonal without their last day are also fitted that way, which gives
-    ``holdout_rmse`` beside the ``naive_rmse`` of repeating the day before.
+    Every link gets the same seasonal model, with the ``fleet_terms`` as its prior: a long link
+    finds its own terms, and a short one borrows the fleet's. A fit that fails sets ``status`` and
+    leaves null forecasts. Links of two days or more are also fitted without their last day, which
+    gives ``holdout_rmse`` beside the ``naive_rmse`` of repeating the day before.
     """
-    day, values, active = HOURS_PER_DAY, F.col("values"), F.col("n_active_hours")
-    is_seasonal = active >= MIN_SEASONAL_HOURS
-    is_testable = active >= MIN_SEASONAL_HOURS + day
-    terms = F.when(is_seasonal, order_terms(order)).otherwise(order_terms(PLAIN_ORDER))
+    series = spread(materialize(_hourly_energy(windows), scratch), LINK)
+    prior, day, values = fleet_terms(series, order), HOURS_PER_DAY, F.col("values")
+    is_testable = F.size(values) >= 2 * day
 
-    def next_day(is_eligible: Column, history: Column) -> Column:
-        path = forecasts(fitted(F.when(is_eligible, history).otherwise(F.array()), terms), day)
+    def next_day(history: Column) -> Column:
+        path = forecasts(fitted(history, order_terms(order), prior), day)
         return F.transform(path, lambda value: at_least(value, 0.0))
 
-    paths = _hourly_energy(windows).withColumns(
-        {
-            "ahead": next_day(active >= MIN_PLAIN_HOURS, values),
-            "held_out": next_day(is_testable, F.slice(values, 1, F.size(values) - day)),
-        }
-    )
+    earlier = F.when(is_testable, F.slice(values, 1, F.size(values) - day)).otherwise(F.array())
+    paths = series.withColumns({"ahead": next_day(values), "held_out": next_day(earlier)})
     last_day, day_before = F.slice(values, -day, day), F.slice(values, -2 * day, day)
-    model = F.when(F.isnull("ahead"), "mean").when(is_seasonal, "seasonal").otherwise("plain")
-    flat = F.array_repeat(at_least(F.col("mean"), 0.0), day)
     links = paths.select(
         *LINK,
         "last_hour_no",
-        model.alias("model"),
+        F.when(F.isnull("ahead"), "failed").otherwise("ok").alias("status"),
         "n_active_hours",
         array_rmse(last_day, "held_out").alias("holdout_rmse"),
         F.when(is_testable, array_rmse(last_day, day_before)).alias("naive_rmse"),
-        F.coalesce("ahead", flat).alias("path"),
+        F.coalesce("ahead", F.array_repeat(F.lit(None), day)).alias("path"),
     )
     return by_step(links).select(
         *LINK,
         "step",
         F.timestamp_seconds((F.col("last_hour_no") + F.col("step")) * HOUR_S).alias("hour_ts"),
         F.col("y_hat").alias("energy_Wh_hat"),
-        "model",
+        "status",
         "n_active_hours",
         "holdout_rmse",
         "naive_rmse",

@@ -13,16 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from joulecast.operators.rows import escaped
+from joulecast.operators.rows import escaped, named
 from joulecast.session import checkpointed
 from joulecast.settings import TreeSettings
 
 VECTOR = "input_vector"
 
 # Every tree level is one pass over the rows. Tasks should be large enough to be worth starting
-# that often, and small enough to keep their binned rows in memory.
-_MIN_CELLS_PER_TASK = 4_000_000
+# that often, and small enough to keep their binned rows in memory: MLlib holds every cell of a
+# row, even where its vector is sparse.
+_MIN_CELLS_PER_TASK = 1_000_000
 _MAX_CELLS_PER_TASK = 64_000_000
+_BYTES_PER_BIN = 24
 
 
 def select_features(rows: DataFrame, target: str) -> list[str]:
@@ -36,34 +38,30 @@ def fill_missing(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return rows.fillna(dict.fromkeys(map(escaped, inputs), 0)) if inputs else rows
 
 
-def _task_count(train: DataFrame, width: int) -> int:
-    cells = train.count() * width
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(cells / _MIN_CELLS_PER_TASK))
-    return max(2, worthwhile, math.ceil(cells / _MAX_CELLS_PER_TASK))
+def task_count(n_cells: int) -> int:
+    """How many parts the rows are trained in. Their number and their size both grow with the data.
+
+    MLlib samples within each part, so the cluster's size must play no role.
+    """
+    balanced = math.ceil(math.sqrt(n_cells / _MIN_CELLS_PER_TASK))
+    return max(2, balanced, math.ceil(n_cells / _MAX_CELLS_PER_TASK))
 
 
 def fit_boosted_trees(
     train: DataFrame,
     label: str,
     preparation: Sequence[Estimator | Transformer],
+    width: int,
     row_key: Sequence[str],
     settings: TreeSettings,
 ) -> PipelineModel:
-    """Fit the stages that build ``VECTOR``, then an ensemble that predicts ``y_hat`` from it.
+    """Fit the stages that build a ``VECTOR`` of ``width`` inputs, then trees that give ``y_hat``.
 
     MLlib samples rows by their place in a partition, so they are laid out by ``row_key`` and
     checkpointed: a retried task then draws the same sample. It samples columns per split, and
     starts from one tree at full weight.
     """
-    prepared = Pipeline(stages=list(preparation)).fit(train)
-    vectors = prepared.transform(train)
-    width = vectors.schema[VECTOR].metadata["ml_attr"]["num_attrs"]
-    points = checkpointed(
-        vectors.select(VECTOR, label, F.xxhash64(*row_key).alias("place"))
-        .repartition(_task_count(train, width), "place")
-        .sortWithinPartitions("place", F.xxhash64(VECTOR))
-    )
+    histogram_mb = math.ceil(width * settings.max_bins * _BYTES_PER_BIN / 2**20)
     booster = GBTRegressor(
         featuresCol=VECTOR,
         labelCol=label,
@@ -78,7 +76,15 @@ def fit_boosted_trees(
         maxBins=settings.max_bins,
         seed=settings.seed,
     )
-    return PipelineModel([*prepared.stages, booster.fit(points)])
+    booster.setMaxMemoryInMB(max(booster.getMaxMemoryInMB(), histogram_mb))
+    values = train.drop(*row_key).columns
+    laid_out = (
+        train.select(*map(named, values), F.xxhash64(*row_key).alias("_place"))
+        .repartition(task_count(train.count() * width), "_place")
+        .sortWithinPartitions("_place", F.xxhash64(*map(named, values)))
+    )
+    with checkpointed(laid_out) as points:
+        return Pipeline(stages=[*preparation, booster]).fit(points)
 
 
 @dataclass(frozen=True)
@@ -112,7 +118,8 @@ class TabularModel:
         else:
             zeroed, assembled, stages = inputs, inputs, []
         stages.append(VectorAssembler(inputCols=assembled, outputCol=VECTOR))
-        return cls(fit_boosted_trees(fill_missing(train, zeroed), label, stages, row_key, settings))
+        rows = fill_missing(train.select(*row_key, label, *map(named, inputs)), zeroed)
+        return cls(fit_boosted_trees(rows, label, stages, len(inputs), row_key, settings))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace the input columns of a table or stream with the prediction ``y_hat``."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from joulecast.functions.times import DAY_S, HOUR_S, period_number, utc_date
 from joulecast.operators.rows import repeat_rows, spread
-from joulecast.operators.series import timeline
+from joulecast.operators.series import timeline, whole
 from joulecast.operators.windows import WINDOW_S
 from joulecast.schemas import ENERGY_TARGET, LINK, TARGETS, WINDOW_START
 
 ELAPSED_LAGS_S = {"energy_lag_5m": 300, "energy_lag_1h": HOUR_S, "energy_lag_1d": DAY_S}
+TICKS_PER_BLOCK = 56 * DAY_S // WINDOW_S
 _RECEIVERS_PER_BLOCK = 64
 
 
@@ -38,26 +40,49 @@ def outage_gaps(windows: DataFrame) -> DataFrame:
     )
 
 
-def fill_gaps(windows: DataFrame) -> DataFrame:
-    """Each link on a regular grid from its first window to its last, with lags by elapsed time.
+def tick_grid(windows: DataFrame, lags: Mapping[str, tuple[str, int]]) -> DataFrame:
+    """Each link on a regular grid from its first window to its last; silent ticks hold zeros.
 
-    Silent ticks hold zeros. Each window emits the ticks up to the next one, so the grid, which is
-    far larger than its input, is never shuffled.
+    A row has its ``position`` among the link's ``n_ticks``, and for each of the ``lags`` the value
+    of a column so many ticks earlier. Each window is sent to the blocks of time that it or the
+    silence after it reaches into. So the grid, which is far larger than its input, is never
+    shuffled, and a stray date cannot make one task build decades of it.
     """
-    followed = _with_next_tick(spread(windows, LINK))
-    observed = F.col("offset") == 0
-    grid = repeat_rows(followed, F.col("next_tick") - F.col("tick"), "offset").select(
-        *LINK,
-        _tick_start(F.col("tick") + F.col("offset")).alias(WINDOW_START),
-        observed.alias("observed"),
-        *[F.when(observed, F.col(c)).otherwise(0).alias(c) for c in ("n_events", *TARGETS)],
-    )
-    return grid.withColumns(
+    reach, link = max(ticks for _, ticks in lags.values()), whole(timeline())
+    tick, until, block_start = F.col("tick"), F.col("until"), F.col("block") * TICKS_PER_BLOCK
+    runs = _with_next_tick(windows).withColumns(
         {
-            name: F.lag(ENERGY_TARGET, seconds // WINDOW_S).over(timeline())
-            for name, seconds in ELAPSED_LAGS_S.items()
+            "until": F.coalesce("next_tick", tick + 1),
+            "first": F.min(tick).over(link),
+            "last": F.max(tick).over(link),
         }
     )
+    first_block = F.floor(tick / TICKS_PER_BLOCK)
+    last_block = F.floor(F.least(until - 1 + reach, "last") / TICKS_PER_BLOCK)
+    copies = repeat_rows(runs, last_block - first_block + 1, "block")
+    blocks = spread(copies.withColumn("block", first_block + F.col("block")), [*LINK, "block"])
+
+    begin = F.greatest(tick, block_start - reach)
+    end = F.least(until, block_start + TICKS_PER_BLOCK)
+    at = begin + F.col("offset")
+    grid = repeat_rows(blocks, end - begin, "offset").select(
+        *LINK,
+        _tick_start(at).alias(WINDOW_START),
+        (at == tick).alias("observed"),
+        *[F.when(at == tick, F.col(c)).otherwise(0).alias(c) for c in ("n_events", *TARGETS)],
+        (at - F.col("first")).alias("position"),
+        (F.col("last") - F.col("first") + 1).alias("n_ticks"),
+        "block",
+    )
+    in_block = timeline([*LINK, "block"])
+    lagged = grid.withColumns({name: F.lag(*lag).over(in_block) for name, lag in lags.items()})
+    return lagged.where(F.col(WINDOW_START) >= _tick_start(block_start)).drop("block")
+
+
+def fill_gaps(windows: DataFrame) -> DataFrame:
+    """Each link's ``tick_grid``, with its energy five minutes, an hour and a day earlier."""
+    lags = {name: (ENERGY_TARGET, lag_s // WINDOW_S) for name, lag_s in ELAPSED_LAGS_S.items()}
+    return tick_grid(windows, lags).drop("position", "n_ticks")
 
 
 def _each_day(start: date, end: date) -> Column:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joulecast.functions.errors import rmse
+from joulecast.functions.errors import error_measures, rmse
 from joulecast.models.evaluation import compare_models, under_model_names
 from joulecast.models.link_trees import target_summary
 from joulecast.models.power_lstm import SequenceModel, fit_sequence_model
@@ -15,10 +15,15 @@ from joulecast.models.power_trees import (
     BASELINE_TREES,
     fit_baseline,
     fit_power_trees,
-    predict_test_hours,
+    predict_hours,
 )
 from joulecast.models.registry import read_champion, register_champions
-from joulecast.models.scoring import score_with_champion
+from joulecast.models.scoring import (
+    SEQUENCE_TYPE,
+    TABULAR_TYPES,
+    resolve_aliases,
+    score_with_champion,
+)
 from joulecast.models.trees import TabularModel
 from joulecast.operators.power import (
     HOST_HOUR,
@@ -28,13 +33,14 @@ from joulecast.operators.power import (
     hourly_windows,
     power_series,
 )
-from joulecast.operators.series import select_split
-from joulecast.operators.validation import ColumnRule, validation_report
+from joulecast.operators.series import SPLITS, select_split
+from joulecast.operators.validation import Aliases, ColumnRule, validation_report
 from joulecast.plans.ingest import read_csv_lines
 from joulecast.session import concurrently, materialize, scratch_folder
 from joulecast.settings import LstmSettings, TreeSettings
-from joulecast.sources.json_files import write_ndjson
-from joulecast.sources.tables import empty_table, store
+from joulecast.sources.files import exists
+from joulecast.sources.json_files import store_report, write_ndjson
+from joulecast.sources.tables import empty_table, read_table, store
 
 POWER_TARGET = "host_power_w"
 
@@ -46,6 +52,10 @@ COMPARISON = (
     "model string, n_shared bigint, mean_rmse double, mae double, rmse double, smape double, "
     "is_champion boolean"
 )
+SPLIT_ERRORS = (
+    "model string, split string, n_rows bigint, mean_rmse double, mae double, rmse double, "
+    "smape double"
+)
 
 
 def champion_path(output: str) -> str:
@@ -53,6 +63,26 @@ def champion_path(output: str) -> str:
     return f"{output}/models/champion"
 
 
+def _mean_rmse() -> Column:
+    return rmse(predicted="flat").alias("mean_rmse")
+
+
+def _stored_predictions(spark: SparkSession, output: str, *splits: str) -> DataFrame:
+    """The stored models' predictions of the hours with a full window, and the ``flat`` one."""
+    features = read_table(spark, f"{output}/features")
+    windows = select_split(read_table(spark, f"{output}/windows"), *splits)
+    hours = select_split(features, *splits).join(windows, list(HOST_HOUR), "left_semi")
+    predictions = {
+        name: predict_hours(TabularModel.load(f"{output}/models/{name}"), hours).drop("n_imputed")
+        for name in TABULAR_TYPES
+    }
+    network = SequenceModel.load(spark, f"{output}/models/{SEQUENCE_TYPE}")
+    y, y_hat = F.col("label").alias("y"), network.predict(F.col("window_values")).alias("y_hat")
+    predictions[SEQUENCE_TYPE] = windows.select(*HOST_HOUR, "split", y, y_hat)
+    flat = F.lit(target_summary(features, "target").train_mean)
+    return under_model_names(predictions).withColumn("flat", flat)
+
+
 def select_power_model(
     spark: SparkSession,
     raw_root: str,
@@ -75,43 +105,44 @@ def select_power_model(
     sizes = target_summary(windows, "label")
     if not (sizes.n_train and sizes.n_test):
         return empty_table(spark, COMPARISON)
-    models = f"{output}/models"
-
-    def tabular(name: str, model: TabularModel) -> DataFrame:
-        model.save(f"{models}/{name}")
-        return predict_test_hours(TabularModel.load(f"{models}/{name}"), features).drop("n_imputed")
-
-    def sequential() -> DataFrame:
-        fit_sequence_model(select_split(windows, "train"), lstm).save(spark, f"{models}/lstm")
-        y_hat = SequenceModel.load(spark, f"{models}/lstm").predict(F.col("window_values"))
-        test = select_split(windows, "test")
-        return test.select(*HOST_HOUR, F.col("label").alias("y"), y_hat.alias("y_hat"))
-
-    candidates = {
-        "baseline": lambda: tabular("baseline", fit_baseline(features, baseline)),
-        "trees": lambda: tabular("trees", fit_power_trees(features, trees)),
-        "lstm": sequential,
-    }
-    predictions = under_model_names(dict(zip(candidates, concurrently(spark, candidates.values()))))
-    flat = F.lit(target_summary(features, "target").train_mean)
-    comparison = materialize(
-        compare_models(
-            predictions.withColumns({"target": F.lit(POWER_TARGET), "flat": flat}),
-            len(candidates),
-            HOST_HOUR,
-            [rmse(predicted="flat").alias("mean_rmse")],
-        )
-    )
-    for name in candidates:
+    models, train = f"{output}/models", select_split(windows, "train")
+    trainers = [
+        lambda: fit_baseline(features, baseline).save(f"{models}/baseline"),
+        lambda: fit_power_trees(features, trees).save(f"{models}/trees"),
+        lambda: fit_sequence_model(train, lstm).save(spark, f"{models}/lstm"),
+    ]
+    concurrently(spark, trainers)
+
+    tested = _stored_predictions(spark, output, "test").withColumn("target", F.lit(POWER_TARGET))
+    comparison = materialize(compare_models(tested, len(trainers), HOST_HOUR, [_mean_rmse()]))
+    for name in (*TABULAR_TYPES, SEQUENCE_TYPE):
         write_ndjson(comparison.where(F.col("model") == name), f"{output}/reports/{name}")
     register_champions(comparison, champion_path(output), F.concat(F.lit(f"{models}/"), "model"))
     return comparison.drop("target")
 
 
-def answer_requests(requests: DataFrame, champion_record: str, answers_path: str) -> DataFrame:
-    """Score requests from the stored champion record and model alone; stores and returns that."""
+def report_split_errors(spark: SparkSession, output: str) -> DataFrame:
+    """The errors on train, val and test of the models that ``select_power_model`` stored.
+
+    A model that is far better on train than on the others overfits. The report is also written to
+    ``reports/split_errors``; it is empty if no models were trained.
+    """
+    errors = empty_table(spark, SPLIT_ERRORS)
+    if exists(spark, champion_path(output)):
+        groups = _stored_predictions(spark, output, *SPLITS).groupBy("model", "split")
+        errors = groups.agg(F.count("*").alias("n_rows"), _mean_rmse(), *error_measures())
+    return store_report(errors, f"{output}/reports/split_errors")
+
+
+def answer_requests(
+    requests: DataFrame, champion_record: str, answers_path: str, aliases: Aliases | None = None
+) -> DataFrame:
+    """Score requests from the stored champion record and model alone; stores and returns that.
+
+    Without ``aliases``, feature names must match the model's exactly.
+    """
     champion = read_champion(requests.sparkSession, champion_record, POWER_TARGET)
-    answers = score_with_champion(requests, champion).select(
+    answers = score_with_champion(resolve_aliases(requests, aliases or {}), champion).select(
         "request_id",
         F.isnotnull("features").alias("has_features"),
         F.isnotnull("window_values").alias("has_window"),

@@ -102,10 +102,18 @@ def materialize(df: DataFrame, scratch: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` in the shared folder, keeping its partitions and their row order."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+@contextmanager
+def checkpointed(df: DataFrame) -> Iterator[DataFrame]:
+    """Checkpoint ``df`` in the shared folder for a while, keeping its partitions and row order."""
+    spark = df.sparkSession
+    shared_folder(spark)
+    stored = df.checkpoint()
+    folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    try:
+        yield stored
+    finally:
+        file_system, made_here = locate(spark, folder)
+        file_system.delete(made_here, True)
 
 
 def fits_broadcast(df: DataFrame) -> bool:

@@ -1,5 +1,7 @@
 """ARIMA against the textbook Gaussian likelihood, known processes and held-out values."""
 
+import tracemalloc
+from datetime import datetime
 from itertools import product
 
 import numpy as np
@@ -7,7 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from joulecast.functions.errors import rmse
-from joulecast.models.arima import forecast_ahead, rolling_backtest, search_orders
+from joulecast.models.arima import (
+    fitted,
+    forecast_ahead,
+    one_step_forecasts,
+    order_terms,
+    rolling_backtest,
+    search_orders,
+)
 from joulecast.models.arma_likelihood import fit_series
 from joulecast.models.baselines import with_baselines
 from joulecast.models.evaluation import PREDICTED_WINDOW
@@ -122,20 +131,54 @@ def test_backtest_folds_see_only_their_past(spark):
     assert rows[:2] == rows[4:6] and rows[2] != rows[6]
 
 
-def test_seasonal_model_continues_a_daily_cycle_and_short_links_get_their_mean(spark):
+def test_seasonal_model_continues_a_daily_cycle_and_short_links_borrow_it(spark):
     cycle = 10 + 8 * np.sin(2 * np.pi * np.arange(24 * 15) / 24) ** 3
     noisy = cycle[:-24] + arma(24 * 14, 0, 0, level=0) / 2
     rows = [("a", "b", at(60 * hour), 1, energy, 1.0) for hour, energy in enumerate(noisy)]
     rows += [("c", "d", at(0), 1, 6.0, 1.0), ("c", "d", at(125), 1, 3.0, 1.0)]
     rows += [("e", "f", at(0), 1, None, 1.0)]
     rows += [("g", "h", at(60 * hour), 1, 2.0, 1.0) for hour in range(12)]
+    rows += [("i", "j", at(60 * hour), 1, cycle[hour], 1.0) for hour in range(26)]
+    rows += [("k", "l", at(0), 1, 5.0, 1.0)]
     result = records(forecast_next_day(small_table(spark, rows, LINK_SERIES)).orderBy("step"))
     seasonal = [row for row in result if row["src_node"] == "a"]
     assert [row["energy_Wh_hat"] for row in seasonal] == pytest.approx(cycle[-24:], abs=1)
     assert seasonal[0]["hour_ts"] == at(60 * 24 * 14)
     assert seasonal[0]["holdout_rmse"] < seasonal[0]["naive_rmse"]
-    others = [(row["model"], row["energy_Wh_hat"]) for row in result if row["src_node"] != "a"]
-    assert sorted(others) == [("mean", 3.0)] * 24 + [("plain", 2.0)] * 24
+    paths = {
+        node: [row["energy_Wh_hat"] for row in result if row["src_node"] == node] for node in "cegi"
+    }
+    assert {row["status"] for row in result} == {"ok"}
+    assert len(paths["c"]) == 24 and not paths["e"] and paths["g"] == [2.0] * 24
+    assert np.corrcoef(paths["i"], cycle[26:50])[0, 1] > 0.9
+
+
+def test_a_stray_date_does_not_stretch_a_seasonal_series(spark):
+    starts = [datetime(1970, 1, 1), *[at(60 * hour) for hour in range(30)]]
+    rows = [("a", "b", start, 1, 1.0 + start.hour, 1.0) for start in starts]
+    result = forecast_next_day(small_table(spark, rows, LINK_SERIES))
+    assert tuples(result.where("step = 1"), "hour_ts", "status") == [(at(60 * 30), "ok")]
+
+
+def test_one_step_errors_need_memory_for_a_block_only():
+    values = arma(12_000, 0.5, 0.2)
+    tracemalloc.start()
+    fit_series(values, ArimaOrder(0, 0, 0, seasonal_p=1, period=24))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3000 * len(values)
+
+
+def test_stored_coefficients_forecast_each_value_from_those_before(spark):
+    values = arma(60, 0.7, 0.4)
+    series = small_table(spark, [(list(values),)], "values array<double>")
+    modelled = series.withColumn("model", fitted("values", order_terms(ArimaOrder())))
+    [row] = records(modelled.withColumn("path", one_step_forecasts("model", "values")))
+    level, [ar], [ma] = (row["model"][name] for name in ("level", "ar_terms", "ma_terms"))
+    expected = [level]
+    for value in values:
+        expected.append(level + ar * (value - level) + ma * (value - expected[-1]))
+    assert row["path"] == pytest.approx(expected)
 
 
 def test_sample_links_are_fitted_wherever_a_line_can_be(spark, data_dir):

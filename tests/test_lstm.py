@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from joulecast.functions.errors import rmse
@@ -85,6 +86,12 @@ def test_training_job_counts_usable_samples_and_says_why_errors_are_missing(spar
     assert by_link["e"]["initial_loss"] is None
 
 
+def test_losses_are_reported_on_the_true_labels(spark):
+    models = fit_lstm(stack_targets(split_series(spark, {"ab": [1e15] * 20})), SMALL)
+    [(loss,)] = tuples(models.where("target = 'sum_energy_Wh'"), "train_loss")
+    assert loss == pytest.approx(1e30)
+
+
 def test_weights_depend_on_neither_partitioning_nor_later_values(spark):
     def weights(values, partitions):
         stacked = stack_targets(split_series(spark, {"ab": values})).repartition(partitions)
@@ -120,6 +127,12 @@ def test_sharded_training_learns_and_reloads(spark, windows, model, tmp_path):
     assert test.agg(rmse("label") / F.stddev("label")).first()[0] < 0.2
 
 
+def test_one_seed_gives_one_model_on_any_cluster(windows, model, monkeypatch, configure):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    assert fit_sequence_model(select_split(windows, "train").repartition(5), SMALL) == model
+
+
 def test_bad_windows_get_errors_and_others_are_read_whole(spark, model):
     step = [50.0, 8e9, 0.0, 250.0]
     bad = [[], [None], [step, step[:3]], [step + [1.0]], [[*step[:3], None]], [[math.nan] * 4]]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from joulecast.models.arima import forecast_ahead
 from joulecast.models.seasonal import forecast_next_day
-from joulecast.operators import csv_files, kpis
+from joulecast.operators import coverage, csv_files, kpis
 from joulecast.operators.events import event_outcomes
 from joulecast.operators.inbound import clean_messages, route_messages
 from joulecast.operators.nodes import current_nodes, enrich_with_nodes
@@ -20,8 +20,8 @@ from joulecast.queries import energy, events, features
 from joulecast.schemas import CATALOG_ENTRY, LANDED_LINK_EVENT
 from joulecast.session import materialize, scratch_folder, shared_folder
 from joulecast.sources.files import exists
-from joulecast.sources.tables import load
-from tests.building import event, split_series, table
+from joulecast.sources.tables import load, small_table
+from tests.building import LINK_SERIES, at, event, split_series, table
 from tests.comparing import tuples
 
 LIKE_A_CLUSTER = {
@@ -55,8 +55,19 @@ def test_duplicates_are_reduced_before_their_shuffle(spark, tiny_dir):
 
 
 def test_series_operators_share_one_shuffle_after_the_aggregation(spark, tiny_dir):
-    for analysis in (features.sequence_samples, features.gap_filled_link_series):
-        assert plan_of(analysis(spark, tiny_dir)).count("Exchange") == 3
+    assert plan_of(features.sequence_samples(spark, tiny_dir)).count("Exchange") == 3
+
+
+def test_a_long_grid_is_built_in_blocks_and_never_shuffled(spark, configure, monkeypatch):
+    configure(LIKE_A_CLUSTER)
+    monkeypatch.setattr(coverage, "TICKS_PER_BLOCK", 100)
+    energies = {0: 1.0, 1: None, 250: 2.0, 3000: 3.0, 3290: 4.0}
+    rows = [("a", "b", at(5 * tick), 1, energy, 1.0) for tick, energy in energies.items()]
+    grid = coverage.fill_gaps(small_table(spark, rows, LINK_SERIES))
+    filled = [None] * 288 + [energies.get(tick, 0.0) for tick in range(3291)]
+    expected = [(at(5 * tick), filled[tick + 288], filled[tick]) for tick in range(3291)]
+    assert tuples(grid, "window_start_ts", "sum_energy_Wh", "energy_lag_1d") == expected
+    assert largest_share(grid) < 0.3 and "offset" not in plan_of(grid).split("Exchange", 1)[1]
 
 
 def test_both_deduplications_share_one_scan(spark, tiny_dir, configure):

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,20 +16,20 @@ from joulecast.models.link_trees import (
 )
 from joulecast.models.node_encoding import design_matrix, node_vocabulary
 from joulecast.models.power_trees import REQUEST_FEATURES, fit_baseline, predict_test_hours
-from joulecast.models.scoring import align_features, score_tabular
+from joulecast.models.scoring import REQUEST_ALIASES, align_features, resolve_aliases, score_tabular
 from joulecast.models.trees import TabularModel
 from joulecast.operators.features import causal_features, input_names
 from joulecast.operators.power import hourly_features, power_series
 from joulecast.operators.series import select_split
 from joulecast.plans.forecasts import causal_ensembles, forecast_utilisation, tree_forecasts
 from joulecast.schemas import SCORING_REQUEST
-from joulecast.session import materialize
+from joulecast.session import materialize, shared_folder
 from joulecast.settings import TreeSettings
 from joulecast.sources.streams import replay
 from joulecast.sources.tables import small_table
 from joulecast.streaming.power import answer_request_stream
 from joulecast.streaming.running import StreamRun
-from tests.building import LINK_SERIES, at, lines, power_export, split_series, table
+from tests.building import LINK_SERIES, at, lines, power_export, split_series, stored_files, table
 from tests.comparing import assert_rows, records, tuples
 
 SMALL = TreeSettings(n_trees=3, max_depth=3, learning_rate=0.3, min_leaf_rows=5)
@@ -51,7 +52,7 @@ def test_stored_trees_learn_a_cycle(features, ensembles):
     assert forecasts.count() == 2 * select_split(features, "test").count()
     relative = forecasts.groupBy("target").agg(rmse() / F.stddev("y"))
     assert all(error < 0.1 for _, error in tuples(relative))
-    names = ensembles[ENERGY].feature_names()
+    names = ensembles[ENERGY].feature_names().first().feature_names
     assert names[31:] == ["src_node_a", "src_node_c", "src_node_e", "dst_node_b", "dst_node_f"]
 
 
@@ -79,15 +80,22 @@ def test_unseen_nodes_have_no_slot_and_are_still_predicted(spark, features, ense
     assert predicted.count() == select_split(strangers, "test").count() == 4
 
 
-def test_large_fleets_are_told_apart_by_a_few_digits(spark):
-    fleet = {(f"n{n:02}", "hub"): [10 * (n in (2, 11))] * 10 for n in range(12)}
+def test_every_node_of_a_large_fleet_has_its_own_indicator(spark):
+    fleet = {(f"n{n:04}", "hub"): [10 * (n in (2, 1099))] * 10 for n in range(1100)}
     rows = materialize(split_series(spark, {**fleet, ("stranger", "hub"): [None, 0]}))
-    settings = replace(SMALL, n_trees=1, max_depth=4, max_bins=5, min_leaf_rows=1, column_sample=1)
-    packed = LinkEnsemble.fit(rows, ENERGY, ["n_events"], settings, max_indicators=4)
-    assert len(packed.feature_names()) == 1 + 2 * 2
-    predictions = packed.predictions(rows)
+    settings = replace(SMALL, n_trees=1, max_depth=2, min_leaf_rows=1, column_sample=1)
+    ensemble = LinkEnsemble.fit(rows, ENERGY, ["n_events"], settings)
+    assert ensemble.n_features == len(ensemble.feature_names().first().feature_names) == 1 + 1101
+    predictions = ensemble.predictions(rows)
     assert predictions.where("src_node != 'stranger'").agg(rmse()).first()[0] == 0
-    assert predictions.where("src_node = 'stranger'").count() == 1
+    assert tuples(predictions.where("src_node = 'stranger'"), "y_hat") == [(0.0,)]
+
+
+def test_training_leaves_nothing_in_the_shared_folder(spark, features, tmp_path):
+    shared = Path(shared_folder(spark))
+    before = stored_files(shared)
+    causal_ensembles(features, str(tmp_path), replace(SMALL, n_trees=1), [ENERGY])
+    assert stored_files(shared) == before
 
 
 def test_validation_curve_ends_at_the_full_error(features, ensembles):
@@ -148,6 +156,22 @@ def test_requests_are_aligned_to_the_model(spark):
     assert tuples(align_features(requests, []), "request_id", *shown)[0] == (0, [2.0, 9.0], 0, 0)
 
 
+def test_a_canonical_name_wins_and_otherwise_its_first_alias(spark):
+    cpu, memory = REQUEST_ALIASES
+    maps = [[("mem", 3.0), ("cpu", 2.0), ("cpu_util", 1.0)], [(cpu, None), ("cpu", 2.0)]]
+    maps += [[("CPU", 2.0)], None]
+    rows = [{"request_id": n, "features": given} for n, given in enumerate(maps)]
+    requests, shown = table(spark, SCORING_REQUEST, rows), ["applied_aliases", "aligned"]
+    resolved = align_features(resolve_aliases(requests, REQUEST_ALIASES), [cpu, memory])
+    assert tuples(resolved, "request_id", *shown) == [
+        (0, ["cpu_util", "mem"], [1.0, 3.0]),
+        (1, [], [None, 0.0]),
+        (2, [], [0.0, 0.0]),
+        (3, None, None),
+    ]
+    assert tuples(resolve_aliases(requests, {}), *requests.columns) == tuples(requests)
+
+
 def test_reloaded_baseline_imputes_and_answers_streams_like_tables(spark, tmp_path):
     hours = materialize(hourly_features(power_series(lines(spark, {"a.csv": power_export(400)}))))
     fit_baseline(hours, SMALL).save(str(tmp_path / "model"))
