@@ -2,37 +2,82 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from joulecast.session import scratch_folder
-from joulecast.sources.files import exists, make_folder, move
-from joulecast.sources.json_files import STRICT_JSON
+from joulecast.sources.files import exists, locate, make_folder, move, names_in
+from joulecast.sources.json_files import scan_json_lines
 from joulecast.sources.lines import write_files
 
+MAX_BATCH_BYTES = 1 << 27
+# Kafka bounds a batch by records, which are taken to be about this large.
+_RECORD_BYTES = 256
 _MIN_ROWS_PER_FILE = 8000
 
 
+def bounded_reader(spark: SparkSession, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
+    """A reader that works through a backlog in bounded batches, the oldest files first.
+
+    Watermarks move only between batches, so this also keeps state from growing with the backlog.
+    """
+    return spark.readStream.options(
+        maxBytesPerTrigger=max_batch_bytes,
+        maxOffsetsPerTrigger=max(1, max_batch_bytes // _RECORD_BYTES),
+    )
+
+
 def watch_folder(
-    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    file_format: str = "parquet",
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """A stream of the rows in the Parquet or JSON-lines files that land under ``path``."""
-    options = STRICT_JSON if file_format == "json" else {}
-    return spark.readStream.load(path, file_format, schema, recursiveFileLookup=True, **options)
+    """A stream of the rows in the Parquet or JSON-lines files that land under ``path``.
+
+    If the schema has ``arrived_at``, a row without one arrived when its file landed.
+    """
+    reader = bounded_reader(spark, max_batch_bytes)
+    landed = F.col("_metadata.file_modification_time").alias("_landed")
+    if file_format == "json":
+        rows = scan_json_lines(reader, path, schema, landed)
+    else:
+        rows = reader.load(path, file_format, schema, recursiveFileLookup=True).select("*", landed)
+    if "arrived_at" in schema.names:
+        rows = rows.withColumn("arrived_at", F.coalesce("arrived_at", "_landed"))
+    return rows.drop("_landed")
 
 
 def follow_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A stream of the batches that another stream commits to a Parquet table, each one whole."""
+    """A stream of the batches that another stream commits to a Parquet table, each one whole.
+
+    A bound in bytes could split such a batch and hand on a link's later windows first.
+    """
     return spark.readStream.schema(schema).parquet(path)
 
 
+def _stamp_in_name_order(spark: SparkSession, folder: str) -> None:
+    """Give files rising modification times up to now, which is the order that streams read in."""
+    names = names_in(spark, folder)
+    for millis, name in enumerate(names, start=time.time_ns() // 1_000_000 - len(names)):
+        file_system, location = locate(spark, f"{folder}/{name}")
+        file_system.setTimes(location, millis, -1)
+
+
 def replay(
-    history: DataFrame, landing: str, order_by: str, deliveries: int = 2
+    history: DataFrame,
+    landing: str,
+    order_by: str,
+    deliveries: int = 2,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> Iterator[DataFrame]:
-    """Land a stored table in a folder, in order and in deliveries of about equal size.
+    """Land a stored table in a folder, file by file in order and in deliveries of similar size.
 
     The folder's stream is yielded after each delivery. Running a streaming job on it each time
     backfills that job exactly as scheduled runs would have, stopping and resuming in between.
@@ -43,8 +88,11 @@ def replay(
     ends, n_rows = history.agg(F.percentile_approx(position, shares, 100), F.count("*")).first()
     delivery = sum(((position > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
     numbered = history.withColumn("delivery", F.coalesce(delivery, F.lit(0)))
+    # By their origin, even rows of one instant can be spread over several tasks.
+    in_order = numbered.withColumn("_origin", F.spark_partition_id())
+    in_order = in_order.orderBy("delivery", order_by, "_origin").drop("_origin")
     rows_per_core = n_rows // (deliveries * spark.sparkContext.defaultParallelism)
-    writer = numbered.write.option("maxRecordsPerFile", max(rows_per_core, _MIN_ROWS_PER_FILE))
+    writer = in_order.write.option("maxRecordsPerFile", max(rows_per_core, _MIN_ROWS_PER_FILE))
 
     make_folder(spark, landing)
     with scratch_folder(spark, beside=landing) as scratch:
@@ -52,8 +100,9 @@ def replay(
         for number in range(deliveries):
             pending = f"{scratch}/pending/delivery={number}"
             if exists(spark, pending):
+                _stamp_in_name_order(spark, pending)
                 move(spark, pending, f"{landing}/delivery-{number}")
-            yield watch_folder(spark, landing, history.schema)
+            yield watch_folder(spark, landing, history.schema, max_batch_bytes=max_batch_bytes)
 
 
 def replay_files(lines: DataFrame, landing: str, deliveries: int = 2) -> Iterator[str]:

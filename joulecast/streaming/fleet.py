@@ -2,89 +2,120 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.streaming import DataStreamWriter
 
-from joulecast.functions.times import period_start, utc_date
-from joulecast.operators.devices import latest_changes, latest_per_key
+from joulecast.functions.times import HOUR_S, period_number, period_start, utc_date
 from joulecast.operators.inbound import clean_messages, route_messages
+from joulecast.operators.rows import is_among
 from joulecast.operators.windows import WINDOW_S
-from joulecast.schemas import COUNT, INSTANT, METRIC_SERIES, NUMBER, TEXT, WINDOW_START, record
-from joulecast.session import concurrently, materialize, scratch_folder
+from joulecast.schemas import (
+    COUNT,
+    DEVICE_CHANGE,
+    INSTANT,
+    METRIC_SERIES,
+    NUMBER,
+    TEXT,
+    WINDOW_START,
+    record,
+)
+from joulecast.session import concurrently
+from joulecast.sources.change_log import ChangeLog
 from joulecast.sources.tables import PartitionedTable
-from joulecast.streaming.running import StreamRun, for_each_batch, upsert_by_key
-
-DEFAULT_BUCKETS = 16
+from joulecast.streaming.running import StreamRun, for_each_batch
 
 _SERIES = dict.fromkeys(METRIC_SERIES, TEXT)
+_WINDOW_KEY = [*METRIC_SERIES, WINDOW_START]
+_HOURS_PER_WEEK = 168
+
 LATEST_VALUE = record(**_SERIES, message_id=COUNT, site=TEXT, ts=INSTANT, value=NUMBER)
 METRIC_WINDOW = record(
     **_SERIES,
     window_start_ts=INSTANT,
     n_values=COUNT,
     **dict.fromkeys(("avg_value", "min_value", "max_value"), NUMBER),
-    date=DateType(),
 )
 
 
-def maintain_device_table(
-    changes: DataFrame, path: str, run: StreamRun, buckets: int = DEFAULT_BUCKETS
-) -> None:
-    """Apply a device changelog to a table, with upserts and deletions.
+def device_log(spark: SparkSession, path: str) -> ChangeLog:
+    """Each device's last change. Deletions stay, so an older change cannot bring a device back."""
+    return ChangeLog(spark, path, DEVICE_CHANGE, ["device_key"], ["change_offset"])
 
-    The stream remembers each device's last offset, deleted or not, so a straggling older change
-    cannot bring a device back.
-    """
-    latest = latest_changes(changes).withColumn("deleted", F.isnull("body"))
-    run.execute(changes.sparkSession, devices=upsert_by_key(latest, path, ["device_key"], buckets))
 
+def read_device_table(spark: SparkSession, path: str) -> DataFrame:
+    """The devices that ``maintain_device_table`` has stored and not deleted."""
+    return device_log(spark, path).read().where(F.isnotnull("body"))
 
-def maintain_latest_values(
-    messages: DataFrame, path: str, run: StreamRun, buckets: int = DEFAULT_BUCKETS
-) -> None:
-    """Keep each node metric's newest clean value by its own time, not by arrival."""
+
+def latest_values(spark: SparkSession, path: str) -> ChangeLog:
+    """Each node metric's newest value by its own time, not by arrival."""
+    return ChangeLog(spark, path, LATEST_VALUE, METRIC_SERIES, ["ts", "message_id"])
+
+
+def metric_windows(spark: SparkSession, path: str) -> ChangeLog:
+    """Five-minute statistics. A window only gains readings, so its fullest version is current."""
+    return ChangeLog(spark, path, METRIC_WINDOW, _WINDOW_KEY, ["n_values"])
+
+
+def _upsert_into(
+    rows: DataFrame, table: Callable[[SparkSession, str], ChangeLog], path: str
+) -> DataStreamWriter:
+    def upsert(batch: DataFrame, _: int) -> None:
+        table(batch.sparkSession, path).upsert(batch)
+
+    return rows.writeStream.foreachBatch(upsert)
+
+
+def maintain_device_table(changes: DataFrame, path: str, run: StreamRun) -> None:
+    """Apply a device changelog to a ``device_log``, with upserts and deletions."""
+    rows = changes.select(DEVICE_CHANGE.names)
+    run.execute(changes.sparkSession, devices=_upsert_into(rows, device_log, path))
+
+
+def maintain_latest_values(messages: DataFrame, path: str, run: StreamRun) -> None:
+    """Keep ``latest_values`` current from the clean ones among device messages."""
     metrics = clean_messages(route_messages(messages)).select(LATEST_VALUE.names)
-    latest = latest_per_key(metrics, METRIC_SERIES, ["ts", "message_id"])
-    run.execute(messages.sparkSession, latest=upsert_by_key(latest, path, METRIC_SERIES, buckets))
+    run.execute(messages.sparkSession, latest=_upsert_into(metrics, latest_values, path))
 
 
 def maintain_metric_windows(
     messages: DataFrame, windows_path: str, readings_path: str, run: StreamRun
 ) -> None:
-    """Keep five-minute statistics per node metric, counting equal readings once however late.
+    """Keep ``metric_windows`` current, counting equal readings once however late they are.
 
     Without a limit on lateness, stream state would have to hold every reading ever seen. Instead
-    the readings go to a table by date, and the windows that a batch touches are recomputed from
-    it, which also makes a replayed batch harmless.
+    the readings go to a table by date and hour. The windows that a batch touches are recomputed
+    from just those hours, which also makes a replayed batch harmless.
     """
-    key = [*METRIC_SERIES, WINDOW_START, "date"]
     readings = clean_messages(route_messages(messages)).select(
         *METRIC_SERIES,
         period_start("ts", WINDOW_S).alias(WINDOW_START),
         utc_date("ts").alias("date"),
+        F.pmod(period_number("ts", HOUR_S), _HOURS_PER_WEEK).alias("hour_of_week"),
         "ts",
         "value",
     )
 
     def update(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
-        seen = PartitionedTable(spark, readings_path, readings.schema)
-        windows = PartitionedTable(spark, windows_path, METRIC_WINDOW)
-        touched = batch.select(key).distinct()
-        earlier = seen.read(seen.partitions_of(batch)).join(touched, key, "left_semi")
+        seen = PartitionedTable(spark, readings_path, readings.schema, sort_by=["hour_of_week"])
+        dates, hours = batch.agg(
+            F.collect_set(F.col("date").cast("string")), F.collect_set("hour_of_week")
+        ).first()
+        nearby = seen.read(dates).where(is_among("hour_of_week", hours))
+        earlier = nearby.join(batch.select(_WINDOW_KEY).distinct(), _WINDOW_KEY, "left_semi")
         values = earlier.unionByName(batch).distinct()
-        recomputed = values.groupBy(key).agg(
+        recomputed = values.groupBy(_WINDOW_KEY).agg(
             F.count("*").alias("n_values"),
             F.avg("value").alias("avg_value"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )
-        with scratch_folder(spark) as scratch:
-            changes = materialize(recomputed, scratch)
-            writes = [partial(windows.upsert, changes, key), partial(seen.append, batch)]
-            concurrently(spark, writes)
+        windows = metric_windows(spark, windows_path)
+        concurrently(spark, [partial(windows.upsert, recomputed), partial(seen.append, batch)])
 
     run.execute(messages.sparkSession, metric_windows=for_each_batch(readings, update))

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from joulecast.models.scoring import score_tabular
+from joulecast.models.scoring import resolve_aliases, score_tabular
 from joulecast.models.trees import TabularModel
 from joulecast.operators.csv_files import CSV_SUFFIX
 from joulecast.operators.power import power_series
+from joulecast.operators.validation import Aliases
 from joulecast.schemas import COUNT, INSTANT, NUMBER, TEXT, record
 from joulecast.session import scratch_folder
 from joulecast.sources.lines import number_lines, scan_text
+from joulecast.sources.streams import bounded_reader
 from joulecast.sources.tables import write_batch
 from joulecast.streaming.running import StreamRun, append_to
 
@@ -27,13 +29,17 @@ def ingest_power_files(spark: SparkSession, landing: str, path: str, run: Stream
         with scratch_folder(scanned.sparkSession) as scratch:
             write_batch(power_series(number_lines(scanned, landing, scratch)), path, batch_id)
 
-    lines = scan_text(spark.readStream, landing, f"*{CSV_SUFFIX}")
+    lines = scan_text(bounded_reader(spark, run.max_batch_bytes), landing, f"*{CSV_SUFFIX}")
     run.execute(spark, power_files=lines.writeStream.foreachBatch(ingest))
 
 
 def answer_request_stream(
-    requests: DataFrame, model: TabularModel, path: str, run: StreamRun
+    requests: DataFrame,
+    model: TabularModel,
+    path: str,
+    run: StreamRun,
+    aliases: Aliases | None = None,
 ) -> None:
     """Append an answer for every request, by the same code that scores a table."""
-    answers = score_tabular(requests, model).select(ANSWER.names)
+    answers = score_tabular(resolve_aliases(requests, aliases or {}), model).select(ANSWER.names)
     run.execute(requests.sparkSession, answers=append_to(answers, path))

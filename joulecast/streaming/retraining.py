@@ -3,7 +3,7 @@
 Each micro-batch of closed windows goes through three steps:
 
 1. Each target's champion, which was fitted before the batch, forecasts its windows.
-2. Challengers are fitted to the train and val part of every link's recent history.
+2. Challengers are fitted to the train and val part of every link's whole history.
 3. Champion and challengers are scored on the batch's test windows, which none has seen. A
    challenger that is clearly better takes over from the next batch on.
 
@@ -19,17 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from joulecast.functions.arrays import array_mean, array_sum
+from joulecast.functions.arrays import array_mean
 from joulecast.functions.errors import rmse
-from joulecast.functions.times import DAY_S, utc_date
-from joulecast.models.arima import coefficients, fitted, order_terms
-from joulecast.models.evaluation import PREDICTED_WINDOW
+from joulecast.models.arima import ARIMA_MODEL, fitted, one_step_forecasts, order_terms
+from joulecast.models.evaluation import MIN_ARIMA_VALUES, PREDICTED_WINDOW
 from joulecast.operators.rows import spread
 from joulecast.operators.series import (
     assign_splits,
     in_split,
-    known_values,
-    preceding,
+    stack_targets,
     timeline,
     values_in_order,
 )
@@ -41,7 +39,6 @@ from joulecast.schemas import (
     TARGETS,
     TEXT,
     WINDOW_START,
-    extended,
     record,
 )
 from joulecast.session import materialize, scratch_folder
@@ -58,8 +55,8 @@ FALLBACK, FALLBACK_VERSION = "rolling_mean", -1
 
 _LINK_TARGET = dict.fromkeys(LINK_TARGET, TEXT)
 _CONTENDER = ["target", "model_type", "version"]
-_COEFFICIENTS = record(**_LINK_TARGET, model_type=TEXT, level=NUMBER, ar=NUMBER, ma=NUMBER)
 
+CHALLENGER = record(**_LINK_TARGET, model_type=TEXT, model=ARIMA_MODEL, batch_id=COUNT)
 TRIAL = record(
     target=TEXT,
     model_type=TEXT,
@@ -75,56 +72,62 @@ LIVE_FORECAST = record(
 
 @dataclass(frozen=True)
 class RetrainSettings:
-    """How much history challengers learn from, and what it takes to replace a champion."""
+    """What it takes to replace a champion."""
 
-    history_days: int = 28
-    min_fit_values: int = 30
-    memory: int = 48
     min_test_rows: int = 30
     min_gain: float = 0.005
 
 
-def _one_step_forecast() -> Column:
-    """An ARMA(1, 1) forecast as a weighted sum of the ``recent`` values, nearest first."""
-    level, ar, ma = F.col("level"), F.col("ar"), F.coalesce("ma", F.lit(0.0))
-    weighted = F.transform("recent", lambda y, age: (ar + ma) * F.pow(-ma, age) * (y - level))
-    rolling_mean = array_mean(F.slice("recent", 1, FeatureSettings.rolling))
-    return F.coalesce(level + array_sum(weighted), rolling_mean)
-
-
-def _recent_history(batch: DataFrame, windows_path: str, settings: RetrainSettings) -> DataFrame:
-    """Recent values up to the batch's end, each with those before it and whether it ``is_new``."""
+def _whole_series(batch: DataFrame, windows_path: str) -> DataFrame:
+    """Each series' known ``values`` up to the batch's end, and its ``new_windows``."""
     second = F.unix_seconds(WINDOW_START)
     first, last = map(F.lit, batch.agg(F.min(second), F.max(second)).first())
-    since = utc_date(F.timestamp_seconds(first - settings.history_days * DAY_S))
-    stored = read_or_empty(batch.sparkSession, windows_path, CLOSED_WINDOW)
-    windows = stored.where((F.col("date") >= since) & (second <= last))
-    recent = F.reverse(preceding(F.col("y"), timeline(LINK_TARGET), settings.memory))
-    values = known_values(assign_splits(windows, timeline()))
-    return values.withColumns({"recent": recent, "is_new": second >= first})
+    windows = read_or_empty(batch.sparkSession, windows_path, CLOSED_WINDOW).where(second <= last)
+    stacked = stack_targets(assign_splits(windows, timeline()))
+    earlier = timeline(LINK_TARGET).rowsBetween(Window.unboundedPreceding, -1)
+    new_window = F.when(second >= first, F.struct(WINDOW_START, "y", "split", "n_before"))
+    return (
+        stacked.withColumn("n_before", F.count("y").over(earlier).cast("int"))
+        .groupBy(*LINK_TARGET)
+        .agg(
+            values_in_order(F.isnotnull("y")).alias("values"),
+            F.count(F.when(in_split("train", "val"), F.col("y"))).cast("int").alias("n_fit"),
+            F.collect_list(new_window).alias("new_windows"),
+        )
+    )
 
 
-def _fit_challengers(history: DataFrame, settings: RetrainSettings) -> DataFrame:
+def _fit_challengers(series: DataFrame) -> DataFrame:
     orders = [
         F.struct(F.lit(name).alias("model_type"), order_terms(order).alias("terms"))
         for name, order in CHALLENGERS.items()
     ]
+    model = fitted(F.slice("values", 1, F.col("n_fit")), F.col("terms"))
     return (
-        spread(history, LINK_TARGET)
-        .groupBy(*LINK_TARGET)
-        .agg(values_in_order(in_split("train", "val")).alias("values"))
-        .where(F.size("values") >= settings.min_fit_values)
+        spread(series.where(F.col("n_fit") >= MIN_ARIMA_VALUES), LINK_TARGET)
         .select("*", F.inline(F.array(*orders)))
-        .withColumn("model", fitted("values", F.col("terms")))
-        .select(*LINK_TARGET, "model_type", *coefficients("level", "ar", "ma"))
+        .select(*LINK_TARGET, "model_type", model.alias("model"))
     )
 
 
-def _predict(rows: DataFrame, contenders: DataFrame, models: DataFrame) -> DataFrame:
-    """Every contender's forecast of its target's rows; there are a few contenders per target."""
-    paired = rows.join(F.broadcast(contenders), "target")
+def _predict(series: DataFrame, contenders: DataFrame, models: DataFrame) -> DataFrame:
+    """Every contender's forecast of its target's new windows; there are a few per target."""
+
+    def forecast(window: Column) -> Column:
+        n_recent = F.least(window["n_before"], F.lit(FeatureSettings.rolling))
+        rolling_mean = array_mean(F.slice("values", window["n_before"] - n_recent + 1, n_recent))
+        y_hat = F.coalesce(F.get("path", window["n_before"]), rolling_mean)
+        return window.withField("y_hat", y_hat)
+
+    paired = series.where(F.size("new_windows") > 0).join(F.broadcast(contenders), "target")
     modelled = paired.join(models, [*LINK_TARGET, "model_type", "version"], "left")
-    return modelled.withColumn("y_hat", _one_step_forecast())
+    return modelled.withColumn("path", one_step_forecasts("model", "values")).select(
+        *LINK_TARGET,
+        "model_type",
+        "version",
+        F.isnotnull("path").alias("has_model"),
+        F.inline_outer(F.transform("new_windows", forecast)),
+    )
 
 
 def choose_champions(trials: DataFrame, version: int, settings: RetrainSettings) -> DataFrame:
@@ -152,7 +155,11 @@ def retrain_and_forecast(
     run: StreamRun,
     settings: RetrainSettings = RetrainSettings(),
 ) -> None:
-    """Follow a table of closed link windows, writing ``forecasts``, ``models`` and ``trials``."""
+    """Follow a table of closed link windows, writing ``forecasts``, ``models`` and ``trials``.
+
+    Every closed window gets a forecast row per target. Its ``y_hat`` is null only while the link
+    has no earlier value of that target.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -160,17 +167,16 @@ def retrain_and_forecast(
         entrants += [(target, name, batch_id) for target in TARGETS for name in CHALLENGERS]
         contenders = small_table(session, entrants, TRIAL[: len(_CONTENDER)])
         with scratch_folder(session) as scratch:
-            history = materialize(_recent_history(batch, windows_path, settings), scratch)
-            write_batch(_fit_challengers(history, settings), f"{output}/models", batch_id)
+            series = materialize(_whole_series(batch, windows_path), scratch)
+            write_batch(_fit_challengers(series), f"{output}/models", batch_id)
             models = (
-                read_or_empty(session, f"{output}/models", extended(_COEFFICIENTS, batch_id=COUNT))
+                read_or_empty(session, f"{output}/models", CHALLENGER)
                 .withColumnRenamed("batch_id", "version")
                 .where(F.col("version").isin(*{version for _, _, version in entrants}))
             )
-            fresh = history.where(F.col("is_new") & (F.size("recent") > 0))
-            predictions = _predict(fresh, contenders, models)
+            predictions = materialize(_predict(series, contenders, models), scratch)
 
-            has_model = F.isnotnull("level")
+            has_model = F.col("has_model")
             live = predictions.where(F.col("version") < batch_id).select(
                 *PREDICTED_WINDOW,
                 "y",

@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import threading
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from joulecast.session import materialize, scratch_folder
 from joulecast.sources.files import as_uri
-from joulecast.sources.tables import PartitionedTable
+from joulecast.sources.streams import MAX_BATCH_BYTES
 
 _POLL_S = 1
 _RENAMING_CHECKPOINTS = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
+_STATE_OFF_THE_HEAP = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
 
 
 @contextmanager
@@ -25,6 +33,7 @@ def _stream_defaults(spark: SparkSession, checkpoints: str) -> Iterator[None]:
     """Settings for the streams started inside, where the session has not chosen its own."""
     # Adaptive execution cannot merge state partitions, and each costs a commit per batch.
     defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults |= _STATE_OFF_THE_HEAP
     if as_uri(spark, checkpoints).startswith("file:"):
         # On a mounted folder the default manager starts several processes for every rename.
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = _RENAMING_CHECKPOINTS
@@ -43,18 +52,20 @@ class StreamRun:
     """Where a job keeps its checkpoints, and how long it runs.
 
     Without ``every`` it takes in all that has landed and stops, which suits a scheduler. With an
-    interval such as ``"1 minute"`` it keeps running.
+    interval such as ``"1 minute"`` it keeps running. Either way, its source is read in batches of
+    at most ``max_batch_bytes``, or of one file if that is larger.
     """
 
     checkpoints: str
     every: str | None = None
+    max_batch_bytes: int = MAX_BATCH_BYTES
 
     def execute(self, spark: SparkSession, **writers: DataStreamWriter) -> None:
         """Run the named streams together until all have ended or one fails."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         started = []
         try:
-            with _stream_defaults(spark, self.checkpoints):
+            with _starting, _stream_defaults(spark, self.checkpoints):
                 for name, writer in writers.items():
                     located = writer.option("checkpointLocation", f"{self.checkpoints}/{name}")
                     started.append(located.trigger(**trigger).start())
@@ -79,20 +90,3 @@ def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None]) ->
             handle(materialize(batch, scratch), batch_id)
 
     return rows.writeStream.foreachBatch(handle_stored)
-
-
-def upsert_by_key(
-    updates: DataFrame, path: str, keys: Sequence[str], buckets: int
-) -> DataStreamWriter:
-    """Keep a table equal to a streaming aggregate, rewriting only the key buckets that change.
-
-    A row whose ``deleted`` column is true leaves the table. ``buckets`` must stay the same for
-    the life of the table.
-    """
-    bucketed = updates.withColumn("bucket", F.pmod(F.hash(*keys), buckets))
-    schema = bucketed.drop("deleted").schema
-
-    def upsert(batch: DataFrame, _: int) -> None:
-        PartitionedTable(batch.sparkSession, path, schema, "bucket").upsert(batch, keys)
-
-    return for_each_batch(bucketed, upsert).outputMode("update")

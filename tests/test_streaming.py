@@ -1,11 +1,20 @@
 """Streams with late rows, unusual batch boundaries, restarts and replayed batches."""
 
+import json
+import os
+from collections import Counter
+from dataclasses import replace
+from datetime import UTC
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from joulecast.functions.errors import rmse
+from joulecast.operators.events import type_events
 from joulecast.operators.power import POWER_SERIES
 from joulecast.schemas import DEAD_LETTER, DEVICE_CHANGE, LANDED_LINK_EVENT
+from joulecast.sources import change_log, streams
 from joulecast.sources.json_files import write_ndjson
 from joulecast.sources.streams import follow_table, replay, watch_folder
 from joulecast.sources.tables import read_table, small_table
@@ -19,8 +28,8 @@ from joulecast.streaming.retraining import (
     choose_champions,
     retrain_and_forecast,
 )
-from joulecast.streaming.running import StreamRun
-from tests.building import arma, at, event, events, messages, write_tree
+from joulecast.streaming.running import StreamRun, append_to
+from tests.building import arma, at, event, events, messages, stored_files, write_tree
 from tests.comparing import assert_rows, tuples
 
 
@@ -99,7 +108,7 @@ def test_an_older_change_never_revives_a_deleted_device(spark, rig):
         rows = [(key, offset, at(0), body) for key, offset, body in changes]
         stream = rig.land(small_table(spark, rows, DEVICE_CHANGE))
         fleet.maintain_device_table(stream, rig.path("devices"), rig.run)
-        return rig.read("devices", DEVICE_CHANGE, "device_key", "body")
+        return tuples(fleet.read_device_table(spark, rig.path("devices")), "device_key", "body")
 
     assert apply(("a", 2, "new")) == [("a", "new")]
     assert apply(("a", 5, None), ("b", 6, None)) == []
@@ -107,11 +116,63 @@ def test_an_older_change_never_revives_a_deleted_device(spark, rig):
     assert apply(("a", 4, "stale"), ("b", 7, "")) == [("b", "")]
 
 
+def test_changes_leave_stored_files_alone_and_a_stop_loses_nothing(spark, rig, monkeypatch):
+    def changes(n_devices, offset):
+        key, changed_at = F.col("id").cast("string"), F.lit(None).cast("timestamp")
+        rows = spark.range(n_devices).select(key, F.lit(offset).cast("long"), changed_at, key)
+        return rows.toDF(*DEVICE_CHANGE.names)
+
+    def stop(*_):
+        raise InterruptedError
+
+    log = replace(fleet.device_log(spark, rig.path("devices")), changes_per_snapshot=2)
+    log.upsert(changes(100_000, 1))
+    before = stored_files(rig.root / "devices")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(change_log, "move", stop)
+        log.upsert(changes(500, 9))
+    log.upsert(changes(100, 2))
+    assert before.items() < stored_files(rig.root / "devices").items()
+    assert tuples(log.read().groupBy("change_offset").count()) == [(1, 99_900), (2, 100)]
+
+    log.upsert(changes(10, 3))
+    assert all("snapshot" in name for name in log.read().inputFiles())
+    assert tuples(log.read().groupBy("change_offset").count()) == [(1, 99_900), (2, 90), (3, 10)]
+
+
+def test_a_backlog_runs_as_several_batches_with_little_state(spark, rig, monkeypatch):
+    monkeypatch.setattr(streams, "_MIN_ROWS_PER_FILE", 1)
+    history = events(spark, *[event(str(n), 3 * n) for n in range(1200)]).repartition(5)
+    [stream] = replay(history, rig.path("landing"), "arrived_at", 1, max_batch_bytes=1)
+    closed = links.closed_windows(type_events(stream), "5 minutes", 7200)
+    writer = append_to(closed, rig.path("windows")).trigger(availableNow=True)
+    query = writer.start(checkpointLocation=rig.path("checkpoint"))
+    query.awaitTermination()
+    batches = [progress for progress in query.recentProgress if progress.numInputRows]
+    state_rows = [state.numRowsTotal for batch in batches for state in batch.stateOperators]
+    assert len(batches) >= 6 and max(state_rows) < 1200 / 2
+    counts = Counter(at(3 * n // 5 * 5) for n in range(1200) if 3 * n < 3475)
+    assert dict(rig.read("windows", links.CLOSED_WINDOW, "window_start_ts", "n_events")) == counts
+
+
+def test_events_without_an_arrival_time_arrive_with_their_file(spark, rig):
+    starts = {"early": 0, "later": 200}
+    for name, minute in starts.items():
+        line = json.dumps(event(name, minute, arrived_at=None))
+        write_tree(rig.root / "landing", {name: [line]})
+        landed = at(minute + 1).replace(tzinfo=UTC).timestamp()
+        os.utime(rig.root / "landing" / name, (landed, landed))
+    stream = watch_folder(spark, rig.path("landing"), LANDED_LINK_EVENT, "json")
+    links.close_link_windows(stream, rig.path("windows"), rig.path("late"), rig.run)
+    assert rig.read("windows", links.CLOSED_WINDOW, "window_start_ts") == [(at(0),)]
+
+
 def test_latest_values_go_by_their_own_time(spark, rig):
     for first_id, batch in ((0, [reading(9, 1), reading(9, 2)]), (5, [reading(3, 7), "junk"])):
         stream = rig.land(messages(spark, batch, first_id=first_id))
         fleet.maintain_latest_values(stream, rig.path("latest"), rig.run)
-    assert rig.read("latest", fleet.LATEST_VALUE, "message_id", "ts", "value") == [(1, at(9), 2.0)]
+    latest = fleet.latest_values(spark, rig.path("latest")).read()
+    assert tuples(latest, "message_id", "ts", "value") == [(1, at(9), 2.0)]
 
 
 def test_metric_windows_take_late_readings_and_ignore_redeliveries(spark, rig):
@@ -123,7 +184,7 @@ def test_metric_windows_take_late_readings_and_ignore_redeliveries(spark, rig):
     rig.lose_last_commit("metric_windows")
     apply(reading(0, 1), reading(0, 3), reading(4, 8))
     shown = ["window_start_ts", "n_values", "avg_value", "max_value"]
-    assert rig.read("windows", fleet.METRIC_WINDOW, *shown) == [
+    assert tuples(fleet.metric_windows(spark, rig.path("windows")).read(), *shown) == [
         (at(0), 3, 4.0, 8.0),
         (at(50_000), 1, 9.0, 9.0),
     ]
@@ -189,7 +250,19 @@ def test_live_forecasts_switch_to_a_better_model(spark, rig):
     assert before[:3] == ("a", -1, "rolling_mean") and unmodelled == ("c", 0, "rolling_mean", 0.0)
     assert after[1] == 0 and after[2] in ("ar1", "arima") and after[3] < 1.2 < 2 < before[3]
     n_closed = len(rig.read("windows", links.CLOSED_WINDOW))
-    assert energy.count() == n_closed - 2
+    assert (energy.count(), energy.where("y_hat IS NULL").count()) == (n_closed, 2)
+
+
+def test_windows_from_long_ago_and_short_links_shape_the_challengers(spark, rig):
+    year = 365 * 24 * 60
+    old = [event(f"old{n}", 5 * n, energy=100.0 + n % 2) for n in range(10)]
+    new = [event(f"new{n}", year + 5 * n, energy=1.0 + n % 2) for n in range(10)]
+    for delivery in ([*old, event("a", 900, "xy")], [*new, event("b", year + 900, "xy")]):
+        stream = rig.land(events(spark, *delivery))
+        links.close_link_windows(stream, rig.path("windows"), rig.path("late"), rig.run)
+        retrain_and_forecast(spark, rig.path("windows"), rig.path("out"), rig.run)
+    models = spark.read.parquet(rig.path("out/models/batch_id=1")).where("target = 'sum_energy_Wh'")
+    assert [20 < level < 90 for (level,) in tuples(models, "model.level")] == [True, True]
 
 
 def test_a_champion_only_yields_to_a_clear_and_well_tested_gain(spark):
