@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from joulecast.functions.arrays import let
 from joulecast.llm.chat_template import ChatTemplate
 from joulecast.llm.documents import text_of
 from joulecast.llm.tasks import store_step
@@ -50,11 +50,6 @@ def _prefix_sums(values: Column) -> Column:
     return F.aggregate(values, F.array(F.lit(0)).cast("array<long>"), extended)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, computing the value once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _in_order(*order: Column | str) -> Column:
     """Aggregate turns to an array that is sorted by ``order`` and then by their content."""
     content = F.struct("role", "text", "tokens").alias("content")
@@ -86,7 +81,8 @@ def _long_sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     )
     opening = F.struct("role", "text", "tokens").alias("opening")
     openings = store_step(numbered.where(position == 0).select("conv", opening))
-    return look_up(sections, openings, ["conv"]).drop("section")
+    has_new_turns = F.size("turns") > F.col("n_carried")
+    return look_up(sections.where(has_new_turns), openings, ["conv"]).drop("section")
 
 
 def _sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
@@ -171,7 +167,7 @@ def _render(windows: DataFrame, template: ChatTemplate, learn_turn_end: bool) ->
         "n_repeated",
         "n_tokens",
         F.array_join(F.transform("parts", written), "").alias("text"),
-        _let(_prefix_sums(lengths), loss_spans).alias("loss_spans"),
+        let(_prefix_sums(lengths), loss_spans).alias("loss_spans"),
     )
 
 
@@ -204,7 +200,7 @@ def format_chats(
         text_of("text").alias("text"),
         F.coalesce(given, estimated_tokens(text_of("text"))).alias("tokens"),
     )
-    windows = _let(_prefix_sums(F.col("turns.tokens")), lambda sums: _windows(sums, budget))
+    windows = let(_prefix_sums(F.col("turns.tokens")), lambda sums: _windows(sums, budget))
     chosen = _sections(rows, budget).select("conv", F.inline(windows))
     return _render(chosen, template, learn_turn_end)
 
