@@ -7,9 +7,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from joulecast.functions.arrays import let
 from joulecast.llm.documents import document_key, with_findings
 from joulecast.llm.tasks import store_step
-from joulecast.operators.rows import named
+from joulecast.operators.rows import evaluate_once, named
 from joulecast.session import scratch_folder
 
 _PADDING = " \t\r"
@@ -19,11 +20,11 @@ _STANDARD_ERRORS = 6
 
 def site_lines(docs: DataFrame, id_column: str, text: str, site: str) -> DataFrame:
     """(``doc``, ``site``, ``line_no``, ``line_hash``) for each line that is not blank."""
-    lines = docs.select(
-        F.inline(F.array(F.struct(document_key(id_column, text).alias("doc")))),
-        F.when(named(site).isNotNull(), F.xxhash64(named(site))).alias("site"),
-        named(text).alias("text"),
-    ).select("doc", "site", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    site_hash = F.when(named(site).isNotNull(), F.xxhash64(named(site)))
+    rows = docs.select(named(id_column), named(text), site_hash).toDF("id", "text", "site")
+    lines = evaluate_once(rows, doc=document_key("id", "text")).select(
+        "doc", "site", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    )
     line = F.btrim("line", F.lit(_PADDING))
     return lines.where(line != "").withColumn("line_hash", F.xxhash64(line)).drop("line")
 
@@ -92,7 +93,6 @@ def remove_boilerplate(
                 F.coalesce(F.array_size(found), F.lit(0)).cast("long").alias("n_lines_removed"),
             )
 
-        # As the argument of a function, the text is split once and not once for every line.
-        return F.transform(F.array(F.split(named(text), "\n")), cleaned)[0]
+        return let(F.split(named(text), "\n"), cleaned)
 
     return with_findings(docs, document_key(id_column, text), findings, results)
