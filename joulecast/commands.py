@@ -7,7 +7,8 @@ from pkgutil import resolve_name
 from typing import Literal
 
 import yaml
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from joulecast.functions.topics import (
     METRIC_ROOT,
@@ -17,9 +18,21 @@ from joulecast.functions.topics import (
 )
 from joulecast.models.trees import TabularModel
 from joulecast.operators.devices import current_devices
+from joulecast.operators.events import clean_events
 from joulecast.operators.inbound import ALLOWED_LATENESS_S
 from joulecast.operators.nodes import NODE_DEFAULTS, current_nodes
-from joulecast.plans import features, forecasts, gold, ingest, power, publish, retention, training
+from joulecast.operators.validation import Aliases
+from joulecast.plans import (
+    features,
+    forecasts,
+    gold,
+    ingest,
+    outlook,
+    power,
+    publish,
+    retention,
+    training,
+)
 from joulecast.plans.workflow import TRAINERS, run_workflow
 from joulecast.schemas import DEVICE_CHANGE, DEVICE_MESSAGE, LANDED_LINK_EVENT, SCORING_REQUEST
 from joulecast.session import materialize, scratch_folder
@@ -34,8 +47,8 @@ from joulecast.settings import (
     overridden,
 )
 from joulecast.sources.broker import Topic
-from joulecast.sources.json_files import read_link_events, read_node_catalog
-from joulecast.sources.streams import follow_table, watch_folder
+from joulecast.sources.json_files import CAMEL_CASE_CATALOG, read_link_events, read_node_catalog
+from joulecast.sources.streams import bounded_reader, follow_table, watch_folder
 from joulecast.sources.tables import read_table, write_table
 from joulecast.streaming import fleet, links, messages
 from joulecast.streaming.power import answer_request_stream, ingest_power_files
@@ -53,9 +66,24 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
     return function
 
 
+def _yaml_mapping(path: str | None) -> dict:
+    return (yaml.safe_load(Path(path).read_text(encoding="utf-8")) if path else None) or {}
+
+
 def _workflow_settings(params: str | None) -> WorkflowSettings:
-    values = yaml.safe_load(Path(params).read_text(encoding="utf-8")) if params else None
-    return overridden(WorkflowSettings(), values or {})
+    return overridden(WorkflowSettings(), _yaml_mapping(params))
+
+
+def _alias_table(path: str | None) -> Aliases:
+    """Canonical names with their lists of aliases, at the top of a file or under ``aliases``."""
+    table = _yaml_mapping(path)
+    return table.get("aliases", table)
+
+
+def _arriving(
+    spark: SparkSession, path: str, schema: StructType, run: StreamRun, file_format: str = "parquet"
+) -> DataFrame:
+    return watch_folder(spark, path, schema, file_format, run.max_batch_bytes)
 
 
 @command
@@ -85,10 +113,20 @@ def build_gold(
 
 @command
 def merge_gold(
-    spark: SparkSession, events: str, output: str, ledger: str, window: str = GoldSettings.window
+    spark: SparkSession,
+    events: str,
+    output: str,
+    ledger: str,
+    window: str = GoldSettings.window,
+    changed_links: str | None = None,
 ) -> None:
-    """Merge a delivery with late and repeated events into a gold table."""
-    gold.merge_delivery(read_link_events(spark, events), output, ledger, window)
+    """Merge a delivery with late and repeated events into a gold table.
+
+    The links that it changed are written to --changed-links, for refresh-features.
+    """
+    changed = gold.merge_delivery(read_link_events(spark, events), output, ledger, window)
+    if changed_links:
+        write_table(changed, changed_links)
 
 
 @command
@@ -123,9 +161,14 @@ def refresh_features(
     output: str,
     settings: FeatureSettings,
     shares: SplitSettings,
+    changed_links: str | None = None,
 ) -> None:
-    """Create the causal feature table, or bring it in line with a changed gold table."""
-    features.refresh_causal_features(spark, gold_table, output, settings, shares)
+    """Create the causal feature table, or bring it in line with a changed gold table.
+
+    With the --changed-links of a merge, only those links are read.
+    """
+    changed = read_table(spark, changed_links) if changed_links else None
+    features.refresh_causal_features(spark, gold_table, output, settings, shares, changed)
 
 
 @command
@@ -185,9 +228,32 @@ def select_link_champion(
 
 
 @command
-def ingest_csv(spark: SparkSession, raw: str, clean: str) -> None:
-    """Convert a tree of CSV files to time-indexed Parquet, with a report of the rows kept."""
-    counts = ingest.ingest_csv_tree(spark, raw, clean)
+def forecast_links(spark: SparkSession, feature_table: str, champions: str, output: str) -> None:
+    """Forecast every link's next window with the registered champion of each target."""
+    outlook.forecast_with_champions(features.read_features(spark, feature_table), champions, output)
+
+
+@command
+def forecast_silence(spark: SparkSession, gold_table: str, output: str) -> None:
+    """Train and test a model of whether a link will be silent in the next five minutes."""
+    outlook.forecast_silence(gold.read_gold(spark, gold_table), output)
+
+
+@command
+def train_transfer_costs(spark: SparkSession, events: str, output: str) -> None:
+    """Train and test models of a single transfer's energy and duration."""
+    outlook.train_transfer_costs(clean_events(read_link_events(spark, events)), output)
+
+
+@command
+def ingest_csv(
+    spark: SparkSession, raw: str, clean: str, time_formats: tuple[str, ...] = ()
+) -> None:
+    """Convert a tree of CSV files to time-indexed Parquet, with a report of the rows kept.
+
+    Besides ISO times and epoch milliseconds, it reads --time-formats such as 'yyyy/MM/dd HH:mm'.
+    """
+    counts = ingest.ingest_csv_tree(spark, raw, clean, time_formats)
     counts.orderBy("source_file").show(truncate=False)
     print(f"The counts of all files are in {clean}/counts.")
 
@@ -235,9 +301,21 @@ def select_power_model(
 
 
 @command
-def score_requests(spark: SparkSession, requests: str, champion: str, output: str) -> None:
-    """Answer a Parquet table of forecast requests with the registered champion."""
-    power.answer_requests(read_table(spark, requests, SCORING_REQUEST), champion, output)
+def report_power_errors(spark: SparkSession, selection: str) -> None:
+    """Report the train, val and test errors of the models in an output of select-power-model."""
+    power.report_split_errors(spark, selection).orderBy("model", "split").show()
+
+
+@command
+def score_requests(
+    spark: SparkSession, requests: str, champion: str, output: str, aliases: str | None = None
+) -> None:
+    """Answer a Parquet table of forecast requests with the registered champion.
+
+    The YAML file --aliases lists other names for the model's features.
+    """
+    rows = read_table(spark, requests, SCORING_REQUEST)
+    power.answer_requests(rows, champion, output, _alias_table(aliases))
 
 
 @command
@@ -263,7 +341,7 @@ def stream_bridge(
     topic: str = RAW_STREAM_TOPIC,
 ) -> None:
     """Forward the device messages that land in a folder to a topic, enriched and keyed."""
-    arriving = watch_folder(spark, inbox, DEVICE_MESSAGE)
+    arriving = _arriving(spark, inbox, DEVICE_MESSAGE, run)
     messages.bridge_stream(arriving, Topic(broker, topic), run, subscription)
 
 
@@ -278,19 +356,26 @@ def stream_routes(
     topic_root: str = METRIC_ROOT,
 ) -> None:
     """Sort the bridge's records into a table of typed metrics and dead letters."""
-    bridged = messages.bridged_messages(Topic(broker, topic).read(spark.readStream))
-    messages.route_stream(bridged, clean, dead_letters, run, topic_root)
+    records = Topic(broker, topic).read(bounded_reader(spark, run.max_batch_bytes))
+    messages.route_stream(messages.bridged_messages(records), clean, dead_letters, run, topic_root)
 
 
 @command
 def stream_enriched(
-    spark: SparkSession, inbox: str, catalog: str, devices: str, output: str, run: StreamRun
+    spark: SparkSession,
+    inbox: str,
+    catalog: str,
+    devices: str,
+    output: str,
+    run: StreamRun,
+    camel_case_catalog: bool = False,
 ) -> None:
-    """Append clean metrics with facts from a JSON node catalog and a device table."""
+    """Append clean metrics with facts from a JSON node catalog and the table of stream-devices."""
+    entries = read_node_catalog(spark, catalog, CAMEL_CASE_CATALOG if camel_case_catalog else None)
     with scratch_folder(spark) as scratch:
-        nodes = materialize(current_nodes(read_node_catalog(spark, catalog)), scratch)
-        states = materialize(current_devices(read_table(spark, devices, DEVICE_CHANGE)), scratch)
-        arriving = watch_folder(spark, inbox, DEVICE_MESSAGE)
+        nodes = materialize(current_nodes(entries), scratch)
+        states = materialize(current_devices(fleet.read_device_table(spark, devices)), scratch)
+        arriving = _arriving(spark, inbox, DEVICE_MESSAGE, run)
         messages.enrich_stream(arriving, nodes, states, output, run)
 
 
@@ -299,31 +384,36 @@ def stream_metric_windows(
     spark: SparkSession, inbox: str, output: str, readings: str, run: StreamRun
 ) -> None:
     """Keep five-minute statistics per node metric from device messages."""
-    fleet.maintain_metric_windows(watch_folder(spark, inbox, DEVICE_MESSAGE), output, readings, run)
+    arriving = _arriving(spark, inbox, DEVICE_MESSAGE, run)
+    fleet.maintain_metric_windows(arriving, output, readings, run)
 
 
 @command
-def stream_latest_values(
-    spark: SparkSession,
-    inbox: str,
-    output: str,
-    run: StreamRun,
-    buckets: int = fleet.DEFAULT_BUCKETS,
-) -> None:
+def stream_latest_values(spark: SparkSession, inbox: str, output: str, run: StreamRun) -> None:
     """Keep the newest value of every node metric from device messages."""
-    fleet.maintain_latest_values(watch_folder(spark, inbox, DEVICE_MESSAGE), output, run, buckets)
+    fleet.maintain_latest_values(_arriving(spark, inbox, DEVICE_MESSAGE, run), output, run)
+
+
+@command
+def stream_devices(spark: SparkSession, changes: str, output: str, run: StreamRun) -> None:
+    """Apply the device changelog to a table, with upserts and deletions."""
+    fleet.maintain_device_table(_arriving(spark, changes, DEVICE_CHANGE, run), output, run)
 
 
 @command
-def stream_devices(
+def export_state(
     spark: SparkSession,
-    changes: str,
+    kind: Literal["devices", "latest-values", "metric-windows"],
+    table: str,
     output: str,
-    run: StreamRun,
-    buckets: int = fleet.DEFAULT_BUCKETS,
 ) -> None:
-    """Apply the device changelog to a table, with upserts and deletions."""
-    fleet.maintain_device_table(watch_folder(spark, changes, DEVICE_CHANGE), output, run, buckets)
+    """Write the current rows of a table that a stream keeps as changes to plain Parquet."""
+    if kind == "devices":
+        rows = fleet.read_device_table(spark, table)
+    else:
+        log = fleet.latest_values if kind == "latest-values" else fleet.metric_windows
+        rows = log(spark, table).read()
+    write_table(rows, output)
 
 
 @command
@@ -337,7 +427,7 @@ def stream_gold(
     window: str = GoldSettings.window,
 ) -> None:
     """Keep a gold table current from arriving events, however late they are."""
-    arriving = watch_folder(spark, events, LANDED_LINK_EVENT, file_format)
+    arriving = _arriving(spark, events, LANDED_LINK_EVENT, run, file_format)
     links.maintain_gold(arriving, output, ledger, run, window)
 
 
@@ -353,7 +443,7 @@ def stream_link_windows(
     lateness_s: int = ALLOWED_LATENESS_S,
 ) -> None:
     """Append each link window once it has closed, setting aside events that are not on time."""
-    arriving = watch_folder(spark, events, LANDED_LINK_EVENT, file_format)
+    arriving = _arriving(spark, events, LANDED_LINK_EVENT, run, file_format)
     links.close_link_windows(arriving, output, late, run, window, lateness_s)
 
 
@@ -388,7 +478,8 @@ def stream_requests(
     output: str,
     run: StreamRun,
     file_format: FileFormat = "json",
+    aliases: str | None = None,
 ) -> None:
     """Answer the forecast requests that land in a folder with a stored tabular power model."""
-    arriving = watch_folder(spark, requests, SCORING_REQUEST, file_format)
-    answer_request_stream(arriving, TabularModel.load(model), output, run)
+    arriving = _arriving(spark, requests, SCORING_REQUEST, run, file_format)
+    answer_request_stream(arriving, TabularModel.load(model), output, run, _alias_table(aliases))

@@ -18,7 +18,7 @@ from joulecast.queries.events import clean_link_events
 from joulecast.queries.gold import deliveries, stored_gold
 from joulecast.queries.period import END_DAY, FIRST_DAY, MONTH_CLOSE
 from joulecast.schemas import ENERGY_TARGET, LINK_TARGET, LINK_WINDOW
-from joulecast.session import materialize, run_folder
+from joulecast.session import materialize, run_folder, scratch_folder
 from joulecast.settings import LstmSettings
 from joulecast.sources.files import write_document
 from joulecast.sources.tables import load, store, table_path, write_table
@@ -52,8 +52,8 @@ def feature_incremental_refresh(
     root = run_folder(spark, "refresh")
 
     def take_in(delivery: DataFrame) -> DataFrame:
-        merge_delivery(delivery, f"{root}/gold", f"{root}/ledger")
-        return refresh_causal_features(spark, f"{root}/gold", f"{root}/features")
+        changed = merge_delivery(delivery, f"{root}/gold", f"{root}/ledger")
+        return refresh_causal_features(spark, f"{root}/gold", f"{root}/features", links=changed)
 
     first, second = deliveries(spark, data_dir, close)
     before = materialize(take_in(first).select(*LINK_WINDOW, F.col("split").alias("split_before")))
@@ -73,7 +73,8 @@ def tree_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Causal features as numeric model input; feature names and vocabularies are stored."""
     features, root = causal_feature_table(spark, data_dir), run_folder(spark, "design")
     train = series.select_split(features, "train")
-    vocabulary = store(node_vocabulary(train), f"{root}/vocabulary")
+    with scratch_folder(spark) as scratch:
+        vocabulary = store(node_vocabulary(train, scratch), f"{root}/vocabulary")
     inputs = input_names()
     write_document(spark, f"{root}/features.json", {"target": ENERGY_TARGET, "inputs": inputs})
     return design_matrix(features, ENERGY_TARGET, inputs, vocabulary)

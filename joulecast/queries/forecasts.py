@@ -7,19 +7,21 @@ from joulecast.models.baselines import baseline_predictions, fit_ar1, with_basel
 from joulecast.models.evaluation import PREDICTED_WINDOW, forecast_errors
 from joulecast.models.seasonal import forecast_next_day
 from joulecast.operators.features import link_features
+from joulecast.operators.kpis import carbon_forecast, key_kpis
 from joulecast.operators.series import known_values
 from joulecast.operators.windows import link_window_features
 from joulecast.plans.forecasts import arima_forecasts, lstm_forecasts, select_link_champion
+from joulecast.plans.outlook import forecast_with_champions
 from joulecast.plans.training import train_arima, train_lstm
 from joulecast.plans.workflow import run_workflow
 from joulecast.queries.events import clean_link_events
 from joulecast.queries.features import causal_feature_table, link_series_splits, link_targets
 from joulecast.queries.gold import exported_events
 from joulecast.schemas import ENERGY_TARGET, LINK
-from joulecast.session import materialize, run_folder
+from joulecast.session import materialize, run_folder, scratch_folder
 from joulecast.settings import LstmSettings, WorkflowSettings
 from joulecast.sources.json_files import store_report
-from joulecast.sources.tables import store, write_table
+from joulecast.sources.tables import load, store, write_table
 
 WINDOWS_PER_HOUR = 12
 
@@ -53,9 +55,11 @@ def arima_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def arima_test_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ARIMA models' multi-step forecasts beside the actual test values."""
     root = run_folder(spark, "arima")
-    forecasts = arima_forecasts(materialize(link_series_splits(spark, data_dir)), f"{root}/models")
     shown = [*PREDICTED_WINDOW, "step", "y", "y_hat", "level", "ar", "first_forecast"]
-    return store(forecasts.select(shown), f"{root}/predictions")
+    with scratch_folder(spark) as scratch:
+        windows = materialize(link_series_splits(spark, data_dir), scratch)
+        forecasts = arima_forecasts(windows, f"{root}/models")
+        return store(forecasts.select(shown), f"{root}/predictions")
 
 
 def arima_next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +68,15 @@ def arima_next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(forecast_ahead(values, WINDOWS_PER_HOUR), run_folder(spark, "next-hour"))
 
 
+def link_carbon_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each link's carbon in the hour after its last window, by its site's latest known factor."""
+    values = known_values(link_series_splits(spark, data_dir), [ENERGY_TARGET])
+    with scratch_folder(spark) as scratch:
+        energy = materialize(forecast_ahead(values, WINDOWS_PER_HOUR), scratch)
+        forecasts = carbon_forecast(energy, key_kpis(load(spark, data_dir, "site_kpis")))
+        return store(forecasts, run_folder(spark, "carbon-forecast"))
+
+
 def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve ARIMA orders per link, scored on its val energy; the chosen orders are stored."""
     values = known_values(link_series_splits(spark, data_dir), [ENERGY_TARGET])
@@ -80,7 +93,9 @@ def arima_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link's hourly energy for the next day, from a model of its daily cycle."""
-    return store(forecast_next_day(link_targets(spark, data_dir)), run_folder(spark, "next-day"))
+    with scratch_folder(spark) as scratch:
+        forecasts = forecast_next_day(link_targets(spark, data_dir), scratch=scratch)
+        return store(forecasts, run_folder(spark, "next-day"))
 
 
 def lstm_training_job(
@@ -94,8 +109,10 @@ def scaled_lstm_forecast(
     spark: SparkSession, data_dir: str, settings: LstmSettings = LstmSettings()
 ) -> DataFrame:
     """One-step test forecasts by LSTMs on standardised values, reloaded with their scalers."""
-    windows = materialize(link_series_splits(spark, data_dir))
-    return lstm_forecasts(windows, run_folder(spark, "lstm"), settings)
+    root = run_folder(spark, "lstm")
+    with scratch_folder(spark) as scratch:
+        windows = materialize(link_series_splits(spark, data_dir), scratch)
+        return store(lstm_forecasts(windows, f"{root}/models", settings), f"{root}/predictions")
 
 
 def link_model_champion(
@@ -106,6 +123,15 @@ def link_model_champion(
     return select_link_champion(features, run_folder(spark, "link-champion"), settings)
 
 
+def link_champion_forecast_job(
+    spark: SparkSession, data_dir: str, settings: WorkflowSettings = WorkflowSettings()
+) -> DataFrame:
+    """Every link's next window, forecast by the stored model that is each target's champion."""
+    features, root = causal_feature_table(spark, data_dir), run_folder(spark, "link-champion")
+    select_link_champion(features, root, settings)
+    return forecast_with_champions(features, f"{root}/champions", f"{root}/forecasts")
+
+
 def forecast_workflow_job(
     spark: SparkSession, data_dir: str, settings: WorkflowSettings = WorkflowSettings()
 ) -> DataFrame:

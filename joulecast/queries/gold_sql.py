@@ -34,6 +34,7 @@ def _gold_of_arrivals(comparison: str) -> str:
 
 GOLD_WINDOWS = _gold(CLEAN_LINK_EVENTS)
 HOURLY_LINK_ENERGY = _gold(CLEAN_LINK_EVENTS, "1 hour")
+GOLD_FROM_FILES = _gold(cleaned(TYPED_FILE_EVENTS))
 HOURLY_GOLD_FROM_FILES = _gold(cleaned(TYPED_FILE_EVENTS), "1 hour")
 
 _FIRST_DELIVERY, _SECOND_DELIVERY = _gold_of_arrivals("<"), _gold_of_arrivals(">=")

@@ -27,9 +27,14 @@ from joulecast.operators.power import (
 )
 from joulecast.operators.series import select_split
 from joulecast.plans.ingest import ingest_csv_tree, read_clean_tree
-from joulecast.plans.power import answer_requests, champion_path, select_power_model
+from joulecast.plans.power import (
+    answer_requests,
+    champion_path,
+    report_split_errors,
+    select_power_model,
+)
 from joulecast.queries.events import restored_files
-from joulecast.session import materialize, run_folder
+from joulecast.session import materialize, run_folder, scratch_folder
 from joulecast.settings import LstmSettings, TreeSettings
 from joulecast.sources.json_files import store_report
 from joulecast.sources.tables import empty_table, load, store
@@ -111,7 +116,9 @@ def score_sequence_requests(
     """Every request answered from its window by the stored LSTM."""
     windows = power_sequence_windows(spark, data_dir, settings.seq_len)
     path = run_folder(spark, "power-model")
-    fit_sequence_model(materialize(select_split(windows, "train")), settings).save(spark, path)
+    with scratch_folder(spark) as scratch:
+        train = materialize(select_split(windows, "train"), scratch)
+        fit_sequence_model(train, settings).save(spark, path)
     requests = load(spark, data_dir, "scoring_requests")
     scored = score_sequences(requests, SequenceModel.load(spark, path))
     return scored.select("request_id", "power_forecast", "error")
@@ -125,6 +132,15 @@ def power_model_selection_job(
     return select_power_model(spark, raw_root, run_folder(spark, "power-selection"), **settings)
 
 
+def power_model_split_errors(
+    spark: SparkSession, data_dir: str, **settings: TreeSettings | LstmSettings
+) -> DataFrame:
+    """The three stored power models' errors on train, val and test, to show which overfits."""
+    output = run_folder(spark, "power-selection")
+    select_power_model(spark, restored_files(spark, data_dir, "csv_lines"), output, **settings)
+    return report_split_errors(spark, output)
+
+
 def champion_scoring_job(
     spark: SparkSession, data_dir: str, **settings: TreeSettings | LstmSettings
 ) -> DataFrame:

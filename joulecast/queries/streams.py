@@ -21,22 +21,30 @@ from joulecast.queries.power import power_lag_features, reloaded
 from joulecast.schemas import (
     CLEAN_MESSAGE,
     DEAD_LETTER,
-    DEVICE_CHANGE,
     DEVICE_MESSAGE,
     GOLD,
+    LINK_EVENT,
+    LINK_WINDOW,
     TOPIC_LEVELS,
 )
 from joulecast.session import materialize, run_folder
 from joulecast.settings import TreeSettings
 from joulecast.sources.broker import Topic, header
-from joulecast.sources.streams import follow_table, replay, replay_files, watch_folder
+from joulecast.sources.streams import (
+    bounded_reader,
+    follow_table,
+    replay,
+    replay_files,
+    watch_folder,
+)
 from joulecast.sources.tables import load, read_or_empty, read_table
 from joulecast.streaming.fleet import (
-    LATEST_VALUE,
-    METRIC_WINDOW,
+    latest_values,
     maintain_device_table,
     maintain_latest_values,
     maintain_metric_windows,
+    metric_windows,
+    read_device_table,
 )
 from joulecast.streaming.links import (
     CLOSED_WINDOW,
@@ -118,7 +126,7 @@ def metrics_publish_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     root, run = _new_run(spark)
     inbox, topic = published_metrics(spark, data_dir), Topic(f"{root}/broker", RAW_STREAM_TOPIC)
     bridge_stream(watch_folder(spark, inbox, DEVICE_MESSAGE), topic, run)
-    bridged = bridged_messages(topic.read(spark.readStream))
+    bridged = bridged_messages(topic.read(bounded_reader(spark)))
     route_stream(bridged, f"{root}/clean", f"{root}/dead", run)
     return reconcile_topics(read_table(spark, inbox, DEVICE_MESSAGE), *_routed(spark, root))
 
@@ -137,7 +145,7 @@ def stream_metric_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     root, run = _new_run(spark)
     for messages in _arriving(spark, data_dir, "broker_messages"):
         maintain_metric_windows(messages, f"{root}/windows", f"{root}/readings", run)
-    return read_or_empty(spark, f"{root}/windows", METRIC_WINDOW).drop("date")
+    return metric_windows(spark, f"{root}/windows").read()
 
 
 def stream_latest_metric_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +153,7 @@ def stream_latest_metric_values(spark: SparkSession, data_dir: str) -> DataFrame
     root, run = _new_run(spark)
     for messages in _arriving(spark, data_dir, "broker_messages"):
         maintain_latest_values(messages, f"{root}/latest", run)
-    return read_or_empty(spark, f"{root}/latest", LATEST_VALUE)
+    return latest_values(spark, f"{root}/latest").read()
 
 
 def stream_device_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +161,7 @@ def stream_device_table(spark: SparkSession, data_dir: str) -> DataFrame:
     root, run = _new_run(spark)
     for changes in _arriving(spark, data_dir, "device_changes", deliveries=3):
         maintain_device_table(changes, f"{root}/devices", run)
-    return read_or_empty(spark, f"{root}/devices", DEVICE_CHANGE)
+    return read_device_table(spark, f"{root}/devices")
 
 
 def stream_link_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,6 +190,17 @@ def stream_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_or_empty(spark, f"{root}/gold", GOLD).select(*GOLD_TOTALS, "avg_throughput_mbps")
 
 
+def stream_collector_gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute link windows kept current from the collectors' raw files as they land."""
+    root, run = _new_run(spark)
+    for landing in replay_files(load(spark, data_dir, "event_lines"), f"{root}/landing", 3):
+        events = watch_folder(spark, landing, LINK_EVENT, "json")
+        maintain_gold(events, f"{root}/gold", f"{root}/ledger", run)
+    measures = [name for name in GOLD.names if name.startswith(("sum_", "avg_"))]
+    gold = read_or_empty(spark, f"{root}/gold", GOLD)
+    return gold.select(*LINK_WINDOW, "date", "n_events", *measures)
+
+
 def stream_retrain_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each closed window's live forecast by the champion of the time, which retraining replaces.
 

@@ -1,7 +1,7 @@
 """What the streaming jobs must have stored in the end, as DuckDB SQL over all their input."""
 
 from joulecast.queries.events_sql import TYPED_EVENTS
-from joulecast.queries.gold_sql import GOLD_WINDOWS
+from joulecast.queries.gold_sql import GOLD_FROM_FILES, GOLD_WINDOWS
 from joulecast.queries.messages_sql import (
     CHECKED_MESSAGES,
     CLEAN_MESSAGES,
@@ -98,3 +98,7 @@ DAILY_POWER_BY_FILE = f"""
 SELECT source_file, ts::DATE AS date, count(*) AS n_rows, count(target) AS n_targets,
     avg(target) AS avg_target, max(target) AS max_target
 FROM ({POWER_SERIES}) GROUP BY ALL"""
+
+COLLECTOR_GOLD = f"""
+SELECT src_node, dst_node, window_start_ts, date, n_events, COLUMNS('^(sum|avg)_')
+FROM ({GOLD_FROM_FILES})"""

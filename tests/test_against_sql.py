@@ -96,6 +96,7 @@ CASES = [
     (streams.stream_link_windows, streams_sql.CLOSED_LINK_WINDOWS),
     (streams.stream_link_features, streams_sql.LIVE_LINK_FEATURES),
     (streams.stream_gold_upsert, streams_sql.UPSERTED_GOLD),
+    (streams.stream_collector_gold_job, streams_sql.COLLECTOR_GOLD),
     (streams.stream_power_file_ingest, streams_sql.DAILY_POWER_BY_FILE),
 ]
 

@@ -18,7 +18,16 @@ from joulecast.plans.training import summarize
 from joulecast.schemas import DEVICE_CHANGE, NODE_METRIC, SCORING_REQUEST
 from joulecast.settings import ArimaOrder, WorkflowSettings, overridden
 from joulecast.sources.json_files import read_ndjson, write_ndjson
-from tests.building import event, events, messages, power_export, stored_files, table, write_tree
+from tests.building import (
+    at,
+    event,
+    events,
+    messages,
+    power_export,
+    stored_files,
+    table,
+    write_tree,
+)
 from tests.comparing import records, tuples
 
 PARAMETERS = {
@@ -118,8 +127,9 @@ def test_workflow_resumes_and_redoes_only_what_changed(spark, event_files, tmp_p
 
 
 def test_link_champion_is_the_best_stored_model(spark, run, event_files, tmp_path):
-    run("merge-gold --events @events --output @gold --ledger @ledger")
-    run("refresh-features --gold-table @gold --output @features --max-lag 3 --rolling 3")
+    changed = "--changed-links @changed"
+    run(f"merge-gold --events @events --output @gold --ledger @ledger {changed}")
+    run(f"refresh-features --gold-table @gold --output @features --max-lag 3 --rolling 3 {changed}")
     run("select-link-champion --feature-table @features --output @out --params @params")
     predictions = records(spark.read.parquet(str(tmp_path / "out" / "predictions")))
     champions = records(read_ndjson(spark, str(tmp_path / "out" / "champions")))
@@ -138,6 +148,20 @@ def test_link_champion_is_the_best_stored_model(spark, run, event_files, tmp_pat
         assert champion["rmse"] < root_mean_square([r["y"] - r["last_value"] for r in own])
         assert stored_files(tmp_path / champion["model_path"])
 
+    def next_energy(model_type, folder):
+        record = Champion("sum_energy_Wh", model_type, str(tmp_path / "out" / "models" / folder))
+        (tmp_path / "record").write_text(json.dumps(record._asdict()))
+        run("forecast-links --feature-table @features --champions @record --output @next")
+        shown = ["src_node", "window_start_ts", "n_history", "error", "y_hat"]
+        return tuples(spark.read.parquet(str(tmp_path / "next")), *shown)
+
+    for family, folder in (("arima", "arima"), ("lstm", "lstm"), ("trees", "trees/sum_energy_Wh")):
+        waving, _, short = next_energy(family, folder)
+        assert waving == ("a", at(600), 120, None, pytest.approx(5 + np.sin(120), abs=0.5))
+        assert short[:4] == ("x", at(10), 1, None if family == "trees" else "no_model")
+    with pytest.raises(ValueError, match="'crystal ball'"):
+        next_energy("crystal ball", "arima")
+
 
 def test_power_champion_answers_requests_from_its_record_alone(spark, run, tmp_path):
     exports = {"a.csv": power_export(200), "b.csv": power_export(200, 2, "pwr"), "c.csv": ["time"]}
@@ -165,6 +189,22 @@ def test_power_champion_answers_requests_from_its_record_alone(spark, run, tmp_p
         assert [row["error"] for row in answers] == errors
         assert all((row["error"] is None) != (row["power_forecast"] is None) for row in answers)
 
+    twins = [rows[0], {"request_id": 1, "features": [("cpu", 80.0)]}]
+    table(spark, SCORING_REQUEST, twins).write.parquet(str(tmp_path / "twins"))
+    record = Champion(POWER_TARGET, "trees", f"{output}/models/trees")
+    (tmp_path / "champion").write_text(json.dumps(record._asdict()))
+    (tmp_path / "aliases").write_text("aliases: {cpu_usage_percent: [cpu]}")
+    for flag, n_different in (("", 2), ("--aliases @aliases", 1)):
+        run(f"score-requests --requests @twins --champion @champion --output @answers {flag}")
+        forecasts = tuples(spark.read.parquet(str(tmp_path / "answers")), "power_forecast")
+        assert len(set(forecasts)) == n_different
+
+    run("report-power-errors --selection @out")
+    by_split = read_ndjson(spark, f"{output}/reports/split_errors")
+    tested = dict(tuples(by_split.where("split = 'test'"), "model", "rmse"))
+    assert by_split.count() == 9
+    assert tested == pytest.approx({row["model"]: row["rmse"] for row in comparison})
+
 
 def test_short_exports_give_no_comparison(spark, tmp_path):
     raw = write_tree(tmp_path / "raw", {"a.csv": power_export(30)})
@@ -194,11 +234,13 @@ def test_fleet_jobs_share_one_inbox(spark, run, tmp_path):
     messages(spark, ['{"value":2}']).write.parquet(str(tmp_path / "inbox"))
     change = {"device_key": "n1", "change_offset": 1, "body": '{"state":"on"}'}
     table(spark, DEVICE_CHANGE, [change]).write.parquet(str(tmp_path / "changes"))
-    write_tree(tmp_path, {"nodes.json": ['[{"entry_no": 1, "node_id": "n1", "region": "north"}]']})
+    write_tree(tmp_path, {"nodes.json": ['[{"NodeID": "n1", "Region": "north"}]']})
     common = "--inbox @inbox --checkpoints @state"
-    run("stream-devices --changes @changes --output @devices --checkpoints @state --buckets 2")
-    run(f"stream-enriched {common} --catalog @nodes.json --devices @devices --output @enriched")
-    run(f"stream-latest-values {common} --output @latest")
+    run("stream-devices --changes @changes --output @devices --checkpoints @state")
+    catalog = "--catalog @nodes.json --camel-case-catalog"
+    run(f"stream-enriched {common} {catalog} --devices @devices --output @enriched")
+    run(f"stream-latest-values {common} --output @values")
+    run("export-state --kind latest-values --table @values --output @latest")
     run("archive-messages --source @inbox --stores @stores")
     run("expire-messages --stores @stores --as-of 2025-01-20")
     assert stored("enriched", "value", "region", "state") == [(2.0, "north", "on")]
