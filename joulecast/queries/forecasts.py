@@ -30,7 +30,8 @@ def training_paths(spark: SparkSession, data_dir: str, kpis: DataFrame | None =
     """The path of a newly stored feature table, and new paths for models and their report."""
     root = run_folder(spark, "training")
     gold = link_window_features(clean_link_events(spark, data_dir))
-    write_table(link_features(gold, kpis), f"{root}/features")
+    with scratch_folder(spark) as scratch:
+        write_table(link_features(gold, kpis, scratch=scratch), f"{root}/features")
     return [f"{root}/{part}" for part in ("features", "models", "report")]
 
 
