@@ -6,16 +6,17 @@ from joulecast.models.arima import forecast_ahead, rolling_backtest, search_orde
 from joulecast.models.baselines import baseline_predictions, fit_ar1, with_baselines
 from joulecast.models.evaluation import PREDICTED_WINDOW, forecast_errors
 from joulecast.models.seasonal import forecast_next_day
+from joulecast.operators.events import clean_events
 from joulecast.operators.features import link_features
 from joulecast.operators.kpis import carbon_forecast, key_kpis
 from joulecast.operators.series import known_values
-from joulecast.operators.windows import link_window_features
+from joulecast.operators.windows import link_series, link_window_features
 from joulecast.plans.forecasts import arima_forecasts, lstm_forecasts, select_link_champion
 from joulecast.plans.outlook import forecast_with_champions
 from joulecast.plans.training import train_arima, train_lstm
 from joulecast.plans.workflow import run_workflow
 from joulecast.queries.events import clean_link_events
-from joulecast.queries.features import causal_feature_table, link_series_splits, link_targets
+from joulecast.queries.features import causal_feature_table, link_series_splits
 from joulecast.queries.gold import exported_events
 from joulecast.schemas import ENERGY_TARGET, LINK
 from joulecast.session import materialize, run_folder, scratch_folder
@@ -92,11 +93,20 @@ def arima_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_backtest(values, steps=WINDOWS_PER_HOUR).drop("target")
 
 
+def _next_day(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    windows = link_series(clean_events(load(spark, data_dir, table)))
+    with scratch_folder(spark) as scratch:
+        return store(forecast_next_day(windows, scratch=scratch), run_folder(spark, "next-day"))
+
+
 def seasonal_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link's hourly energy for the next day, from a model of its daily cycle."""
-    with scratch_folder(spark) as scratch:
-        forecasts = forecast_next_day(link_targets(spark, data_dir), scratch=scratch)
-        return store(forecasts, run_folder(spark, "next-day"))
+    return _next_day(spark, data_dir, "link_events")
+
+
+def steady_link_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same next day for the links that send to a schedule, whose daily cycle is strong."""
+    return _next_day(spark, data_dir, "steady_link_events")
 
 
 def lstm_training_job(

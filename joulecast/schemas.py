@@ -167,6 +167,7 @@ SCORING_REQUEST = record(
 # The tables of a telemetry data folder, each stored as <name>.parquet.
 TABLES = {
     "link_events": LANDED_LINK_EVENT,
+    "steady_link_events": LANDED_LINK_EVENT,
     "event_lines": TEXT_LINE,
     "site_kpis": SITE_KPI,
     "link_profiles": LINK_PROFILE,

@@ -65,6 +65,12 @@ def test_utilisation_is_forecast_better_than_by_a_constant(result):
     assert error_over_spread(result)[0] < 0.9
 
 
+@pytest.mark.result(of=forecasts.steady_link_day_forecast)
+def test_the_seasonal_model_beats_repeating_the_day_before(result):
+    assert result.where("status != 'ok'").isEmpty()
+    assert result.agg(F.avg("holdout_rmse") < F.avg("naive_rmse")).first()[0]
+
+
 @pytest.mark.result(of=forecasts.link_carbon_forecast)
 def test_carbon_is_forecast_from_the_next_hour_of_energy(spark, data_dir, result):
     steps = forecasts.arima_next_hour_forecast(spark, data_dir).where("target = 'sum_energy_Wh'")
