@@ -82,7 +82,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a corpus folder's documents, storing each result in the shared folder.
 
-    Only the last table, which the result reads, outlives the run.
+    The documents between the stages are removed when the run ends.
     """
     docs = tables.load(spark, sf_dir, "documents")
     *cleaning, (_, last_stage) = STAGES
