@@ -40,6 +40,10 @@ def _little_endian(token_ids: pa.Array) -> pa.Array:
     return byte_strings(data, 4 * bounds_of(token_ids.value_lengths().to_numpy())).cast(pa.binary())
 
 
+def _n_tokens() -> Column:
+    return (F.length("token_ids") / 4).cast("long").alias("n_tokens")
+
+
 def _id_bytes() -> Column:
     return F.arrow_udf(_little_endian, "binary")("token_ids")
 
@@ -132,9 +136,6 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a new token store, and check each one as it is read back."""
     path, encoder = run_folder(spark, "tokens"), LibraryEncoder(Vocabulary(tables.tokenizer_file()))
     write_token_store(_texts(spark, data_dir), path, encoder, END_OF_DOCUMENT_ID)
-    return read_token_store(spark, path).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.crc32(_id_bytes()).alias("ids_crc32"),
+    return read_token_store(spark, path, packed=True).select(
+        "doc_id", "start", _n_tokens(), F.crc32("token_ids").alias("ids_crc32")
     )

@@ -26,17 +26,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyarrow import fs as arrow_fs
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from joulecast.llm.documents import text_of
+from joulecast.llm.sampling import SampleBound
 from joulecast.llm.tasks import ARROW_BATCH_BYTES, broadcast, limit_arrow_batches
 from joulecast.llm.text_arrays import bounds_of
-from joulecast.llm.word_encoding import PieceEncoder
+from joulecast.llm.word_encoding import PieceEncoder, packed_ids
 from joulecast.operators.rows import named, spread
-from joulecast.sources.files import as_uri, exists, make_folder, read_document, write_document
+from joulecast.session import scratch_folder
+from joulecast.sources.files import (
+    as_uri,
+    exists,
+    in_task,
+    make_folder,
+    read_document,
+    write_document,
+)
 
 DICTIONARY_BYTES = 1 << 17
 SHORT_DOCUMENT_BYTES = 1 << 12
@@ -44,10 +52,10 @@ _TOKENS_PER_READ = ARROW_BATCH_BYTES // 4
 
 
 def _open(uri: str, name: str, write: bool = False) -> pa.NativeFile:
-    file_system, root = arrow_fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    file_system, path = in_task(uri, name)
     if write:
-        return file_system.open_output_stream(f"{root}/{name}", compression=None)
-    return file_system.open_input_file(f"{root}/{name}")
+        return file_system.open_output_stream(path, compression=None)
+    return file_system.open_input_file(path)
 
 
 def _serialized(token_ids: pa.Array, id_type: str, end_id: int | None) -> list[bytes]:
@@ -96,7 +104,7 @@ class _Shards:
                 index |= {"offset": offsets[:-1], "size": np.diff(offsets)}
                 yield pa.record_batch(index | {"start": starts[:-1], "n_tokens": np.diff(starts)})
 
-    def read(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(self, batches: Iterable[pa.RecordBatch], packed: bool) -> Iterator[pa.RecordBatch]:
         """The ids of the documents in some index rows; adjacent frames are fetched together."""
         decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(self.dictionary))
         for rows in chain.from_iterable(map(_adjacent_frames, batches)):
@@ -107,6 +115,7 @@ class _Shards:
             ids = [np.frombuffer(record, self.id_type) for record in records]
             offsets = bounds_of([len(document) for document in ids]).astype(np.int32)
             token_ids = pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype(np.int32))
+            token_ids = packed_ids(token_ids) if packed else token_ids
             yield rows.select(["doc_id", "start"]).append_column("token_ids", token_ids)
 
 
@@ -125,13 +134,13 @@ def write_token_store(
     end_id: int | None = None,
     id_column: str = "doc_id",
     text: str = "text",
-    dictionary_documents: int = 2048,
+    sample_bound: SampleBound = SampleBound(text_bytes=1 << 24),
     level: int = 3,
 ) -> None:
     """Encode every whole text, append ``end_id`` and write a store in a folder that is still free.
 
     There is a shard for each range of ids that Spark's shuffle settings give. The dictionary is
-    trained on at most ``dictionary_documents`` texts of up to 4 KB, chosen by hash.
+    trained on the texts of up to 4 KB in a sample within ``sample_bound``.
 
     A null or empty text holds just the end id. Null ids come last, and repeated ids are all
     written, in the order of their texts' hashes. A text of any length is one frame. Other columns
@@ -144,9 +153,10 @@ def write_token_store(
     rows = docs.select(named(id_column).alias("doc_id"), text_of(text).alias("text"))
     id_type = "<u2" if max(encoder.vocabulary.size - 1, end_id or 0) < 2**16 else "<u4"
 
-    short = rows.where(F.octet_length("text").between(1, SHORT_DOCUMENT_BYTES))
-    sample = short.select(F.xxhash64("doc_id", "text").alias("draw"), "text").orderBy("draw")
-    texts = sample.limit(dictionary_documents).toArrow()["text"].combine_chunks()
+    with scratch_folder(spark) as scratch:
+        sample = sample_bound.draw(rows.withColumn("all", F.lit(0)), "all", "text", scratch)
+        short = sample.where(F.octet_length("text") <= SHORT_DOCUMENT_BYTES).toArrow()
+    texts = short.sort_by("draw")["text"].combine_chunks()
     dictionary = _train_dictionary(_serialized(encoder.encode(texts), id_type, end_id), level)
     make_folder(spark, f"{path}/shards")
     shards = _Shards(as_uri(spark, path), dictionary, id_type)
@@ -172,11 +182,14 @@ def write_token_store(
     write_document(spark, f"{path}/manifest.json", manifest)
 
 
-def read_token_store(spark: SparkSession, path: str, doc_ids: DataFrame | None = None) -> DataFrame:
+def read_token_store(
+    spark: SparkSession, path: str, doc_ids: DataFrame | None = None, packed: bool = False
+) -> DataFrame:
     """(``doc_id``, ``start``, ``token_ids``) from the shards; ``start`` counts all earlier ids.
 
-    With a table of ``doc_ids``, only those documents' frames are fetched. An unfinished store, or
-    one whose dictionary is not the one that it was written with, is refused.
+    The ids are an array or, if ``packed``, the bytes of little-endian 32-bit integers. With a table
+    of ``doc_ids``, only those documents' frames are fetched. An unfinished store, or one whose
+    dictionary is not the one that it was written with, is refused.
     """
     manifest, uri = read_document(spark, f"{path}/manifest.json"), as_uri(spark, path)
     with _open(uri, "dictionary.zdict") as file:
@@ -189,11 +202,9 @@ def read_token_store(spark: SparkSession, path: str, doc_ids: DataFrame | None =
         index = index.join(doc_ids, "doc_id", "semi")
     index = index.join(spark.read.parquet(f"{path}/shard_starts"), "shard")
     index = index.withColumn("start", F.col("shard_start") + F.col("start"))
-    return (
-        spread(index, ["shard"])
-        .sortWithinPartitions("shard", "offset")
-        .mapInArrow(
-            _Shards(uri, dictionary, manifest["id_type"]).read,
-            f"doc_id {dict(index.dtypes)['doc_id']}, start long, token_ids array<int>",
-        )
+    id_type, ids_type = dict(index.dtypes)["doc_id"], "binary" if packed else "array<int>"
+    in_file_order = spread(index, ["shard"]).sortWithinPartitions("shard", "offset")
+    return in_file_order.mapInArrow(
+        partial(_Shards(uri, dictionary, manifest["id_type"]).read, packed=packed),
+        f"doc_id {id_type}, start long, token_ids {ids_type}",
     )

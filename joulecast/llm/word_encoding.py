@@ -17,7 +17,8 @@ from joulecast.llm.text_arrays import bounds_of, byte_strings, flat_bytes
 MAX_CACHE_BYTES = 1 << 24
 # The characters beyond ASCII that have the Unicode property White_Space.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-_PIECES_PER_CALL = 256
+_PIECES_PER_TEXT = 64
+_TEXTS_PER_CALL = 16
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -32,6 +33,12 @@ def byte_alphabet() -> dict[str, int]:
     }
 
 
+def packed_ids(token_ids: pa.Array) -> pa.Array:
+    """Each list of ids as little-endian unsigned 32-bit integers, as data loaders map them."""
+    data = token_ids.flatten().to_numpy().astype("<u4").view(np.uint8)
+    return byte_strings(data, 4 * bounds_of(token_ids.value_lengths().to_numpy())).cast(pa.binary())
+
+
 def _require_plain_byte_level(definition: dict) -> None:
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     added = definition.get("added_tokens") or []
@@ -111,15 +118,20 @@ class PieceEncoder(ABC):
     def encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """The list of ids of each of some distinct pieces."""
 
-    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """All pieces, and the texts' bounds in them."""
-        data, bounds = flat_bytes(texts)
+    def _may_cut(self, data: np.ndarray) -> np.ndarray:
+        """For each position in some bytes and for their end, whether no token can cross it."""
         pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = self._is_safe_cut[pairs]
         after_wide = np.flatnonzero(is_cut[2:] & (data[1:] >= 0x80))
         space_endings = [int.from_bytes(chr(space).encode()[-2:]) for space in _WIDE_SPACES]
         is_cut[after_wide[np.isin(pairs[after_wide], space_endings)] + 2] = False
+        return is_cut
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All pieces, and the texts' bounds in them."""
+        data, bounds = flat_bytes(texts)
+        is_cut = self._may_cut(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         return byte_strings(data, cuts).view(pa.large_string()), cuts.searchsorted(bounds)
@@ -151,12 +163,17 @@ class LibraryEncoder(PieceEncoder):
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
 
     def encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        # The library is faster on running text, so pieces stay joined wherever that is safe.
+        data, bounds = flat_bytes(pieces)
+        stays_joined = self._may_cut(data)[bounds]
+        stays_joined[::_PIECES_PER_TEXT] = False
+        texts = byte_strings(data, bounds[~stays_joined]).view(pa.large_string()).to_pylist()
+        options = {"is_pretokenized": True, "add_special_tokens": False}
         encodings = (
-            self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False).ids
-            for group in batched(pieces.to_pylist(), _PIECES_PER_CALL)
+            self._tokenizer.encode_batch_fast([group], **options)[0].ids
+            for group in batched(texts, _TEXTS_PER_CALL)
         )
         ids = np.fromiter(chain.from_iterable(encodings), np.int32)
         # The tokens spell the pieces byte for byte, which shows where each piece's tokens end.
         token_bounds = flat_bytes(self.vocabulary.spellings.take(ids))[1]
-        offsets = token_bounds.searchsorted(flat_bytes(pieces)[1])
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+        return pa.ListArray.from_arrays(token_bounds.searchsorted(bounds).astype(np.int32), ids)
