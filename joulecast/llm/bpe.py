@@ -20,7 +20,13 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from joulecast.llm.documents import text_of, with_fields
 from joulecast.llm.tasks import ARROW_BATCH_BYTES, broadcast, limit_arrow_batches, text_function
-from joulecast.llm.word_encoding import MAX_CACHE_BYTES, PieceEncoder, Vocabulary, byte_alphabet
+from joulecast.llm.word_encoding import (
+    MAX_CACHE_BYTES,
+    PieceEncoder,
+    Vocabulary,
+    byte_alphabet,
+    packed_ids,
+)
 from joulecast.operators.rows import named
 
 _PIECES_PER_TRIE = 1 << 14
@@ -199,3 +205,19 @@ def decode_documents(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids
         return vocabulary.value.decode(token_ids)
 
     return docs.withColumn("decoded", F.arrow_udf(decode, "string")(named(ids)))
+
+
+def round_trip(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
+    """``encode_documents`` and then ``decode_documents``, in one Python worker per task.
+
+    The ``token_ids`` come as the bytes of little-endian 32-bit integers.
+    """
+    encoder = TrieEncoder(Vocabulary(tokenizer_file))
+
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(texts)
+        columns = {"token_ids": packed_ids(ids), "decoded": encoder.vocabulary.decode(ids)}
+        return pa.record_batch(columns).to_struct_array()
+
+    both = text_function(encode_and_decode, "token_ids binary, decoded string", ARROW_BATCH_BYTES)
+    return with_fields(docs, both(text_of(text)))

@@ -5,19 +5,17 @@ Large outputs are reported by their sizes and digests, so that two runs are chea
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joulecast.llm import tables
 from joulecast.llm.boilerplate import remove_boilerplate
-from joulecast.llm.bpe import decode_documents, encode_documents
+from joulecast.llm.bpe import round_trip
 from joulecast.llm.decontamination import Benchmark
 from joulecast.llm.language_id import fit_language_identifier, identify_language
 from joulecast.llm.repeats import remove_repeats
 from joulecast.llm.simhash import near_duplicate_groups
 from joulecast.llm.tables import load
-from joulecast.llm.text_arrays import bounds_of, byte_strings
 from joulecast.llm.token_store import read_token_store, write_token_store
 from joulecast.llm.top_k import quantize, top_k
 from joulecast.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -35,19 +33,10 @@ def _total_length(spans: str, start: str, end: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span[end] - span[start])
 
 
-def _little_endian(token_ids: pa.Array) -> pa.Array:
-    data = token_ids.flatten().to_numpy().astype("<u4").view("u1")
-    return byte_strings(data, 4 * bounds_of(token_ids.value_lengths().to_numpy())).cast(pa.binary())
-
-
 def _n_tokens() -> Column:
     return (F.length("token_ids") / 4).cast("long").alias("n_tokens")
 
 
-def _id_bytes() -> Column:
-    return F.arrow_udf(_little_endian, "binary")("token_ids")
-
-
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's closest language, from models that never saw the held-out quarter."""
     docs, held_out = load(spark, data_dir, "documents"), tables.in_fold(*tables.LANGUAGE_TEST_FOLD)
@@ -122,12 +111,10 @@ def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text that they decode to."""
-    tokenizer = tables.tokenizer_file()
-    encoded = encode_documents(_texts(spark, data_dir), tokenizer)
-    return decode_documents(encoded, tokenizer).select(
+    return round_trip(_texts(spark, data_dir), tables.tokenizer_file()).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(_id_bytes(), 256).alias("ids_sha256"),
+        _n_tokens(),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
