@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from joulecast.llm.documents import text_of
 from joulecast.llm.tasks import store_step
 from joulecast.operators.rows import look_up, named
+from joulecast.session import scratch_folder
 
 _SLOTS = 256
 _OVERSAMPLING = 1.5
+_MAX_BROADCAST_IDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -46,3 +48,19 @@ class SampleBound:
         )
         sample = drawn.distinct().withColumn("fits", fits).where("fits")
         return store_step(sample.select("label", text_of("text").alias("text"), "draw"), scratch)
+
+    def with_labels(
+        self, docs: DataFrame, labels: DataFrame, label: str, id_column: str = "doc_id"
+    ) -> DataFrame:
+        """Enough labelled documents to ``draw`` from, if the labels are a table of their own.
+
+        The ids are sampled first, so that they can be broadcast and no text is shuffled.
+        """
+        key = named(id_column).cast("string")
+        ids = labels.select(named(label).alias("label"), key.alias("id"))
+        with scratch_folder(docs.sparkSession) as scratch:
+            drawn = SampleBound(texts=2 * self.texts).draw(ids, "label", "id", scratch)
+            chosen = store_step(drawn.select("text", "label").toDF("sampled_id", label))
+        if chosen.count() <= _MAX_BROADCAST_IDS:
+            chosen = F.broadcast(chosen)
+        return docs.drop(label).join(chosen, key == chosen["sampled_id"]).drop(chosen["sampled_id"])

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from joulecast.llm.sampling import SampleBound
 from joulecast.sources.tables import table_path
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
@@ -43,7 +44,7 @@ def in_fold(fold: int, n_folds: int) -> Column:
 
 
 def toxicity_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(``text``, ``toxic``) of the labelled documents outside the test fold."""
-    labels = load(spark, data_dir, "labels").select("doc_id", "toxic")
+    """A bounded sample of the documents outside the test fold, with their label ``toxic``."""
+    labels = load(spark, data_dir, "labels").where(~in_fold(*TOXICITY_TEST_FOLD))
     texts = load(spark, data_dir, "documents").select("doc_id", "text")
-    return texts.join(labels.where(~in_fold(*TOXICITY_TEST_FOLD)), "doc_id").drop("doc_id")
+    return SampleBound().with_labels(texts, labels, "toxic")
