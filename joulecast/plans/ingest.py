@@ -58,7 +58,7 @@ def read_csv_tree(spark: SparkSession, root: str) -> DataFrame:
 
 def _typed_columns(rows: pa.RecordBatch) -> pa.RecordBatch:
     """Rows of one file under its own column names and types."""
-    layout = rows[:1].to_pylist()[0]
+    layout = rows.select(["header", "types", "time_column"])[:1].to_pylist()[0]
     width, time_position = len(layout["header"]), layout["header"].index(layout["time_column"])
     columns = []
     for position, kind in enumerate(layout["types"]):

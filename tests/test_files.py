@@ -111,6 +111,13 @@ def test_long_paths_odd_numbers_and_other_time_formats_are_ingested(spark, tmp_p
     assert tuples(typed) == [(at(0), 5, math.inf, "a"), (at(5), 7, 0.5, "b"), (at(9), 0, 5.0, "c")]
 
 
+def test_an_unset_clock_is_ingested(spark, tmp_path):
+    raw = write_tree(tmp_path / "raw", {"x.csv": ["time", "0001-01-01T00:00:00+01:00"]})
+    ingest_csv_tree(spark, raw, str(tmp_path / "clean"))
+    stored = read_clean_tree(spark, str(tmp_path / "clean"))
+    assert tuples(stored.selectExpr("unix_seconds(ts)")) == [(-62_135_600_400,)]
+
+
 def test_a_tree_without_csv_files_gives_its_total(spark, tmp_path):
     raw, clean = write_tree(tmp_path / "raw", {"notes.txt": ["x"]}), str(tmp_path / "clean")
     assert tuples(ingest_csv_tree(spark, raw, clean)) == [(None, 0, 0, 0, 0, None, None)]
