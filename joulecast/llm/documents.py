@@ -18,8 +18,12 @@ def text_of(name: str) -> Column:
 
 
 def document_key(id_column: str, text: str) -> Column:
-    """A key that orders rows by id and tells different texts under one id apart."""
-    return F.struct(named(id_column).alias("id"), F.xxhash64(named(text)).alias("version"))
+    """A key that orders rows by id and tells different texts under one id apart.
+
+    Its fields may be null, as in a stored table, so that a join to one keeps its partitioning.
+    """
+    version = F.when(named(text).isNotNull(), F.xxhash64(named(text)))
+    return F.struct(named(id_column).alias("id"), version.alias("version"))
 
 
 def unused_name(df: DataFrame, name: str) -> str:

@@ -114,7 +114,8 @@ def close_fingerprints(
         "residents",
         lambda other: (other < node) & (F.bit_count(other.bitwiseXOR(node)) <= max_distance),
     )
-    compared = evaluate_once(visitors.join(residents, "anchor"), neighbours=close)
+    # Spark's size estimate overlooks the copies, and might have the visitors broadcast.
+    compared = evaluate_once(visitors.hint("merge").join(residents, "anchor"), neighbours=close)
     return compared.where(F.size("neighbours") > 0).select(node, "neighbours")
 
 
