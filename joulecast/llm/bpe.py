@@ -29,7 +29,7 @@ from joulecast.llm.word_encoding import (
 )
 from joulecast.operators.rows import named
 
-_PIECES_PER_TRIE = 1 << 14
+_PIECES_PER_TRIE = 1 << 12
 _MAX_REMEMBERED_PAIRS = 1 << 19
 
 

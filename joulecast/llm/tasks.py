@@ -48,7 +48,9 @@ def text_function(
     shared = broadcast(spark, function)
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value(slab) for slab in slabs(texts, slab_bytes)])
+        results = pa.concat_arrays([shared.value(slab) for slab in slabs(texts, slab_bytes)])
+        pa.default_memory_pool().release_unused()
+        return results
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, returns)
