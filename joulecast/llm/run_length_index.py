@@ -21,6 +21,8 @@ MAX_INDEX_BYTES = 1 << _POSITION_BITS
 # UTF-8 never uses those, so no match reaches from one passage into another.
 SEPARATOR_BYTES = 7
 _ZERO_DIGIT = 0xF8
+# Rows that still tie on so many bytes are mostly real copies.
+_LEAP_DEPTH = 20
 
 
 class Matches(NamedTuple):
@@ -38,6 +40,19 @@ def _eight_bytes(text: np.ndarray) -> np.ndarray:
     return np.ndarray(2 * len(text), "<u8", rounds, strides=(1,))
 
 
+def _next_forks(rank: np.ndarray, tied: np.ndarray, depth: int) -> np.ndarray:
+    """From each tied position, the next one at which its copies part within ``2 * depth`` bytes.
+
+    Copies stay together up to there, so a long copied stretch is ordered in a single round.
+    """
+    ranks, further = rank[tied], rank.take(tied + depth, mode="wrap")
+    splits = np.zeros(len(rank), bool)
+    splits[ranks[1:][(ranks[1:] == ranks[:-1]) & (further[1:] != further[:-1])]] = True
+    is_fork = splits[rank]
+    forks = np.flatnonzero(is_fork)
+    return forks.take(np.cumsum(is_fork)[tied] - splits[ranks], mode="wrap") if len(forks) else tied
+
+
 def sort_rotations(text: np.ndarray) -> np.ndarray:
     """The suffix array of a cyclic text, by doubling the prefixes of the rows that still tie."""
     size, depth = len(text), 5
@@ -52,7 +67,8 @@ def sort_rotations(text: np.ndarray) -> np.ndarray:
         rank[tied] = ranks = np.maximum.accumulate(rows * is_new[:-1])
         still_tied = np.flatnonzero(~(is_new[:-1] & is_new[1:]))
         rows, tied = rows[still_tied], tied[still_tied]
-        prefixes = ranks[still_tied] << _POSITION_BITS | rank.take(tied + depth, mode="wrap")
+        ahead = (_next_forks(rank, tied, depth) if depth == _LEAP_DEPTH else tied) + depth
+        prefixes = ranks[still_tied] << _POSITION_BITS | rank.take(ahead, mode="wrap")
         depth *= 2
     suffixes[rank] = np.arange(size)
     return suffixes
@@ -155,14 +171,18 @@ class RunLengthIndex:
 
         ``places`` gives the place of each passage's first byte in the corpus.
         """
-        steps = self.matching_statistics()
-        long = np.hstack([np.stack(step)[:, step.length >= min_length] for step in steps])
-        matches = Matches(*long[:, np.argsort(Matches(*long).row)])
         shifts = np.repeat(places - self.starts, self._sizes + SEPARATOR_BYTES)
-        pairs = np.stack([matches.position, matches.partner])
-        pairs += shifts[pairs]
+        by_row = np.full((len(shifts), 2), -1, np.int32)
+        for step in self.matching_statistics():
+            long = np.flatnonzero(step.length >= min_length)
+            rows = step.row[long]
+            by_row[rows, 0], by_row[rows, 1] = step.position[long], step.partner[long]
+
         # Long matches in consecutive rows are all the occurrences of one string.
-        is_new = np.diff(matches.row, prepend=-2) > 1
-        earliest = np.minimum.reduceat(pairs.min(axis=0), np.flatnonzero(is_new))
-        later = np.sort(pairs[pairs > earliest[np.cumsum(is_new) - 1]])
-        return later[np.diff(later, prepend=-1) > 0]
+        rows = np.flatnonzero(by_row[:, 0] >= 0)
+        own, other = (positions + shifts[positions] for positions in by_row[rows].T)
+        is_new = np.diff(rows, prepend=-2) > 1
+        earliest = np.minimum.reduceat(np.minimum(own, other), np.flatnonzero(is_new))
+        first = other[is_new]
+        later = [first[first > earliest], own[own > earliest[np.cumsum(is_new) - 1]]]
+        return np.sort(np.concatenate(later))
