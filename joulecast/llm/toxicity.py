@@ -3,7 +3,8 @@
 A document is toxic if any of its sentences is, so P(document) = 1 - (1 - leak) * prod(1 - p) over
 the sentences' probabilities p (noisy-or). The leak absorbs labels that no sentence explains. A
 sentence's p is logistic in the weights of its *cues*: words, word stems and word pairs. Without a
-cue it is exactly 0, so length alone never makes a document toxic.
+cue it is exactly 0, so length alone never makes a document toxic, and a word that a sentence
+repeats counts once.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from joulecast.llm.text_arrays import (
     is_letter,
     is_mark,
     lower_code_points,
+    row_hashes,
     runs,
     sums_within,
 )
@@ -35,7 +37,9 @@ _ABSENT = 0
 # Full stops end a sentence before white space; line ends and East Asian stops do so anywhere.
 _STOPS = [ord(mark) for mark in ".!?"]
 _BREAKS = [ord(mark) for mark in "\n。！？"]
-_BIAS = -6.0
+# In the ranking of cues, no single text counts for more than so many occurrences.
+_MAX_VOTES = 8
+_BIAS = -4.5
 _LEARNING_RATE = 0.1
 
 
@@ -43,6 +47,14 @@ def _is_any(symbols: np.ndarray, marks: list[int]) -> np.ndarray:
     return np.logical_or.reduce([symbols == mark for mark in marks])
 
 
+def _distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each different row of the columns first occurs, in order, and how often it occurs."""
+    hashes = row_hashes(np.column_stack([column.astype(np.uint64) for column in columns]))
+    _, firsts, counts = np.unique(hashes, return_index=True, return_counts=True)
+    order = np.argsort(firsts)
+    return firsts[order], counts[order]
+
+
 class Sentences:
     """The sentences of some texts that hold a word, and the hashed features of their words."""
 
@@ -71,10 +83,18 @@ class Sentences:
             longer = np.flatnonzero(ends - starts > length)
             self.features[longer, column] = ~hasher.spans(starts[longer], starts[longer] + length)
 
+    def counted(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of some cells of ``features`` are no repeats, and the sentence bounds in those."""
+        words = cells // self.features.shape[1]
+        sentences = self.word_bounds.searchsorted(words, "right") - 1
+        firsts, _ = _distinct(sentences, self.features[words, 0], self.features.take(cells))
+        return firsts, words[firsts].searchsorted(self.word_bounds)
+
     def cues(self, known: HashArray) -> tuple[np.ndarray, np.ndarray]:
         """The slots of the known features in text order, and each sentence's bounds in them."""
         found, slots = known.find(self.features.ravel())
-        return slots, found.searchsorted(self.word_bounds * self.features.shape[1])
+        counted, bounds = self.counted(found)
+        return slots[counted], bounds
 
 
 def _hazard(evidence: np.ndarray) -> np.ndarray:
@@ -112,26 +132,33 @@ class ToxicityModel:
         return pa.record_batch(columns).to_struct_array()
 
 
-def _text_features(texts: pa.Array) -> pa.Array:
+def _feature_counts(texts: pa.Array) -> pa.Array:
     sentences = Sentences(texts)
-    bounds = sentences.word_bounds[sentences.text_bounds] * sentences.features.shape[1]
     present = np.flatnonzero(sentences.features != _ABSENT)
-    return _nested(sentences.features.take(present).view(np.int64), present.searchsorted(bounds))
+    counted, bounds = sentences.counted(present)
+    features, bounds = sentences.features.take(present[counted]), bounds[sentences.text_bounds]
+    firsts, counts = _distinct(np.repeat(np.arange(len(texts)), np.diff(bounds)), features)
+    rows = pa.record_batch({"feature": features[firsts].view(np.int64), "n": counts})
+    return _nested(rows.to_struct_array(), firsts.searchsorted(bounds))
 
 
 def _candidate_cues(sample: DataFrame, max_cues: int) -> HashArray:
-    """The features that are most clearly concentrated in toxic documents, by a binomial z-score."""
+    """The features that are most clearly concentrated in toxic documents, by a binomial z-score.
+
+    Occurrences vote, not documents, so that a stem which is dense in toxic texts is still found if
+    many long clean ones hold it once. Its toxic share must lie a third of the way from chance to 1.
+    """
     length = F.length("text")
     toxic_share = sample.agg(F.sum(F.col("label") * length) / (F.sum(length) + 1)).first()[0]
     if not toxic_share:
         return HashArray(np.empty(0, np.uint64))
-    features = F.array_distinct(text_function(_text_features, "array<long>")(F.col("text")))
-    n_texts, n_toxic = F.count("*"), F.sum("label")
-    excess = (n_toxic - n_texts * (1 + toxic_share) / 2) / F.sqrt(n_texts)
+    counts = text_function(_feature_counts, "array<struct<feature: long, n: long>>")(F.col("text"))
+    votes, least_share = F.least("n", F.lit(_MAX_VOTES)), toxic_share + (1 - toxic_share) / 3
+    excess = (F.sum(votes * F.col("label")) - F.sum(votes) * least_share) / F.sqrt(F.sum(votes))
     ranked = (
-        sample.select("label", F.explode(features).alias("feature"))
+        sample.select("label", F.inline(counts))
         .groupBy("feature")
-        .agg(F.when(n_toxic > 1, excess).alias("excess"))
+        .agg(F.when(F.sum("label") > 1, excess).alias("excess"))
         .where("excess > 0")
         .orderBy(F.desc("excess"), "feature")
     )
@@ -158,8 +185,9 @@ def fit_noisy_or(
 ) -> tuple[np.ndarray, float]:
     """The non-negative cue weights and the leak of the highest penalised likelihood, by Adam.
 
-    ``penalties`` is the cost of a unit of each weight. It leaves weight only on the cues that
-    explain documents which no better cue explains.
+    A weight w costs ``penalty * w - log(1 + w)``. So a cue with a penalty of 1 or more needs
+    documents that no better cue explains, while a cheaper one keeps weight even if it was only
+    ever seen beside other cues.
     """
     sentences = bags.flatten()
     cues, sentence_of = sentences.flatten().to_numpy(), sentences.value_parent_indices().to_numpy()
@@ -171,7 +199,8 @@ def fit_noisy_or(
         totals = leak + np.bincount(document_of, _hazard(evidence), len(labels))
         blame = labels * np.exp(-totals) / -np.expm1(-totals)
         by_sentence = (1 - labels - blame)[document_of] / (1 + np.exp(-_BIAS - evidence))
-        gradient = np.bincount(cues, by_sentence[sentence_of], len(weights)) + penalties
+        gradient = np.bincount(cues, by_sentence[sentence_of], len(weights))
+        gradient = gradient + penalties - 1 / (1 + weights)
         momentum += 0.1 * (gradient - momentum)
         scale += max(0.02, 1 / step) * (gradient**2 - scale)
         rate = _LEARNING_RATE * min(1, 4 * (1 - step / steps))
@@ -187,7 +216,7 @@ def fit_toxicity_model(
     text: str = "text",
     sample_bound: SampleBound = SampleBound(),
     max_cues: int = 4096,
-    penalty: float = 0.2,
+    penalty: float = 2.0,
     steps: int = 400,
 ) -> ToxicityModel:
     """Learn sentence scores from documents labelled 1 (toxic) or 0, on a sample of bounded size.

@@ -1,6 +1,7 @@
 """Sentence scores learned from document labels. The insults are invented words."""
 
 import random
+from itertools import product
 from math import prod
 
 import pytest
@@ -59,6 +60,30 @@ def test_length_alone_is_harmless_and_the_last_sentence_counts(spark, model):
     assert not records(score_toxicity(docs.limit(0), model))
 
 
+def toxic_ids(spark, model, texts):
+    return tuples(score_toxicity(documents(spark, texts), model).where("toxicity >= 0.5"), "doc_id")
+
+
+def test_a_stem_is_learned_although_more_clean_texts_hold_it_once(spark):
+    def text(seed, n_stems):
+        endings = random.Random(seed).sample(list(product("aeiou", "klmnrst")), n_stems)
+        return ". ".join([prose(seed, 60), *(f"blarg{vowel}{rest}" for vowel, rest in endings)])
+
+    rows = [(n, text(n, 6), 1, None) for n in range(20)]
+    rows += [(n, text(n, int(n < 50)), 0, None) for n in range(20, 300)]
+    model = fit_toxicity_model(labelled(spark, rows))
+    texts = {1: "Blargy blargz, blargw. Blargx blargq.", 2: "One blargy", 3: "blargy " * 40}
+    assert toxic_ids(spark, model, texts) == [(1,)]
+
+
+def test_an_insult_that_was_only_seen_beside_another_counts_alone(spark):
+    insults = ["You zorgle. ", "You zorgle. Snarfle. "]
+    rows = [(n, insults[n % 2] + prose(n, 60), 1, None) for n in range(80)]
+    rows += [(n, f"You see. {prose(n, 60)}", 0, None) for n in range(80, 400)]
+    model = fit_toxicity_model(labelled(spark, rows))
+    assert toxic_ids(spark, model, {1: "What a snarfle.", 2: "You see."}) == [(1,)]
+
+
 @pytest.mark.parametrize("seeds", [[], [1, 2, 3], [0, 4, 8]], ids=["none", "clean", "toxic"])
 def test_a_model_of_one_class_or_none_keeps_empty_texts(spark, seeds):
     model = fit_toxicity_model(labelled(spark, examples(seeds)))
