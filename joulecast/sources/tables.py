@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
+from json import JSONDecodeError
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -14,9 +15,10 @@ from pyspark.sql.types import StructType
 
 from joulecast.schemas import TABLES
 from joulecast.session import concurrently
-from joulecast.sources.files import exists
+from joulecast.sources.files import exists, read_document, write_document
 
 _PAGE_ROWS = 1024
+_SWAP_RECORD = "_swapping.json"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -112,7 +114,8 @@ class PartitionedTable:
 
     The partition column must have few values, such as dates. They are handled as text, since a
     sender's clock can name days that Python has no date for. Spark swaps new files in only after
-    all tasks have succeeded, so a lost executor leaves the table as it was.
+    all tasks have succeeded, so a lost executor leaves the table as it was. If the application
+    itself dies during the swap of an ``upsert``, ``repair`` knows which partitions to rebuild.
     """
 
     spark: SparkSession
@@ -168,4 +171,21 @@ class PartitionedTable:
         if touched:
             untouched = self.read(touched).join(changes, list(keys), "left_anti")
             rows = untouched.unionByName(changes.where(~deleted).select(self.schema.names))
+            self._record_swap(touched)
             self.overwrite_partitions(rows, may_empty=shrinking)
+            self._record_swap([])
+
+    def _record_swap(self, partitions: Collection[str]) -> None:
+        write_document(self.spark, f"{self.path}/{_SWAP_RECORD}", {"partitions": list(partitions)})
+
+    def repair(self, rebuild: Callable[[Collection[str]], DataFrame]) -> None:
+        """Replace the partitions of an unfinished ``upsert``, if any, with their rebuilt rows."""
+        try:
+            unfinished = read_document(self.spark, f"{self.path}/{_SWAP_RECORD}")["partitions"]
+        except (FileNotFoundError, JSONDecodeError):
+            # A record can only be cut short before a swap or after it.
+            return
+        if unfinished:
+            rows = rebuild(unfinished).where(self.within(unfinished))
+            self.overwrite_partitions(rows, may_empty=unfinished)
+            self._record_swap([])

@@ -1,6 +1,7 @@
 """Merging deliveries, refreshing features and expiring messages in stored tables."""
 
 import random
+from contextlib import contextmanager
 from datetime import UTC, timedelta
 
 import pytest
@@ -17,7 +18,7 @@ from joulecast.plans.gold import build_gold, compact_ledger, merge_delivery, rea
 from joulecast.plans.retention import archive_messages, expire_messages, message_store
 from joulecast.schemas import DEVICE_MESSAGE, LANDED_LINK_EVENT
 from joulecast.sources import ledger
-from joulecast.sources.tables import small_table
+from joulecast.sources.tables import PartitionedTable, small_table
 from tests.building import START, at, event, events, stored_files
 from tests.comparing import assert_rows, tuples
 
@@ -80,6 +81,41 @@ def test_a_merge_that_stops_before_its_ledger_entry_can_be_rerun(spark, merge, m
         assert_rows(merge(*delivery), rebuilt(spark, seen))
 
 
+@contextmanager
+def killed_during_the_swap():
+    """Stop a job when the old rows of its partitions are gone and the new ones are not yet in."""
+    overwrite = PartitionedTable.overwrite_partitions
+
+    def lose(table, rows, may_empty):
+        overwrite(table, rows.limit(0), table.partitions_of(rows) | set(may_empty))
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PartitionedTable, "overwrite_partitions", lose)
+        yield
+
+
+def test_the_next_merge_restores_the_dates_that_a_killed_one_lost(spark, merge):
+    first, other = [event("x", 7), event("y", 60, "cd"), event("z", DAY)], event("w", 3 * DAY)
+    merge(*first)
+    with killed_during_the_swap():
+        merge(event("x", 1))
+    assert_rows(merge(other), rebuilt(spark, [*first, other]))
+
+
+def test_the_next_refresh_restores_the_dates_that_a_killed_one_lost(spark, merge, tmp_path):
+    gold, path = str(tmp_path / "gold"), str(tmp_path / "features")
+    first, late = [event("x", 7), event("y", 60, "cd"), event("z", DAY)], event("w", 1)
+    merge(*first)
+    refresh_causal_features(spark, gold, path)
+    changed = merge_delivery(events(spark, late), gold, str(tmp_path / "ledger"))
+    with killed_during_the_swap():
+        refresh_causal_features(spark, gold, path, links=changed)
+    stored = refresh_causal_features(spark, gold, path, links=changed).drop("date")
+    wanted = causal_features(link_series(clean_events(events(spark, *first, late))))
+    assert_rows(tuples(stored), tuples(wanted))
+
+
 def test_a_merge_survives_tasks_that_die_halfway(spark, merge, tmp_path):
     def die_on_first_attempt(batches):
         yield from batches
