@@ -20,11 +20,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -38,12 +37,13 @@ from joulecast.llm.documents import (
 )
 from joulecast.llm.run_length_index import MAX_INDEX_BYTES, SEPARATOR_BYTES, RunLengthIndex
 from joulecast.llm.tasks import limit_arrow_batches, store_step
-from joulecast.llm.text_arrays import SpanHasher, flat_bytes, slabs
+from joulecast.llm.text_arrays import SpanHasher, bounds_of, flat_bytes, slabs
 from joulecast.operators.rows import evaluate_once, named, spread
 from joulecast.session import scratch_folder
 
 MAX_SHARD_BYTES = MAX_INDEX_BYTES // 2
-_SMALLEST_INDEX_BYTES = MAX_INDEX_BYTES // 4
+# Small shards share an index, which is built as soon as they add up to this size.
+_LOAD_BYTES = MAX_INDEX_BYTES // 4
 _PIECE_WINDOWS = 1 << 16
 _PASSAGE_WINDOWS = 1 << 10
 _OFFSET_BITS = 32
@@ -89,19 +89,25 @@ def _anchor_runs(
             pieces = pieces[len(slab) :]
 
 
-def _index_loads(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
-    """Passages that are sorted by shard, in lists of whole shards that fit one index."""
-    passages = (passage for batch in batches for passage in batch.to_pylist())
-    load, size = [], 0
-    for _, shard in groupby(passages, itemgetter("shard")):
-        for passage in shard:
-            load.append(passage)
-            size += len(passage["bytes"]) + SEPARATOR_BYTES
-        if size >= _SMALLEST_INDEX_BYTES:
-            yield load
-            load, size = [], 0
-    if load:
-        yield load
+def _index_loads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Passages that are sorted by shard, in batches of whole shards that fit one index."""
+    waiting = []
+    for batch in filter(len, batches):
+        passages = pa.concat_batches([*waiting, batch])
+        filled = bounds_of(pc.binary_length(passages["bytes"]).to_numpy() + SEPARATOR_BYTES)
+        shard_starts, first = np.flatnonzero(np.diff(passages["shard"].to_numpy())) + 1, 0
+        while len(cuts := shard_starts[filled[shard_starts] >= filled[first] + _LOAD_BYTES]):
+            yield passages[first : cuts[0]]
+            first = cuts[0]
+        waiting = [passages[first:]]
+    yield from waiting
+
+
+def _numbered(docs: pa.StructArray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct document keys in order, and each given key's number among them."""
+    ids, versions = (pc.rank(part, tiebreaker="dense").to_numpy() for part in docs.flatten())
+    _, firsts, numbers = np.unique(ids << 32 | versions, return_index=True, return_inverse=True)
+    return docs.take(firsts), numbers
 
 
 def _mark_long_matches(
@@ -109,18 +115,16 @@ def _mark_long_matches(
 ) -> Iterator[pa.RecordBatch]:
     """Index the shards and give the spans of their later occurrences."""
     for passages in _index_loads(batches):
-        owners = [tuple(passage["doc"].values()) for passage in passages]
-        docs = sorted(set(owners))
-        origin = {doc: number << _OFFSET_BITS for number, doc in enumerate(docs)}
-        places = [origin[doc] + passage["offset"] for doc, passage in zip(owners, passages)]
-        index = RunLengthIndex([passage["bytes"] for passage in passages])
-        later = index.later_occurrences(np.array(places), min_length)
+        docs, owners = _numbered(passages["doc"])
+        places = (owners << _OFFSET_BITS) + passages["offset"].to_numpy()
+        index = RunLengthIndex(passages["bytes"].to_numpy(zero_copy_only=False))
+        later = index.later_occurrences(places, min_length)
         if len(later):
             gaps = np.flatnonzero(np.diff(later) > min_length)
             first, last = later[np.append(0, gaps + 1)], later[np.append(gaps, -1)]
             numbers, starts = np.divmod(first, 1 << _OFFSET_BITS)
-            owner = pa.array(docs, schema.field("doc").type).take(numbers)
-            yield pa.record_batch([owner, starts, starts + last - first + min_length], schema)
+            ends = starts + last - first + min_length
+            yield pa.record_batch([docs.take(numbers), starts, ends], schema)
 
 
 def _as_spans(passages: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ text, not the number of copies.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ from joulecast.llm.text_arrays import bounds_of
 # Three positions fit in one 64-bit sort key.
 _POSITION_BITS = 21
 MAX_INDEX_BYTES = 1 << _POSITION_BITS
+_POSITION_MASK = MAX_INDEX_BYTES - 1
 # A separator spells its passage's number in octal, with the eight highest bytes as the digits.
 # UTF-8 never uses those, so no match reaches from one passage into another.
 SEPARATOR_BYTES = 7
@@ -40,37 +42,42 @@ def _eight_bytes(text: np.ndarray) -> np.ndarray:
     return np.ndarray(2 * len(text), "<u8", rounds, strides=(1,))
 
 
-def _next_forks(rank: np.ndarray, tied: np.ndarray, depth: int) -> np.ndarray:
+def _next_forks(rank: np.ndarray, tied: np.ndarray, ranks: np.ndarray, depth: int) -> np.ndarray:
     """From each tied position, the next one at which its copies part within ``2 * depth`` bytes.
 
     Copies stay together up to there, so a long copied stretch is ordered in a single round.
     """
-    ranks, further = rank[tied], rank.take(tied + depth, mode="wrap")
+    further = rank.take(tied + depth, mode="wrap")
     splits = np.zeros(len(rank), bool)
     splits[ranks[1:][(ranks[1:] == ranks[:-1]) & (further[1:] != further[:-1])]] = True
-    is_fork = splits[rank]
-    forks = np.flatnonzero(is_fork)
-    return forks.take(np.cumsum(is_fork)[tied] - splits[ranks], mode="wrap") if len(forks) else tied
+    forks = np.flatnonzero(splits.take(rank)).astype(np.int32)
+    if not len(forks):
+        return tied
+    stretches = np.diff(forks, prepend=-1, append=len(rank) - 1)
+    return np.repeat(np.append(forks, forks[0]), stretches).take(tied)
 
 
 def sort_rotations(text: np.ndarray) -> np.ndarray:
     """The suffix array of a cyclic text, by doubling the prefixes of the rows that still tie."""
     size, depth = len(text), 5
-    rank, suffixes = np.empty(size, np.int32), np.empty(size, np.int64)
-    rows = tied = np.arange(size)
-    prefixes = (_eight_bytes(text)[:size].byteswap() >> np.uint64(64 - 8 * depth)).view(np.int64)
+    rank, suffixes = np.empty((2, size), np.int32)
+    rows, tied = np.arange(size, dtype=np.int32), np.arange(size)
+    keys = (_eight_bytes(text)[:size].byteswap() >> np.uint64(64 - 8 * depth)).view(np.int64)
     while len(tied):
-        keys = prefixes << _POSITION_BITS | tied
+        keys <<= _POSITION_BITS
+        keys |= tied
         keys.sort()
-        tied, prefixes = keys & (MAX_INDEX_BYTES - 1), keys >> _POSITION_BITS
-        is_new = np.concatenate([[True], prefixes[1:] != prefixes[:-1], [True]])
+        np.bitwise_and(keys, _POSITION_MASK, out=tied)
+        keys >>= _POSITION_BITS
+        is_new = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
         rank[tied] = ranks = np.maximum.accumulate(rows * is_new[:-1])
         still_tied = np.flatnonzero(~(is_new[:-1] & is_new[1:]))
-        rows, tied = rows[still_tied], tied[still_tied]
-        ahead = (_next_forks(rank, tied, depth) if depth == _LEAP_DEPTH else tied) + depth
-        prefixes = ranks[still_tied] << _POSITION_BITS | rank.take(ahead, mode="wrap")
+        rows, tied, ranks = (part.take(still_tied) for part in (rows, tied, ranks))
+        ahead = (_next_forks(rank, tied, ranks, depth) if depth == _LEAP_DEPTH else tied) + depth
+        keys = np.left_shift(ranks, _POSITION_BITS, out=keys[: len(tied)], dtype=np.int64)
+        keys |= rank.take(ahead, mode="wrap")
         depth *= 2
-    suffixes[rank] = np.arange(size)
+    suffixes[rank] = np.arange(size, dtype=np.int32)
     return suffixes
 
 
@@ -93,14 +100,13 @@ class _RankedBits:
     def __init__(self, bits: np.ndarray):
         padded = np.append(bits, np.zeros(-len(bits) % 64, bool))
         self._words = np.packbits(padded).view(">u8").astype(np.uint64)
-        self._before = bounds_of(np.bitwise_count(self._words))
+        self._before = bounds_of(np.bitwise_count(self._words)) - 1
 
     def probe(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each position's bit, and the number of the last set bit at or before it."""
         word = positions >> 6
         up_to_here = self._words[word] >> (~positions & 63).view(np.uint64)
-        is_set = (up_to_here & np.uint64(1)).astype(bool)
-        return is_set, self._before[word] + np.bitwise_count(up_to_here) - 1
+        return (up_to_here & 1).astype(bool), self._before[word] + np.bitwise_count(up_to_here)
 
 
 class RunLengthIndex:
@@ -122,13 +128,15 @@ class RunLengthIndex:
 
         suffixes = sort_rotations(text)
         self._sample_runs(text, suffixes)
-        rows = np.flatnonzero(np.isin(suffixes, ends, kind="table"))
+        # Separators sort after all text, so the passages' ends are among the last rows.
+        n_text_rows = self._sizes.sum()
+        rows = n_text_rows + np.flatnonzero(np.isin(suffixes[n_text_rows:], ends, kind="table"))
         self._end_rows = rows[np.argsort(suffixes[rows])]
         self._end_partners = suffixes[self._end_rows - 1]
 
     def _sample_runs(self, text: np.ndarray, suffixes: np.ndarray) -> None:
         preceding = np.where(suffixes, suffixes, len(text)) - 1
-        transform = text[preceding]
+        transform = text.take(preceding)
         is_head = np.append(True, transform[1:] != transform[:-1])
         heads = np.flatnonzero(is_head)
         lengths = np.diff(heads, append=len(text))
@@ -137,15 +145,16 @@ class RunLengthIndex:
         # One step back in the text takes the runs, ordered by their byte, to consecutive rows.
         by_byte = np.argsort(transform[heads], kind="stable")
         self._heads = _RankedBits(is_head)
-        self._jumps, self._partners = np.empty_like(heads), np.empty_like(last_samples)
-        self._jumps[by_byte] = bounds_of(lengths[by_byte])[:-1] - heads[by_byte]
-        self._partners[by_byte] = np.roll(last_samples[by_byte], 1)
-        self._lengths = _shared_lengths(text, first_samples, self._partners)
+        self._runs = np.empty((len(heads), 3), np.int32)
+        jumps, partners, shared = self._runs.T
+        jumps[by_byte] = bounds_of(lengths[by_byte])[:-1] - heads[by_byte]
+        partners[by_byte] = np.roll(last_samples[by_byte], 1)
+        shared[:] = _shared_lengths(text, first_samples, partners)
 
     @property
     def n_runs(self) -> int:
         """The number of runs, which sets the size of the index."""
-        return len(self._jumps)
+        return len(self._runs)
 
     def matching_statistics(self) -> Iterator[Matches]:
         """Stream all passages backwards through the index, one byte of each per step.
@@ -154,33 +163,36 @@ class RunLengthIndex:
         grows by a byte; at the head of a run it restarts from the sampled end of the run before.
         A position's longest match anywhere is its own or the one in which it is the partner.
         """
-        position, left = self.starts + self._sizes, self._sizes
-        row, partner, length = self._end_rows, self._end_partners, np.zeros_like(left)
-        for done in range(1, self._sizes.max() + 1):
-            if left.min() < done:
-                state = (position, row, partner, length, left)
-                position, row, partner, length, left = (part[left >= done] for part in state)
-            at_head, run = self._heads.probe(row)
-            partner = np.where(at_head, self._partners[run], partner - 1)
-            length = np.where(at_head, np.minimum(self._lengths[run], done), length + 1)
-            position, row = position - 1, row + self._jumps[run]
-            yield Matches(position, row, partner, length)
+        longest_first = np.argsort(-self._sizes)
+        ends = (self.starts + self._sizes)[longest_first].astype(np.int32)
+        row, partner = self._end_rows[longest_first], self._end_partners[longest_first]
+        length = np.zeros_like(partner)
+        unfinished = len(ends) - np.cumsum(np.bincount(self._sizes))[:-1]
+        for done, n in enumerate(unfinished.tolist(), 1):
+            at_head, run = self._heads.probe(row[:n])
+            jump, sample, shared = self._runs.take(run, axis=0).T
+            partner = np.where(at_head, sample, partner[:n] - 1)
+            length = np.where(at_head, np.minimum(shared, done), length[:n] + 1)
+            row = row[:n] + jump
+            yield Matches(ends[:n] - done, row, partner, length)
 
     def later_occurrences(self, places: np.ndarray, min_length: int) -> np.ndarray:
         """The sorted places of all strings of ``min_length`` bytes that also have a smaller place.
 
         ``places`` gives the place of each passage's first byte in the corpus.
         """
-        shifts = np.repeat(places - self.starts, self._sizes + SEPARATOR_BYTES)
-        by_row = np.full((len(shifts), 2), -1, np.int32)
-        for step in self.matching_statistics():
-            long = np.flatnonzero(step.length >= min_length)
-            rows = step.row[long]
-            by_row[rows, 0], by_row[rows, 1] = step.position[long], step.partner[long]
+        steps = list(islice(self.matching_statistics(), min_length - 1, None))
+        if not steps:
+            return np.empty(0, np.int64)
+        position, row, partner, length = map(np.concatenate, zip(*steps))
+        matches = (row << _POSITION_BITS | position) << _POSITION_BITS | partner
+        by_row = np.sort(matches[length >= min_length])
 
         # Long matches in consecutive rows are all the occurrences of one string.
-        rows = np.flatnonzero(by_row[:, 0] >= 0)
-        own, other = (positions + shifts[positions] for positions in by_row[rows].T)
+        rows = by_row >> 2 * _POSITION_BITS
+        shifts = np.repeat(places - self.starts, self._sizes + SEPARATOR_BYTES)
+        pair = by_row >> _POSITION_BITS & _POSITION_MASK, by_row & _POSITION_MASK
+        own, other = (positions + shifts.take(positions) for positions in pair)
         is_new = np.diff(rows, prepend=-2) > 1
         earliest = np.minimum.reduceat(np.minimum(own, other), np.flatnonzero(is_new))
         first = other[is_new]
