@@ -10,30 +10,74 @@ from joulecast.functions.numbers import at_least
 from joulecast.functions.times import HOUR_S, period_number
 from joulecast.models.arima import by_step, fitted, forecasts, order_terms
 from joulecast.operators.rows import repeat_rows, spread
-from joulecast.operators.series import timeline, values_in_order
+from joulecast.operators.series import timeline, values_in_order, whole
 from joulecast.schemas import ENERGY_TARGET, LINK, WINDOW_START
 from joulecast.session import materialize
 from joulecast.settings import ArimaOrder
 
 HOURS_PER_DAY = 24
 DAILY_ORDER = ArimaOrder(1, 0, 1, seasonal_p=1, seasonal_q=1, period=HOURS_PER_DAY)
+_YEAR_HOURS = 366 * HOURS_PER_DAY
+_STRAY_SHARE = 0.1
 
 
-def _hourly_energy(windows: DataFrame) -> DataFrame:
+def _active_hours(windows: DataFrame) -> DataFrame:
+    """Each link's energy ``y`` in the hours in which it has any window."""
+    return (
+        windows.where(F.isnotnull(ENERGY_TARGET))
+        .groupBy(*LINK, period_number(WINDOW_START, HOUR_S).alias("hour_no"))
+        .agg(F.sum(ENERGY_TARGET).alias("y"))
+    )
+
+
+def _table_period(hours: DataFrame) -> tuple[int, int]:
+    """The table's first and last hour, apart from stray dates.
+
+    Silences of all links for over a year cut the table into stretches. The period covers every
+    stretch with at least a tenth of the busiest one's active hours, and all that lies between.
+    """
+    years = hours.where(F.isnotnull("hour_no")).groupBy(F.floor(F.col("hour_no") / _YEAR_HOURS))
+    extents = years.agg(F.min("hour_no"), F.max("hour_no"), F.count("*")).collect()
+    stretches = []
+    for _, first, last, size in sorted(extents):
+        if stretches and first - stretches[-1][1] <= _YEAR_HOURS:
+            first, _, earlier_size = stretches.pop()
+            size += earlier_size
+        stretches.append((first, last, size))
+    least = _STRAY_SHARE * max((size for _, _, size in stretches), default=0)
+    real = [(first, last) for first, last, size in stretches if size >= least]
+    return (real[0][0], real[-1][1]) if real else (0, 0)
+
+
+def _mark_strays(hours: DataFrame) -> DataFrame:
+    """Add ``is_stray`` to hours outside the table's period, such as that of a clock reset to 1970.
+
+    A link that has no other hours keeps its latest stretch, so that it is still forecast.
+    """
+    hour, series = F.col("hour_no"), timeline(LINK, ["hour_no"])
+    is_inside = hour.between(*_table_period(hours))
+    restart = F.when(hour - F.lag(hour).over(series) > _YEAR_HOURS, hour)
+    is_stray = F.when(F.bool_or(is_inside).over(whole(series)), ~is_inside).otherwise(
+        hour < F.max("restart").over(whole(series))
+    )
+    by_link = spread(hours, LINK).withColumn("restart", restart)
+    return by_link.withColumn("is_stray", is_stray.eqNullSafe(True)).drop("restart")
+
+
+def _hourly_energy(hours: DataFrame) -> DataFrame:
     """Each link's energy for every hour from its first to its last; silent hours are 0.
 
-    Whole days of a silence are left out. They say nothing about the daily cycle, the hours keep
-    their place in it, and a stray date cannot stretch a series over decades.
+    Stray hours are only counted, because one of them would stretch a series over decades.
     """
-    gap = F.lead("hour_no").over(timeline(LINK, ["hour_no"])) - F.col("hour_no")
-    hours = (
-        spread(windows.where(F.isnotnull(ENERGY_TARGET)), LINK)
-        .groupBy(*LINK, period_number(WINDOW_START, HOUR_S).alias("hour_no"))
-        .agg(F.sum(ENERGY_TARGET).alias("y"))
-        .withColumn("span", (gap - 1) % HOURS_PER_DAY + 1)
+    series = timeline(LINK, ["hour_no"])
+    kept = (
+        _mark_strays(hours)
+        .withColumn("n_stray_hours", F.count_if("is_stray").over(whole(series)))
+        .where(~F.col("is_stray"))
+        .withColumn("span", F.lead("hour_no").over(series) - F.col("hour_no"))
     )
     is_active = F.col("offset") == 0
-    grid = repeat_rows(hours, F.col("span"), "offset").withColumns(
+    grid = repeat_rows(kept, F.col("span"), "offset").withColumns(
         {
             "hour_no": F.col("hour_no") + F.col("offset"),
             "y": F.when(is_active, F.col("y")).otherwise(0.0),
@@ -42,6 +86,7 @@ def _hourly_energy(windows: DataFrame) -> DataFrame:
     return grid.groupBy(*LINK).agg(
         values_in_order(ts="hour_no").alias("values"),
         F.count_if(is_active).alias("n_active_hours"),
+        F.max("n_stray_hours").alias("n_stray_hours"),
         F.max("hour_no").alias("last_hour_no"),
     )
 
@@ -65,8 +110,13 @@ def forecast_next_day(
     finds its own terms, and a short one borrows the fleet's. A fit that fails sets ``status`` and
     leaves null forecasts. Links of two days or more are also fitted without their last day, which
     gives ``holdout_rmse`` beside the ``naive_rmse`` of repeating the day before.
+
+    A link is fitted on ``n_hours`` hours, which include all of its silences. ``n_stray_hours``
+    counts its active hours that were set aside as rare dates over a year outside the table's
+    period.
     """
-    series = spread(materialize(_hourly_energy(windows), scratch), LINK)
+    hours = materialize(_active_hours(windows), scratch)
+    series = spread(materialize(_hourly_energy(hours), scratch), LINK)
     prior, day, values = fleet_terms(series, order), HOURS_PER_DAY, F.col("values")
     is_testable = F.size(values) >= 2 * day
 
@@ -82,6 +132,8 @@ def forecast_next_day(
         "last_hour_no",
         F.when(F.isnull("ahead"), "failed").otherwise("ok").alias("status"),
         "n_active_hours",
+        F.size(values).alias("n_hours"),
+        "n_stray_hours",
         array_rmse(last_day, "held_out").alias("holdout_rmse"),
         F.when(is_testable, array_rmse(last_day, day_before)).alias("naive_rmse"),
         F.coalesce("ahead", F.array_repeat(F.lit(None), day)).alias("path"),
@@ -95,4 +147,6 @@ def forecast_next_day(
         "n_active_hours",
         "holdout_rmse",
         "naive_rmse",
+        "n_hours",
+        "n_stray_hours",
     )

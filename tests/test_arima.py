@@ -160,6 +160,36 @@ def test_a_stray_date_does_not_stretch_a_seasonal_series(spark):
     assert tuples(result.where("step = 1"), "hour_ts", "status") == [(at(60 * 30), "ok")]
 
 
+def test_week_long_silences_keep_their_length_mean_and_naive_error(spark):
+    hours = [24 * day + hour for day in (0, 8, 16) for hour in range(24)]
+    rows = [("a", "b", at(60 * hour), 1, 4.0, 1.0) for hour in hours]
+    only_a_level = ArimaOrder(0, 0, 0)
+    result = forecast_next_day(small_table(spark, rows, LINK_SERIES), only_a_level)
+    [row] = records(result.where("step = 1"))
+    assert row["energy_Wh_hat"] == pytest.approx(4.0 * 3 / 17)
+    assert row["naive_rmse"] == pytest.approx(4.0)
+    assert (row["n_hours"], row["n_active_hours"], row["n_stray_hours"]) == (17 * 24, 72, 0)
+
+
+def test_stray_dates_are_reported_and_change_no_forecast(spark):
+    # The dates of broken clocks are made up for the test.
+    strays, usual = [datetime(1970, 1, 1), datetime(2099, 1, 1)], [at(60 * n) for n in range(60)]
+    starts = {"ab": usual, "cd": usual + strays, "ef": strays}
+    rows = [(*link, ts, 1, 1.0 + ts.hour, 1.0) for link in starts for ts in starts[link]]
+    result = forecast_next_day(small_table(spark, rows, LINK_SERIES))
+    clean, mixed, lost = records(result.where("step = 1").orderBy("src_node"))
+    assert mixed == clean | {"src_node": "c", "dst_node": "d", "n_stray_hours": 2}
+    assert (clean["n_hours"], clean["n_stray_hours"]) == (60, 0)
+    assert (lost["status"], lost["n_hours"], lost["n_stray_hours"]) == ("ok", 1, 1)
+
+
+def test_a_silence_of_over_a_year_between_two_busy_stretches_is_kept(spark):
+    hours = [24 * day + hour for day in (0, 400, 401) for hour in range(24)]
+    rows = [("a", "b", at(60 * hour), 1, 4.0, 1.0) for hour in hours]
+    result = forecast_next_day(small_table(spark, rows, LINK_SERIES)).where("step = 1")
+    assert tuples(result, "status", "n_hours", "n_stray_hours") == [("ok", 402 * 24, 0)]
+
+
 def test_one_step_errors_need_memory_for_a_block_only():
     values = arma(12_000, 0.5, 0.2)
     tracemalloc.start()
