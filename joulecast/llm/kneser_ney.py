@@ -32,6 +32,8 @@ BLOCK_CHARS = 1 << 20
 ALPHABET_SIZE = 0x110000
 # Keeps a discount usable where very few texts leave its estimate at 0 or 1.
 _DISCOUNT_RANGE = (0.1, 0.95)
+# All longer n-grams back off to those up to this length, so no bound removes them.
+_UNPRUNED_LENGTH = 2
 
 
 class CharacterNgrams:
@@ -150,12 +152,23 @@ def _hash_arrays(ngrams: pa.Table, order: int) -> tuple[HashArray, HashArray]:
     return HashArray(np.concatenate(hashes), np.concatenate(shares)), HashArray(distinct, backoffs)
 
 
+def _pruned(ngrams: DataFrame, per_language: int) -> DataFrame:
+    """Each language's shortest n-grams, and among those of one length the most frequent."""
+    length = F.length("gram")
+    in_language = Window.partitionBy("language").orderBy(length, F.desc("count"), "gram")
+    is_kept = (F.row_number().over(in_language) <= per_language) | (length <= _UNPRUNED_LENGTH)
+    return ngrams.withColumn("is_kept", is_kept).where("is_kept").drop("is_kept")
+
+
 def fit_character_models(
-    sample: DataFrame, order: int, max_ngrams: int, scratch: str
+    sample: DataFrame, order: int, max_ngrams: int | None, scratch: str
 ) -> CharacterModels:
-    """Fit one model per ``label``, keeping the ``max_ngrams`` most frequent n-grams of them all."""
-    smoothed = smoothed_ngrams(sample, order, scratch)
-    kept = smoothed.orderBy(F.desc("count"), "gram", "language").limit(max_ngrams).toArrow()
+    """Fit one model per ``label``, with all its n-grams or with an equal part of ``max_ngrams``."""
+    ngrams = smoothed_ngrams(sample, order, scratch)
+    if max_ngrams is not None:
+        ngrams = _pruned(ngrams, max_ngrams // max(sample.select("label").distinct().count(), 1))
+    # A fixed order makes the sums of shares independent of the partitioning.
+    kept = ngrams.toArrow().sort_by([("count", "descending"), ("gram", "ascending")])
     languages = sorted(kept["language"].unique().to_pylist())
     arrays = [_hash_arrays(kept.filter(pc.field("language") == name), order) for name in languages]
     return CharacterModels(

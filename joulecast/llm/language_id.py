@@ -113,15 +113,19 @@ def fit_language_identifier(
     text: str = "text",
     order: int = 5,
     sample_bound: SampleBound = SampleBound(),
-    max_ngrams: int = 1_000_000,
+    max_ngrams: int | None = None,
     false_rejection_rate: float = 0.005,
 ) -> LanguageIdentifier:
     """Learn every language that labels a text with a letter, from a sample of bounded size.
 
-    ``max_ngrams`` bounds the model, which is broadcast. A fifth of a language's sample is held out
-    to calibrate the confidence, and a limit that rejects about ``false_rejection_rate`` of the
-    language's own texts. A language with fewer than 50 texts trains on them all and rejects
-    nothing. Without any labelled text, no language is learned.
+    The model, which is broadcast, holds every n-gram that it was trained on. If ``max_ngrams`` is
+    given, each language gets an equal part of it and loses its longest n-grams first; its single
+    characters and pairs stay even beyond that part.
+
+    A fifth of a language's sample is held out to calibrate the confidence, and a limit that
+    rejects about ``false_rejection_rate`` of the language's own texts. A language with fewer than
+    50 texts trains on them all and rejects nothing. Without any labelled text, no language is
+    learned.
     """
     if order < 2:
         raise ValueError("order must be at least 2.")

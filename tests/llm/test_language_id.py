@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -88,6 +89,24 @@ def test_a_tie_goes_to_the_first_name(spark):
     assert set(tuples(found, "language", "confidence")) == {("a", 0.5)}
 
 
+def test_a_rare_language_keeps_its_part_of_a_small_bound(spark):
+    rows = [(n, prose(n, 200), "frequent") for n in range(40)] + [(40, "жира нове ту", "rare")]
+    docs = documents(spark, rows)
+    identifier = fit_language_identifier(docs, "source", max_ngrams=100)
+    assert identifier.models.languages == ["frequent", "rare"]
+    found = identifier.identify(pa.array([prose(99, 20), "туве жино"]))
+    assert found.field("closest_language").to_pylist() == ["frequent", "rare"]
+
+
+def test_a_large_alphabet_keeps_all_of_over_a_million_ngrams(spark):
+    # Random ideographs, made up for the test.
+    codes = np.random.default_rng(0).integers(0x4E00, 0x9FA5, (40, 7000), dtype=np.uint32)
+    rows = [(n, "".join(map(chr, text)), "wide") for n, text in enumerate(codes)]
+    models = fit_language_identifier(documents(spark, rows), "source").models
+    seen = np.lib.stride_tricks.sliding_window_view(codes, 5, axis=1).reshape(-1, 5)
+    assert models.probabilities(seen).min() > 0.05
+
+
 def test_the_sample_keeps_its_bounds_whatever_the_partitioning(spark, tmp_path):
     rows = [(n, f"text {n:04}", "hot") for n in range(3000)] + [(0, "rare", "rare")] * 5
 
