@@ -16,6 +16,8 @@ from joulecast.operators.rows import evaluate_once, look_up, running_number
 SYSTEM_ROLE = "system"
 TARGET_ROLE = "assistant"
 _TOKENS_FOR_MARKS = 4
+# Byte-level BPE averages about 2.5 on unfamiliar words; less leaves room for denser turns.
+_BYTES_PER_TOKEN = 2
 
 
 @dataclass(frozen=True)
@@ -37,8 +39,8 @@ class WindowBudget:
 
 
 def estimated_tokens(text: Column) -> Column:
-    """A turn's cost where no count is given: a token per four bytes, and four for its marks."""
-    return F.ceil(F.octet_length(text) / 4) + _TOKENS_FOR_MARKS
+    """A turn's cost where no count is given: a token per two bytes, and four for its marks."""
+    return F.ceil(F.octet_length(text) / _BYTES_PER_TOKEN) + _TOKENS_FOR_MARKS
 
 
 def _prefix_sums(values: Column) -> Column:

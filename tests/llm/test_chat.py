@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from joulecast.llm.chat import WindowBudget, audit_chats, format_chats, read_back
 from joulecast.llm.chat_template import ChatTemplate
+from joulecast.llm.tables import load
 from joulecast.sources.tables import small_table
 from tests.building import evaluate
 from tests.comparing import records, tuples
@@ -84,6 +85,13 @@ def test_odd_turns_are_all_read_back(spark):
     assert tuples(audit_chats(windows), "conv_id", "n_turns") == [(None, 1), (1, 5)]
 
 
+def test_estimated_windows_fit_the_budget_in_real_tokens(spark, data_dir, library_ids):
+    windows = records(format_chats(load(spark, data_dir, "conversations")))
+    longest = max(len(library_ids(window["text"])) for window in windows)
+    budget = WindowBudget().max_tokens
+    assert 0.75 * budget < longest <= budget
+
+
 def test_the_end_mark_can_be_learned(spark):
     [window] = records(format_chats(turns(spark, [(1, 0, "assistant", "hi")]), learn_turn_end=True))
     [span] = window["loss_spans"]
