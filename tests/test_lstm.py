@@ -1,6 +1,7 @@
 """The LSTM's arithmetic, the per-link models and the sharded power model."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -61,6 +62,21 @@ def test_predictions_and_gradient_match_the_textbook_recurrence():
     assert network.gradient(windows, labels) == pytest.approx(slopes, abs=1e-6)
 
 
+def test_later_batches_reuse_the_tape_and_see_nothing_of_earlier_ones():
+    random = np.random.default_rng(0)
+    network = Network(1, 64, 2).randomized(random)
+    first, second = random.normal(size=(2, 64, 24, 1)).astype(np.float32)
+    labels = random.normal(size=64)
+    network.gradient(first, labels)
+    tracemalloc.start()
+    gradient = network.gradient(second, labels)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 * gradient.nbytes
+    unused = Network(1, 64, 2).restored(network.weights.tobytes())
+    assert np.array_equal(gradient, unused.gradient(second, labels))
+
+
 def test_a_window_gets_the_same_forecast_wherever_it_stands():
     random = np.random.default_rng(0)
     network = Network(4, 64, 2).randomized(random)
