@@ -25,6 +25,7 @@ VECTOR = "input_vector"
 _MIN_CELLS_PER_TASK = 1_000_000
 _MAX_CELLS_PER_TASK = 64_000_000
 _BYTES_PER_BIN = 24
+_SHORT_ENSEMBLE = 64
 
 
 def select_features(rows: DataFrame, target: str) -> list[str]:
@@ -38,12 +39,14 @@ def fill_missing(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return rows.fillna(dict.fromkeys(map(escaped, inputs), 0)) if inputs else rows
 
 
-def task_count(n_cells: int) -> int:
+def task_count(n_cells: int, n_trees: int = 1) -> int:
     """How many parts the rows are trained in. Their number and their size both grow with the data.
 
-    MLlib samples within each part, so the cluster's size must play no role.
+    Rows are sampled within each part, so the cluster's size must play no role. A long ensemble
+    gets smaller parts, so that each has no more work over all trees than in a short one.
     """
-    balanced = math.ceil(math.sqrt(n_cells / _MIN_CELLS_PER_TASK))
+    length = max(1, n_trees / _SHORT_ENSEMBLE)
+    balanced = math.ceil(length * math.sqrt(n_cells / _MIN_CELLS_PER_TASK))
     return max(2, balanced, math.ceil(n_cells / _MAX_CELLS_PER_TASK))
 
 
@@ -80,7 +83,7 @@ def fit_boosted_trees(
     values = train.drop(*row_key).columns
     laid_out = (
         train.select(*map(named, values), F.xxhash64(*row_key).alias("_place"))
-        .repartition(task_count(train.count() * width), "_place")
+        .repartition(task_count(train.count() * width, settings.n_trees), "_place")
         .sortWithinPartitions("_place", F.xxhash64(*map(named, values)))
     )
     with checkpointed(laid_out) as points:

@@ -17,7 +17,7 @@ from joulecast.models.link_trees import (
 from joulecast.models.node_encoding import design_matrix, node_vocabulary
 from joulecast.models.power_trees import REQUEST_FEATURES, fit_baseline, predict_test_hours
 from joulecast.models.scoring import REQUEST_ALIASES, align_features, resolve_aliases, score_tabular
-from joulecast.models.trees import TabularModel
+from joulecast.models.trees import TabularModel, task_count
 from joulecast.operators.features import causal_features, input_names
 from joulecast.operators.power import hourly_features, power_series
 from joulecast.operators.series import select_split
@@ -143,6 +143,11 @@ def test_node_utilisation_is_forecast_from_earlier_known_windows(spark, tmp_path
     assert forecast_utilisation(metrics.limit(12), str(tmp_path), SMALL).count() == 0
 
 
+def test_a_long_ensemble_is_trained_in_more_parts_unless_rows_are_few():
+    assert [task_count(3_000_000, n_trees) for n_trees in (8, 24, 400)] == [2, 2, 11]
+    assert task_count(30_000, 400) == 2
+
+
 def test_requests_are_aligned_to_the_model(spark):
     maps = [[("b", 2.0), ("z", 9.0)], [("a", math.nan), ("B", 1.0)], [], None]
     rows = [{"request_id": n, "features": given} for n, given in enumerate(maps)]
