@@ -3,12 +3,14 @@
 import tracemalloc
 from datetime import datetime
 from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from joulecast.functions.errors import rmse
+from joulecast.models import arma_likelihood
 from joulecast.models.arima import (
     fitted,
     forecast_ahead,
@@ -67,6 +69,18 @@ def test_fit_beats_a_grid_search_and_forecasts_the_conditional_mean(ar, ma):
     assert model["fit_rmse"] == pytest.approx(np.sqrt(np.mean(np.square(errors))))
 
 
+@pytest.mark.parametrize("order", [ArimaOrder(), ArimaOrder(1, 0, 1, 1, 0, 1, period=24)])
+def test_models_evaluated_together_take_fewer_passes_to_the_same_fit(order, monkeypatch):
+    values, regress = arma(200, 0.8, -0.3), Mock(wraps=arma_likelihood._regress)
+    monkeypatch.setattr(arma_likelihood, "_regress", regress)
+    together, n_passes = fit_series(values, order), regress.call_count
+    regress.reset_mock()
+    monkeypatch.setattr(arma_likelihood, "_VALUES_AT_ONCE", 1)
+    for name, value in fit_series(values, order).items():
+        assert together[name] == pytest.approx(value)
+    assert n_passes < regress.call_count / 2
+
+
 def test_coefficients_of_long_series_are_recovered_with_and_without_differencing():
     values = arma(20_000, 0.9, -0.6, level=0)
     for series, d in ((values + 10, 0), (np.cumsum(values), 1)):
