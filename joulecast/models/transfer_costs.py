@@ -12,7 +12,7 @@ from joulecast.functions.times import calendar_parts, period_start
 from joulecast.models.trees import TabularModel
 from joulecast.operators.events import EVENT_ID
 from joulecast.operators.rows import look_up
-from joulecast.operators.series import assign_splits, timeline
+from joulecast.operators.series import assign_splits, in_split, timeline
 from joulecast.operators.windows import WINDOW_S
 from joulecast.schemas import LINK, LINK_WINDOW, WINDOW_START
 from joulecast.session import materialize
@@ -27,12 +27,22 @@ _INPUTS = (*_REQUEST, "requested_s", "link_cost", "cost_by_size", "cost_by_reque
 
 
 def with_window_splits(events: DataFrame, scratch: str) -> DataFrame:
-    """Each clean event's request and costs, with the split of its link window."""
+    """Each clean event's request and costs, with the split of its link window.
+
+    Splits follow each other in time, so the events need only two borders per link. A table of all
+    windows packs so well on disk that Spark would broadcast it, although it grows with the events.
+    """
+    window = F.col(WINDOW_START)
     timed = events.withColumns(
         {WINDOW_START: period_start("start_ts", WINDOW_S), **calendar_parts("start_ts")}
     )
     splits = assign_splits(timed.select(*LINK_WINDOW).distinct(), timeline())
-    labelled = timed.join(materialize(splits, scratch), list(LINK_WINDOW))
+    borders = splits.groupBy(*LINK).agg(
+        *[F.min(F.when(in_split(name), window)).alias(f"{name}_from") for name in ("val", "test")]
+    )
+    split = F.when(window >= F.col("test_from"), "test").when(window >= F.col("val_from"), "val")
+    bordered = look_up(timed.dropna(subset=list(LINK_WINDOW)), materialize(borders, scratch), LINK)
+    labelled = bordered.withColumn("split", split.otherwise("train"))
     return labelled.select(EVENT_ID, *LINK, "start_ts", *_REQUEST, *COSTS, "split")
 
 

@@ -7,6 +7,7 @@ from inspect import signature
 import pytest
 from pyspark.sql import functions as F
 
+from joulecast.models.transfer_costs import with_window_splits
 from joulecast.operators.coverage import fill_gaps
 from joulecast.operators.events import clean_events
 from joulecast.operators.kpis import carbon_forecast, key_kpis
@@ -104,6 +105,20 @@ def test_unknown_requests_are_costed_and_rare_targets_skipped(spark, tmp_path):
     assert predicted.where("abs(y - y_hat) < 1e-9").count() >= 11
 
 
+def test_transfers_get_their_window_splits_from_one_row_per_link(spark, tmp_path):
+    series = {"ab": range(40), "cd": range(10), "ef": range(2), "gh": range(1)}
+    rows = [
+        event(f"{link}{n}-{late}", 5 * n + late, link, energy=float(n))
+        for link, numbers in series.items()
+        for n in numbers
+        for late in (0, 4)
+    ]
+    transfers = with_window_splits(clean_events(events(spark, *rows)), str(tmp_path))
+    expected = tuples(split_series(spark, series), "src_node", "sum_energy_Wh", "split")
+    assert sorted(tuples(transfers, "src_node", "energy_Wh", "split")) == sorted(2 * expected)
+    assert spark.read.parquet(f"{tmp_path}/*").count() == len(series)
+
+
 def test_too_few_ticks_give_no_silence_forecast(spark, tmp_path):
     assert forecast_silence(split_series(spark, {"ab": [1, 2, 3]}), str(tmp_path)).count() == 0
 
