@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
     """A local session in a zone that changes its clocks during the sample period."""
     settings = SESSION_SETTINGS | {
         "spark.ui.showConsoleProgress": "false",
+        # A test sums the metrics of its stages, which Spark starts to forget after 1,000.
+        "spark.ui.retainedStages": "10000",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g",
         "spark.sql.shuffle.partitions": "3",
