@@ -3,11 +3,13 @@
 import math
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from joulecast.functions.errors import rmse
+from joulecast.models import boosting
 from joulecast.models.link_trees import (
     LinkEnsemble,
     roll_forward,
@@ -117,6 +119,14 @@ def test_parameter_search_tests_only_its_choice(features):
     assert shallow["test_rmse"] is None and deep["test_rmse"] < 1
 
 
+def test_parameter_search_lays_the_rows_out_once(features, ensembles, monkeypatch):
+    monkeypatch.setattr(boosting, "checkpointed", Mock(wraps=boosting.checkpointed))
+    stump = replace(SMALL, n_trees=1, max_depth=1, max_bins=4, seed=1)
+    *_, winner = search_parameters(features, ENERGY, input_names(), [stump, SMALL])
+    assert boosting.checkpointed.call_count == 1
+    assert winner.trees.values == ensembles[ENERGY].trees.values
+
+
 def test_rolling_forward_equals_rebuilding_the_features_at_each_step(spark, features, ensembles):
     rolled = roll_forward(features, ensembles, steps=3)
     assert set(tuples(rolled, "src_node", "n_history")) == {("a", 120), ("c", 81), ("e", 1)}
