@@ -2,6 +2,7 @@
 
 import math
 import tracemalloc
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -77,6 +78,16 @@ def test_later_batches_reuse_the_tape_and_see_nothing_of_earlier_ones():
     assert np.array_equal(gradient, unused.gradient(second, labels))
 
 
+def test_no_gradient_is_computed_for_the_inputs_or_the_starting_state(monkeypatch):
+    random, size, n_steps = np.random.default_rng(0), 8, 5
+    network = Network(3, size, 2).randomized(random)
+    monkeypatch.setattr(np, "matmul", Mock(wraps=np.matmul))
+    network.gradient(random.normal(size=(4, n_steps, 3)).astype(np.float32), np.zeros(4))
+    factors = [call.args[0] for call in np.matmul.call_args_list]
+    n_passed_back = sum(len(factor) for factor in factors if factor.shape[-1] == 4 * size)
+    assert n_passed_back == size * (2 * (n_steps - 1) + n_steps)
+
+
 def test_a_window_gets_the_same_forecast_wherever_it_stands():
     random = np.random.default_rng(0)
     network = Network(4, 64, 2).randomized(random)
