@@ -6,11 +6,12 @@ from itertools import product
 from unittest.mock import Mock
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from joulecast.functions.errors import rmse
-from joulecast.models import arma_likelihood
+from joulecast.models import arima, arma_likelihood
 from joulecast.models.arima import (
     fitted,
     forecast_ahead,
@@ -243,3 +244,16 @@ def test_sample_backtest_beats_repeating_the_last_value(spark, data_dir):
     result = forecasts.arima_rolling_backtest(spark, data_dir)
     assert_matches_sql(result, forecasts_sql.BACKTEST_FOLDS, data_dir, ["rmse"])
     assert result.agg(F.avg("rmse") < F.avg("naive_rmse")).first()[0]
+
+
+@pytest.mark.parametrize("ma", [[], [0.4], [0.4, -0.2]])
+def test_one_step_forecasts_use_an_array_per_value_only_beyond_one_term(ma, monkeypatch):
+    values, expected, shocks = np.random.default_rng(0).normal(5, size=50), [5.0], []
+    for value in values:
+        shocks.insert(0, value - expected[-1])
+        expected.append(5 + 0.7 * (value - 5) + sum(a * b for a, b in zip(ma, shocks)))
+    model = {"status": "ok", "level": 5.0, "recursion": np.array([0.7]), "ma_terms": np.array(ma)}
+    monkeypatch.setattr(arima, "continue_path", Mock(wraps=arima.continue_path))
+    [path] = arima._one_step_batch(pd.DataFrame([model]), pd.Series([values]))
+    assert path == pytest.approx(expected)
+    assert arima.continue_path.called == (len(ma) > 1)
