@@ -116,6 +116,18 @@ def _in_equal_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pending
 
 
+def _packed(shards: DataFrame, model: SequenceModel) -> DataFrame:
+    """Each shard as blocks of standardised windows and labels, ready for every epoch."""
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _in_equal_blocks(batches):
+            labels = (rows["label"].to_numpy() - model.means[-1]) / model.deviations[-1]
+            windows = model.standardised(rows["flat_window"])
+            yield pd.DataFrame({"windows": [windows.tobytes()], "labels": [labels]})
+
+    return shards.mapInPandas(pack, "windows binary, labels array<double>")
+
+
 def _mixed_epoch(
     shards: DataFrame, model: SequenceModel, start: Adam, settings: LstmSettings, epoch: int
 ) -> tuple[SequenceModel, Adam]:
@@ -124,11 +136,11 @@ def _mixed_epoch(
     def train_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         random = np.random.default_rng([settings.seed, epoch, TaskContext.get().partitionId()])
         network, optimiser, n_rows = model.network(), replace(start), 0
-        for rows in _in_equal_blocks(batches):
-            labels = (rows["label"].to_numpy() - model.means[-1]) / model.deviations[-1]
-            windows = model.standardised(rows["flat_window"])
-            network.train_epoch(windows, labels, optimiser, settings, random)
-            n_rows += len(rows)
+        for blocks in batches:
+            for packed, labels in blocks.itertuples(index=False):
+                windows = np.frombuffer(packed, np.float32).reshape(len(labels), -1, model.n_inputs)
+                network.train_epoch(windows, labels, optimiser, settings, random)
+                n_rows += len(labels)
         if n_rows:
             state = [network.weights, optimiser.mean, optimiser.square, [optimiser.steps]]
             yield pd.DataFrame({"n_rows": [float(n_rows)], "state": [np.concatenate(state)]})
@@ -157,7 +169,7 @@ def fit_sequence_model(train: DataFrame, settings: LstmSettings = LstmSettings()
         .repartition(shard_count(n_rows, settings.batch_size), shuffled)
         .sortWithinPartitions(shuffled)
     )
-    with checkpointed(laid_out) as shards:
+    with checkpointed(_packed(laid_out, model)) as shards:
         for epoch in range(settings.epochs):
             model, optimiser = _mixed_epoch(shards, model, optimiser, settings, epoch)
     return model

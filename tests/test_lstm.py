@@ -10,6 +10,7 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from joulecast.functions.errors import rmse
+from joulecast.models import power_lstm
 from joulecast.models.link_lstm import fit_lstm
 from joulecast.models.network import Network
 from joulecast.models.power_lstm import SequenceModel, fit_sequence_model
@@ -160,6 +161,18 @@ def test_one_seed_gives_one_model_on_any_cluster(windows, model, monkeypatch, co
     assert fit_sequence_model(select_split(windows, "train").repartition(5), SMALL) == model
 
 
+def test_epochs_read_every_window_from_blocks_that_are_packed_once(windows, monkeypatch):
+    sizes = []
+
+    def measure(shards, model, optimiser, *_):
+        sizes.append(tuples(shards.agg(F.count("*"), F.sum(F.length("windows")))))
+        return model, optimiser
+
+    monkeypatch.setattr(power_lstm, "_mixed_epoch", measure)
+    model = fit_sequence_model(windows, LstmSettings(epochs=1))
+    assert sizes == [[(2, windows.count() * SMALL.seq_len * model.n_inputs * 4)]]
+
+
 def test_bad_windows_get_errors_and_others_are_read_whole(spark, model):
     step = [50.0, 8e9, 0.0, 250.0]
     bad = [[], [None], [step, step[:3]], [step + [1.0]], [[*step[:3], None]], [[math.nan] * 4]]
