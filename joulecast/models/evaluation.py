@@ -96,9 +96,11 @@ def shared_predictions(predictions: DataFrame, keys: Sequence[str], n_models: in
 
     Models skip different rows, so their errors can only be compared on these.
     """
-    models = F.count("*").over(Window.partitionBy(*keys))
-    counted = predictions.dropna(subset=["y", "y_hat"]).withColumn("_models", models)
-    return counted.where(F.col("_models") == n_models).drop("_models")
+    # Catalyst would push a filter ahead of the window into the models, and so run them twice.
+    is_scored = F.isnotnull("y") & F.isnotnull("y_hat") & ~F.isnan("y") & ~F.isnan("y_hat")
+    models = F.count_if(is_scored).over(Window.partitionBy(*keys))
+    counted = predictions.withColumn("_models", models)
+    return counted.where(is_scored & (F.col("_models") == n_models)).drop("_models")
 
 
 def mark_champion(errors: DataFrame, metric: str = "rmse") -> DataFrame:

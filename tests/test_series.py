@@ -15,6 +15,7 @@ from joulecast.operators.features import causal_features, input_names, link_feat
 from joulecast.operators.windows import link_window_features
 from joulecast.plans.features import build_features
 from joulecast.plans.gold import write_gold
+from joulecast.session import materialize
 from joulecast.settings import FeatureSettings, SplitSettings
 from joulecast.sources.tables import small_table
 from tests.building import LINK_SERIES, at, event, events, split_series
@@ -157,6 +158,20 @@ def test_models_are_compared_only_where_all_predict(spark):
     ]
 
 
+def test_a_comparison_asks_the_model_once_per_row(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def forecast(hour):
+        calls.add(1)
+        return {1: None, 2: math.nan}.get(hour, 3.0)
+
+    rows = [("t", "m", hour, y) for hour, y in enumerate([1.0, 1.0, 1.0, None, math.nan, 5.0])]
+    hours = materialize(small_table(spark, rows, "target string, model string, hour int, y double"))
+    predictions = hours.withColumn("y_hat", F.udf(forecast, "double")("hour"))
+    assert tuples(compare_models(predictions, 1, ["hour"]), "n_shared", "rmse") == [(2, 2.0)]
+    assert calls.value == len(rows)
+
+
 def test_missing_errors_never_win_and_ties_go_by_name(spark):
     rows = [("t", "a", None), ("t", "b", math.nan), ("t", "d", 1.0), ("t", "c", 1.0)]
     rows.append(("u", "a", None))
