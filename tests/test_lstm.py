@@ -97,6 +97,13 @@ def test_a_window_gets_the_same_forecast_wherever_it_stands():
     assert np.array_equal(network.predict(windows)[order], network.predict(windows[order]))
 
 
+def test_equal_windows_get_the_forecast_that_one_gets_alone():
+    random = np.random.default_rng(0)
+    network = Network(1, 64, 2).randomized(random)
+    window = random.normal(size=(1, 24, 1)).astype(np.float32)
+    assert set(network.predict(window.repeat(70, axis=0))) == set(network.predict(window))
+
+
 def test_training_job_counts_usable_samples_and_says_why_errors_are_missing(spark, tmp_path):
     series = {"ab": WAVE[:99] + [None] + WAVE[100:], "cd": WAVE[:20], "ef": [None, 1] * 20}
     windows = split_series(spark, {**series, "gh": WAVE[:9]})
