@@ -10,7 +10,7 @@ import pytest
 from joulecast import session
 from joulecast.models import link_lstm
 from joulecast.operators.series import stack_targets
-from joulecast.plans import workflow
+from joulecast.plans import forecasts, workflow
 from joulecast.schemas import TARGETS
 from joulecast.settings import LstmSettings, WorkflowSettings
 from tests.building import split_series
@@ -64,6 +64,14 @@ def test_the_workflow_boosts_while_lstms_train(spark, windows, short_job, tmp_pa
     assert summary.where("model = 'lstm'").count() == N_LINKS * len(TARGETS)
 
 
+def test_champion_selection_boosts_while_lstms_train(
+    spark, windows, short_job, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(forecasts, "causal_ensembles", short_job)
+    forecasts.select_link_champion(windows, str(tmp_path), TINY)
+    assert spark.read.parquet(str(tmp_path / "models" / "lstm")).count() == N_LINKS * len(TARGETS)
+
+
 @pytest.mark.parametrize("max_lanes", [2, 16])
 def test_lanes_give_the_models_of_one_job(spark, windows, tmp_path, monkeypatch, max_lanes):
     monkeypatch.setattr(session, "_MAX_LANES", max_lanes)
