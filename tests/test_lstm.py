@@ -104,6 +104,17 @@ def test_equal_windows_get_the_forecast_that_one_gets_alone():
     assert set(network.predict(window.repeat(70, axis=0))) == set(network.predict(window))
 
 
+def test_a_single_window_is_not_padded_to_a_whole_batch(monkeypatch):
+    random, size, n_steps = np.random.default_rng(0), 8, 5
+    network = Network(1, size, 1).randomized(random)
+    windows = random.normal(size=(64, n_steps, 1)).astype(np.float32)
+    expected = network.predict(windows)
+    assert all(np.array_equal(network.predict(windows[:n]), expected[:n]) for n in range(64))
+    monkeypatch.setattr(np, "matmul", Mock(wraps=np.matmul))
+    network.predict(windows[:1])
+    assert sum(call.args[2].size for call in np.matmul.call_args_list) == 16 * 4 * size * n_steps
+
+
 def test_training_job_counts_usable_samples_and_says_why_errors_are_missing(spark, tmp_path):
     series = {"ab": WAVE[:99] + [None] + WAVE[100:], "cd": WAVE[:20], "ef": [None, 1] * 20}
     windows = split_series(spark, {**series, "gh": WAVE[:9]})
